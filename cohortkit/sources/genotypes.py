@@ -103,10 +103,16 @@ def _triples(calls: DataFrame) -> DataFrame:
     )
 
 
-def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | None = 4) -> DataFrame:
-    """One row per (file_ordinal, eid) with aa, ab, bb (rounded to ``digits`` places unless None)."""
-    slots = broadcast_if_small(sample_slots(samples))
-    decoded = _triples(calls).join(slots, ["sample_block", "j"])
+def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | None = 4, members: DataFrame | None = None) -> DataFrame:
+    """One row per (file_ordinal, eid) with aa, ab, bb (rounded to ``digits`` places unless None).
+
+    ``members`` (a frame of ``eid``) restricts the output to those samples; the restriction is applied
+    to the broadcast sample table, after slot numbers are assigned from the whole sample order.
+    """
+    slots = sample_slots(samples)
+    if members is not None:
+        slots = slots.join(members.select("eid").distinct(), "eid", "left_semi")
+    decoded = _triples(calls).join(broadcast_if_small(slots), ["sample_block", "j"])
     r = (lambda c: F.round(c, digits)) if digits is not None else (lambda c: c)
     return decoded.select("file_ordinal", "eid", r(F.col("aa")).alias("aa"), r(F.col("ab")).alias("ab"), r(F.col("bb")).alias("bb"))
 

@@ -37,7 +37,7 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(default_root(spark), f"{name}-{new_run_id()}")
 
 
-def _list_children(spark: SparkSession, path: str) -> list[str]:
+def list_folders(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,7 +57,7 @@ class Store:
         return os.path.join(self.root, name)
 
     def versions(self, name: str) -> list[str]:
-        return sorted(c.split("=", 1)[1] for c in _list_children(self.spark, self.path(name)) if c.startswith("version="))
+        return sorted(c.split("=", 1)[1] for c in list_folders(self.spark, self.path(name)) if c.startswith("version="))
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
         """Write a new version of a table and return it as read back from storage."""
@@ -85,7 +85,7 @@ class Store:
         df.write.mode("append").parquet(self.path(name))
 
     def read_appended(self, name: str, schema: str) -> DataFrame:
-        if not _list_children(self.spark, self.path(name)) and not self._has_files(name):
+        if not list_folders(self.spark, self.path(name)) and not self._has_files(name):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
