@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
+def words(text: str) -> list[str]:
+    """Identifier-like words of a fragment."""
+    return _TOKEN.findall(text)
+
+
 def referenced_columns(text: str, known: Mapping[str, str]) -> list[str]:
     """Catalog columns whose names appear in a fragment (case-insensitive), in order of appearance.
 

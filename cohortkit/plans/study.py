@@ -15,11 +15,26 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.sql_functions import register_sql_functions
 from cohortkit.operators import rowsets
-from cohortkit.operators.events import extract_events
+from cohortkit.operators.events import MULTIPLE, extract_events
 from cohortkit.sources import extracts as ex
 from cohortkit.sources import side_tables as st
 from cohortkit.sources.tables import read_table
 
+_CATALOG_CACHE: dict[tuple, list[dict[str, Any]]] = {}
+
+
+def file_stamps(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of each file, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        status = hpath.getFileSystem(conf).getFileStatus(hpath)
+        out.append((p, int(status.getLen()), int(status.getModificationTime())))
+    return out
+
+
 CATALOG_SCHEMA = (
     "column_name string, table_name string, field_id string, inst bigint, arr bigint, "
     "type string, coding bigint, description string"
@@ -53,6 +68,7 @@ class Study:
         self.raw_side_tables = dict(side_tables or {})
         self._withdrawals = withdrawals
         self._typed = dict(typed_tables or {})
+        self._side: dict[str, DataFrame] = {}
         self._events = events
         self._catalog_rows: list[dict[str, Any]] | None = None
 
@@ -87,9 +103,9 @@ class Study:
         return ex.build_catalog(headers, self.dictionary())
 
     def side_table(self, name: str) -> DataFrame:
-        if name not in self._typed:
-            self._typed[name] = st.side_table(self.raw_side_tables[name])
-        return self._typed[name]
+        if name not in self._side:
+            self._side[name] = st.side_table(self.raw_side_tables[name])
+        return self._side[name]
 
     def catalog(self) -> DataFrame:
         """Extract columns plus side-table fields; column_name is unique."""
@@ -99,11 +115,30 @@ class Study:
         return out.select(*[c.split()[0] for c in CATALOG_SCHEMA.split(", ")])
 
     def catalog_rows(self) -> list[dict[str, Any]]:
-        """The catalog on the driver (one row per column: metadata, not data)."""
+        """The catalog on the driver (one row per column: metadata, not data).
+
+        It depends only on the dictionary's content and the tables' column lists, so it is kept per
+        session for inputs whose files and modification times are unchanged.
+        """
         if self._catalog_rows is None:
-            self._catalog_rows = [r.asDict() for r in self.catalog().collect()]
+            key = self._catalog_key()
+            cached = _CATALOG_CACHE.get(key) if key is not None else None
+            if cached is None:
+                cached = [r.asDict() for r in self.catalog().collect()]
+                if key is not None:
+                    _CATALOG_CACHE[key] = cached
+            self._catalog_rows = cached
         return self._catalog_rows
 
+    def _catalog_key(self) -> tuple | None:
+        try:
+            files = tuple(sorted(file_stamps(self.spark, self.dictionary_rows.inputFiles())))
+        except Exception:
+            return None
+        schemas = tuple((n, df.schema.simpleString()) for n, df in self.raw_extracts)
+        sides = tuple((n, df.schema.simpleString()) for n, df in self.raw_side_tables.items())
+        return (id(self.spark), files, schemas, sides)
+
     def _known(self) -> tuple[dict[str, str], dict[str, str]]:
         rows = self.catalog_rows()
         known = {r["column_name"].lower(): r["column_name"] for r in rows}
@@ -112,17 +147,24 @@ class Study:
 
     # ----- typed tables -------------------------------------------------------------------------
 
-    def typed(self, name: str) -> DataFrame:
-        """The typed table of an extract (owned columns only) or of a side table."""
-        if name in self._typed:
-            return self._typed[name]
-        if name in self.raw_side_tables:
-            return self.side_table(name)
+    def typed(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """The typed table of an extract (owned columns only) or of a side table.
+
+        ``columns`` restricts it to ``eid`` and those columns, so only they are typed (and read).
+        """
+        if name in self._typed or name in self.raw_side_tables:
+            df = self._typed[name] if name in self._typed else self.side_table(name)
+            if columns is None:
+                return df
+            return df.select("eid", *[F.col(f"`{c}`") for c in columns if c != "eid"])
         raw = dict(self.raw_extracts)[name]
         rows = [r for r in self.catalog_rows() if r["table_name"] == name]
         types = {r["column_name"]: r["type"] for r in rows}
-        self._typed[name] = ex.typed_extract(raw, name, types, keep=[r["column_name"] for r in rows])
-        return self._typed[name]
+        keep = [r["column_name"] for r in rows]
+        if columns is not None:
+            wanted = set(columns)
+            keep = [c for c in keep if c in wanted]
+        return ex.typed_extract(raw, name, types, keep=keep)
 
     def typed_extracts(self) -> dict[str, DataFrame]:
         return {name: self.typed(name) for name in self.extract_names}
@@ -140,9 +182,23 @@ class Study:
         return dict(self.raw_extracts)[name].select(F.col("eid").cast("bigint").alias("eid"))
 
     def events(self) -> DataFrame:
-        """Distinct (eid, field_id, instance, event) of every multiple-choice column."""
+        """Distinct (eid, field_id, instance, event) of every multiple-choice column.
+
+        Multiple-choice cells are text, so events are taken from the raw cells with only the missing
+        tokens mapped to NULL; no other column of the extracts is read.
+        """
         if self._events is None:
-            self._events = extract_events(self.typed_extracts(), self.catalog_rows())
+            rows = self.catalog_rows()
+            frames = {}
+            for name, raw in self.raw_extracts:
+                cols = [r["column_name"] for r in rows if r["table_name"] == name and r["type"] == MULTIPLE]
+                if name in self._typed:
+                    frames[name] = self._typed[name].select("eid", *cols)
+                else:
+                    frames[name] = raw.select(
+                        F.col("eid").cast("bigint").alias("eid"), *[ex.null_cell(F.col(f"`{c}`")).alias(c) for c in cols]
+                    )
+            self._events = extract_events(frames, rows)
         return self._events
 
     def withdrawals(self) -> DataFrame:
@@ -151,12 +207,29 @@ class Study:
             return self.spark.createDataFrame([], "eid bigint")
         return self._withdrawals.select(F.col("eid").cast("bigint").alias("eid")).distinct()
 
-    def register_views(self) -> None:
-        """Expose ``events``, ``withdrawals`` and ``all_eids`` and the SQL helpers to fragments."""
-        register_sql_functions(self.spark)
-        self.events().createOrReplaceTempView("events")
-        self.withdrawals().createOrReplaceTempView("withdrawals")
-        self.participants().createOrReplaceTempView("all_eids")
+    def register_views(self, texts: Sequence[str] = ()) -> None:
+        """Expose the tables and SQL helpers that the fragments name: ``events``, ``withdrawals``,
+        ``all_eids``, ``nullifneg`` and ``array_avg``."""
+        words = {w.lower() for t in texts for w in rowsets.words(t)}
+        if words & {"nullifneg", "array_avg"}:
+            register_sql_functions(self.spark)
+        if "events" in words:
+            self.events().createOrReplaceTempView("events")
+        if "withdrawals" in words:
+            self.withdrawals().createOrReplaceTempView("withdrawals")
+        if "all_eids" in words:
+            self.participants().createOrReplaceTempView("all_eids")
+
+    def columns_by_table(self, texts: Sequence[str]) -> dict[str, list[str]]:
+        """Catalog columns named in the fragments, grouped by owning table (first-mention order)."""
+        known, table_of = self._known()
+        out: dict[str, list[str]] = {}
+        for text in texts:
+            for c in rowsets.referenced_columns(text, known):
+                cols = out.setdefault(table_of[c], [])
+                if c not in cols:
+                    cols.append(c)
+        return out
 
     # ----- ad-hoc queries -----------------------------------------------------------------------
 
@@ -170,29 +243,30 @@ class Study:
         names = {r["column_name"] for r in self.catalog_rows() for p in patterns if re.search(p, r["column_name"])}
         return sorted(n for n in names if n.lower() not in skip)
 
-    def joined(self, tables: Sequence[str]) -> DataFrame:
-        """``eid`` plus all columns of the given tables over the union of their people."""
+    def joined(self, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """``eid`` plus the given columns of each table, over the union of the tables' people."""
+        tables = list(columns)
         if not tables:
             return self.participants()
         if len(tables) == 1:
-            return self.typed(tables[0])
+            return self.typed(tables[0], columns[tables[0]])
         ids = self.raw_eids(tables[0])
         for t in tables[1:]:
             ids = ids.unionByName(self.raw_eids(t))
         out = ids.distinct()
         for t in tables:
-            out = out.join(self.typed(t), "eid", "left")
+            out = out.join(self.typed(t, columns[t]), "eid", "left")
         return out
 
     def query(self, columns: Sequence[str] = (), ecolumns: Sequence[str] = (), filters: Sequence[str] = ()) -> DataFrame:
         """Ad-hoc query: ``eid`` plus chosen columns and pattern matches, filtered, one row per person."""
         if not columns and not ecolumns:
             raise ValueError("give columns or column patterns")
-        self.register_views()
         plain = [c.strip() for c in columns]
         matched = self.pattern_columns(ecolumns, exclude=plain)
-        tables = self.owners([*plain, *matched, *filters])
-        frame = self.joined(tables)
+        texts = [*plain, *matched, *filters]
+        self.register_views(texts)
+        frame = self.joined(self.columns_by_table(texts))
         cond = rowsets.conjunction(filters)
         if cond is not None:
             frame = frame.where(cond)
@@ -211,7 +285,6 @@ class Study:
         """
         if overlap not in ("all", "error"):
             raise ValueError("overlap must be 'all' or 'error'")
-        self.register_views()
         filters = list(filters)
         texts: list[str] = list(filters)
         kinds: list[tuple[str, str, Any]] = []
@@ -227,8 +300,10 @@ class Study:
             else:
                 raise ValueError(f"column {name}: unknown entry {entry!r}")
 
+        self.register_views(texts)
         known, table_of = self._known()
-        tables = rowsets.owners_of(texts, known, table_of)
+        by_table = self.columns_by_table(texts)
+        tables = list(by_table)
         filter_owners = rowsets.owners_of(filters, known, table_of)
 
         # Presence flags in one aggregation over the ids of every extract and every owning table.
@@ -242,7 +317,7 @@ class Study:
         in_table = {t: F.col(f"_in_{i}") for i, t in enumerate(flag_tables)}
         in_all = rowsets.any_of([in_table[t] for t in self.extract_names])
         for t in tables:
-            base = base.join(self.typed(t), "eid", "left")
+            base = base.join(self.typed(t, by_table[t]), "eid", "left")
 
         cc = [(name, rules) for kind, name, rules in kinds if kind == "case_control"]
         if cc:
