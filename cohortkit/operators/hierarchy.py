@@ -1,9 +1,8 @@
 """Code trees: ancestor/descendant closure, descendant codes and roll-ups.
 
 Traversal is on (data_coding, node_id); codes are never used as node ids, because node ids and codes are
-separate number spaces and grouping nodes share a code such as ``-1``. The closure is built breadth
-first with one join per tree level; pairs already found are removed each round, so a cycle ends the
-loop instead of repeating forever, and each pair keeps its shortest distance.
+separate number spaces and grouping nodes share a code such as ``-1``. The closure is one recursive
+Spark SQL query that walks down one tree level per step.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import broadcast_if_small
-from cohortkit.session import cut_lineage
-
-CLOSURE_SCHEMA = "data_coding bigint, ancestor_id bigint, descendant_id bigint, depth int"
 
 
 def tree_nodes(codings: DataFrame) -> DataFrame:
@@ -28,38 +24,30 @@ def tree_nodes(codings: DataFrame) -> DataFrame:
     )
 
 
-def node_closure(codings: DataFrame, max_levels: int = 10_000) -> DataFrame:
+# Ancestor/descendant closure by a recursive query. Each walk carries the nodes it has visited and never
+# revisits one, so a cycle in the parent links ends the recursion; each pair keeps its shortest depth.
+CLOSURE_SQL = """
+WITH RECURSIVE walk(data_coding, ancestor_id, descendant_id, depth, path) AS (
+  SELECT data_coding, node_id, node_id, 0, array(node_id) FROM {nodes}
+  UNION ALL
+  SELECT w.data_coding, w.ancestor_id, n.node_id, w.depth + 1, array_append(w.path, n.node_id)
+  FROM walk w JOIN {nodes} n
+    ON n.data_coding = w.data_coding AND n.parent_id = w.descendant_id
+  WHERE n.parent_id <> 0 AND NOT array_contains(w.path, n.node_id)
+)
+SELECT data_coding, ancestor_id, descendant_id, CAST(min(depth) AS INT) AS depth
+FROM walk GROUP BY data_coding, ancestor_id, descendant_id
+"""
+
+
+def node_closure(codings: DataFrame) -> DataFrame:
     """One row per (data_coding, ancestor_id, descendant_id) with the shortest number of parent links.
 
-    Each node is its own descendant at depth 0; parent id 0 is not a node. The loop runs once per tree
-    level, and each round's result is checkpointed so lineage stays short.
+    Each node is its own descendant at depth 0; parent id 0 is not a node. Code trees have a fixed size
+    (they grow with the coding, not with the data), and the recursion runs once per tree level.
     """
-    nodes = tree_nodes(codings)
-    edges = nodes.where(F.col("parent_id") != 0).select(
-        "data_coding", F.col("parent_id").alias("_parent"), F.col("node_id").alias("_child")
-    ).distinct()
-    closure = cut_lineage(
-        nodes.select(
-            "data_coding",
-            F.col("node_id").alias("ancestor_id"),
-            F.col("node_id").alias("descendant_id"),
-            F.lit(0).alias("depth"),
-        ).distinct()
-    )
-    frontier = closure
-    for level in range(1, max_levels + 1):
-        step = (
-            frontier.join(edges, (frontier["data_coding"] == edges["data_coding"]) & (frontier["descendant_id"] == edges["_parent"]))
-            .select(frontier["data_coding"], "ancestor_id", F.col("_child").alias("descendant_id"))
-            .distinct()
-            .join(closure, ["data_coding", "ancestor_id", "descendant_id"], "left_anti")
-            .withColumn("depth", F.lit(level))
-        )
-        frontier = cut_lineage(step)
-        if frontier.isEmpty():
-            break
-        closure = cut_lineage(closure.unionByName(frontier))
-    return closure
+    nodes = tree_nodes(codings).select("data_coding", "node_id", "parent_id").distinct()
+    return codings.sparkSession.sql(CLOSURE_SQL, nodes=nodes)
 
 
 def descendant_codes(closure: DataFrame, codings: DataFrame) -> DataFrame:
@@ -109,7 +97,7 @@ def node_prevalence(events: DataFrame, closure: DataFrame, codings: DataFrame, d
     )
     people = events.where(F.col("field_id").isin([int(f) for f in fields])).select("eid", "event").distinct()
     counts = (
-        people.join(broadcast_if_small(code_to_ancestor), "event")
+        people.join(broadcast_if_small(code_to_ancestor, materialize=True), "event")
         .select("node_id", "eid")
         .distinct()
         .groupBy("node_id")

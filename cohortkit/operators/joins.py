@@ -7,15 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.session import checkpoint_dir
+
 # Rows of a lookup table we are willing to ship to every executor. Lookup tables here are code lists,
 # code-to-ancestor maps and sample orders: they grow with the number of codes or samples, never with
 # the number of events or genotype calls.
 BROADCAST_MAX_ROWS = 5_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
     """``broadcast(df)`` when its row count is at most ``max_rows``; otherwise the plain frame, so the
-    join falls back to a shuffle join (with adaptive skew handling)."""
+    join falls back to a shuffle join (with adaptive skew handling).
+
+    With ``materialize`` the lookup is first checkpointed to the shared checkpoint folder, so a lookup
+    derived by an expensive plan is computed once for both the size check and the join.
+    """
+    if materialize:
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -155,20 +155,36 @@ def phenotype_table(spark: SparkSession, folder: str) -> DataFrame:
     return as_text_columns(table)
 
 
-def hierarchy_flags(study: Study, codings: DataFrame, closure: DataFrame | None = None) -> DataFrame:
-    """Per person with a diagnosis under the wider branch: ``in_case`` when under the case branch.
+def hierarchy_code_flags(codings: DataFrame) -> DataFrame:
+    """(event, is_case): every code under the wider branch, flagged when it is under the case branch.
 
-    The code sets come from the code tree (fixed size, broadcast after a size check); events are
-    scanned once and grouped by person.
+    One pass over the closure of the diagnosis tree: anchors are the chapter nodes, each marked as a
+    case anchor or not; a code is a case code when any of its anchors is.
     """
-    closure = closure if closure is not None else hier.node_closure(codings.where(F.col("data_coding") == DIAGNOSIS_CODING))
-    case_codes = hier.codes_under(closure, codings, DIAGNOSIS_CODING, CASE_NODES).withColumn("_case", F.lit(True))
-    wide_codes = hier.codes_under(closure, codings, DIAGNOSIS_CODING, CONTROL_EXCLUDED_NODES)
-    code_flags = wide_codes.join(case_codes, "coding", "left").select(
-        F.col("coding").alias("event"), F.coalesce("_case", F.lit(False)).alias("_case")
+    tree = codings.where(F.col("data_coding") == DIAGNOSIS_CODING)
+    closure = hier.node_closure(tree)
+    nodes = hier.tree_nodes(tree)
+    anchors = nodes.where(F.col("coding").isin(list(CONTROL_EXCLUDED_NODES))).select(
+        F.col("node_id").alias("ancestor_id"), F.col("coding").isin(list(CASE_NODES)).alias("_case")
+    )
+    below = nodes.select(F.col("node_id").alias("descendant_id"), F.col("coding").alias("event"))
+    return (
+        closure.join(anchors, "ancestor_id")
+        .join(below, "descendant_id")
+        .groupBy("event")
+        .agg(F.max("_case").alias("_case"))
     )
+
+
+def hierarchy_flags(study: Study, codings: DataFrame) -> DataFrame:
+    """Per person with a diagnosis under the wider branch: ``in_case`` when under the case branch.
+
+    The code flags come from the code tree (fixed size; checkpointed once, broadcast after a size
+    check); events are scanned once and grouped by person.
+    """
+    code_flags = broadcast_if_small(hierarchy_code_flags(codings), materialize=True)
     ev = study.events().where(F.col("field_id").isin(list(DIAGNOSIS_FIELDS))).select("eid", "event")
-    return ev.join(broadcast_if_small(code_flags), "event").groupBy("eid").agg(F.max("_case").alias("in_case"))
+    return ev.join(code_flags, "event").groupBy("eid").agg(F.max("_case").alias("in_case"))
 
 
 def hierarchy_phenotype(spark: SparkSession, folder: str) -> DataFrame:

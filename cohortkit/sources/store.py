@@ -71,7 +71,7 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target).select(*[f"`{c}`" for c in df.columns])
 
     def read(self, name: str) -> DataFrame:
         """The newest version of a table."""
