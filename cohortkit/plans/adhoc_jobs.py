@@ -293,3 +293,25 @@ def has_event_or(spark: SparkSession, folder: str) -> DataFrame:
 def lacks_event(spark: SparkSession, folder: str) -> DataFrame:
     """People of the core extract without any medication event."""
     return study_of(spark, folder).query(["c11_0_0 as sex"], filters=["eid not in (select eid from events where field_id = 211)"])
+
+
+SELECT_REGEX_SQL = f"""
+SELECT eid, {_cell('c11_0_0')}, {_cell('c63_1_0', 'DOUBLE')}, {_cell('c63_1_1', 'DOUBLE')}, {_cell('c63_1_2', 'DOUBLE')},
+       {_cell('c64_1_0', 'DOUBLE')}, {_cell('c64_1_1', 'DOUBLE')}, {_cell('c64_1_2', 'DOUBLE')}
+FROM basket_core
+"""
+
+ARRAY_AVG_VALUES_SQL = f"""
+WITH core AS (SELECT eid, {_cell('c63_0_0', 'DOUBLE')}, {_cell('c63_0_1', 'DOUBLE')}, {_cell('c63_0_2', 'DOUBLE')},
+                          {_cell('c64_0_0', 'DOUBLE')}, {_cell('c64_0_1', 'DOUBLE')}, {_cell('c64_0_2', 'DOUBLE')} FROM basket_core),
+means AS (SELECT eid, list_avg([c64_0_0, c64_0_1, c64_0_2]) AS fev1,
+                      list_avg([c63_0_0, c63_0_1, c63_0_2]) AS fvc FROM core)
+SELECT eid, fev1, fvc, fev1 / fvc AS fev1_fvc_ratio FROM means
+"""
+
+ARRAY_MEMBERSHIP_SQL = f"""
+WITH health AS (SELECT eid, {", ".join(_cell(f"c210_0_{a}") for a in range(8))} FROM basket_health)
+SELECT eid, CASE WHEN '1201' IN ({", ".join(f"c210_0_{a}" for a in range(8))}) THEN true
+                 WHEN {" AND ".join(f"c210_0_{a} IS NOT NULL" for a in range(8))} THEN false END AS has_1201
+FROM health
+"""

@@ -88,3 +88,32 @@ rated AS (SELECT m.ID1, m.ID2, m.eid, q.sample_qc_missing_rate AS rate FROM memb
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ID1, ID2 ORDER BY rate DESC NULLS FIRST, eid) AS r FROM rated)
 SELECT DISTINCT eid FROM ranked WHERE r = 1
 """
+
+
+CODING_DESCENDANTS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT data_coding, node_id, parent_id, coding FROM coding_entries WHERE node_id IS NOT NULL),
+walk(data_coding, root, node_id) AS (
+  SELECT data_coding, node_id, node_id FROM nodes WHERE parent_id = 0
+  UNION
+  SELECT w.data_coding, w.root, n.node_id FROM walk w
+  JOIN nodes n ON n.data_coding = w.data_coding AND n.parent_id = w.node_id)
+SELECT DISTINCT w.data_coding, w.root AS root_node_id, n.coding
+FROM walk w JOIN nodes n ON n.data_coding = w.data_coding AND n.node_id = w.node_id
+"""
+
+JOIN_FIELD_CODINGS_SQL = r"""
+WITH filled AS (
+  SELECT dataset, udi, last_value(description IGNORE NULLS) OVER (
+           PARTITION BY dataset ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS d
+  FROM field_dictionary),
+columns AS (
+  SELECT 'basket_core' AS dataset, column_name FROM (DESCRIBE basket_core)
+  UNION ALL SELECT 'basket_health', column_name FROM (DESCRIBE basket_health)),
+coded AS (
+  SELECT DISTINCT split_part(f.udi, '-', 1) AS field_id,
+         CAST(nullif(regexp_extract(f.d, 'Uses data-coding\s*(?:<a[^>]*>)?\s*([0-9]+)', 1), '') AS BIGINT) AS data_coding
+  FROM filled f JOIN columns c ON c.dataset = f.dataset AND c.column_name = 'c' || replace(replace(f.udi, '-', '_'), '.', '_')
+  WHERE f.udi <> 'eid')
+SELECT coded.field_id, coded.data_coding, e.coding, e.meaning
+FROM coded JOIN coding_entries e ON e.data_coding = coded.data_coding
+"""

@@ -78,3 +78,64 @@ def cohort_dosages(spark: SparkSession, folder: str) -> DataFrame:
     cohort = qc_cohort(spark, folder).select("eid")
     probs = geno.genotype_probabilities(calls, samples_of(spark, folder), digits=None, members=cohort)
     return probs.select("file_ordinal", "eid", geno.dosage(F.col("ab"), F.col("bb")).alias("dosage"))
+
+
+# DuckDB statements of the results above, over the raw tables, as independent checks.
+
+SLOTS_SQL = """
+slots AS (SELECT ID_1 AS eid, sample_block, row_number() OVER (PARTITION BY sample_block ORDER BY line_no) - 1 AS j
+          FROM genotype_samples),
+triples AS (
+  SELECT file_ordinal, sample_block, j,
+         CAST(probs[3 * j + 1] AS DOUBLE) AS aa, CAST(probs[3 * j + 2] AS DOUBLE) AS ab, CAST(probs[3 * j + 3] AS DOUBLE) AS bb
+  FROM (SELECT file_ordinal, sample_block, probs, unnest(range(n_samples)) AS j FROM variant_calls))"""
+
+LOAD_GENOTYPE_INDEX_SQL = """
+SELECT file_ordinal, any_value(chromosome), any_value(position), any_value(rsid), any_value(snpid),
+       any_value(allele1), any_value(allele2), count(*) AS n_blocks, sum(n_samples) AS n_samples
+FROM variant_calls GROUP BY file_ordinal
+"""
+
+GENOTYPE_PROBABILITIES_SQL = f"""
+WITH {SLOTS_SQL}
+SELECT t.file_ordinal, s.eid, round(t.aa, 4), round(t.ab, 4), round(t.bb, 4)
+FROM triples t JOIN slots s ON s.sample_block = t.sample_block AND s.j = t.j
+"""
+
+VARIANT_ALLELE_STATS_SQL = f"""
+WITH {SLOTS_SQL},
+called AS (
+  SELECT file_ordinal, count(*) FILTER (WHERE aa IS NOT NULL AND ab IS NOT NULL AND bb IS NOT NULL) AS n_called,
+         sum(ab + 2 * bb) FILTER (WHERE aa IS NOT NULL AND ab IS NOT NULL AND bb IS NOT NULL) AS dose
+  FROM triples GROUP BY file_ordinal),
+totals AS (SELECT file_ordinal, sum(n_samples) AS n_samples FROM variant_calls GROUP BY file_ordinal)
+SELECT t.file_ordinal, t.n_samples, coalesce(c.n_called, 0) AS n_called,
+       CASE WHEN c.n_called > 0 THEN c.dose / (2 * c.n_called) END AS alt_freq,
+       CASE WHEN t.n_samples > 0 THEN coalesce(c.n_called, 0) / t.n_samples END AS call_rate
+FROM totals t LEFT JOIN called c ON c.file_ordinal = t.file_ordinal
+"""
+
+SAMPLE_CALL_RATE_SQL = f"""
+WITH {SLOTS_SQL},
+per_slot AS (
+  SELECT sample_block, j, count(*) AS n_variants,
+         count(*) FILTER (WHERE aa IS NOT NULL AND ab IS NOT NULL AND bb IS NOT NULL) AS n_called
+  FROM triples GROUP BY sample_block, j)
+SELECT s.eid, coalesce(p.n_variants, 0), coalesce(p.n_called, 0),
+       CASE WHEN p.n_variants > 0 THEN p.n_called / p.n_variants END
+FROM slots s LEFT JOIN per_slot p ON p.sample_block = s.sample_block AND p.j = s.j
+"""
+
+VARIANTS_IN_RANGE_SQL = """
+SELECT file_ordinal, chromosome, position, rsid, allele1, allele2,
+       CAST(row_number() OVER (ORDER BY position, file_ordinal) AS INTEGER) AS ord
+FROM (SELECT DISTINCT file_ordinal, chromosome, position, rsid, allele1, allele2 FROM variant_calls
+      WHERE chromosome = '1' AND position BETWEEN 10000000 AND 60000000)
+"""
+
+VARIANTS_OPEN_RANGE_SQL = """
+SELECT file_ordinal, chromosome, position, rsid, allele1, allele2,
+       CAST(row_number() OVER (ORDER BY position, file_ordinal) AS INTEGER) AS ord
+FROM (SELECT DISTINCT file_ordinal, chromosome, position, rsid, allele1, allele2 FROM variant_calls
+      WHERE chromosome = '22' AND position <= 20000000)
+"""

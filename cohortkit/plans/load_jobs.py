@@ -178,3 +178,77 @@ def late_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     from cohortkit.sources import withdrawals as wd
 
     return wd.late_withdrawals(read_table(spark, folder, "consent_withdrawals"))
+
+
+# DuckDB statements of the results above, over the raw tables, as independent checks.
+
+PARSE_DICTIONARY_SQL = r"""
+WITH filled AS (
+  SELECT dataset, row_no, udi,
+         last_value(type IGNORE NULLS) OVER w AS type,
+         last_value(description IGNORE NULLS) OVER w AS d
+  FROM field_dictionary
+  WINDOW w AS (PARTITION BY dataset ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT dataset, row_no, udi, type,
+       regexp_replace(split_part(d, '<br>Uses data-coding', 1), '^\s+|\s+$', '', 'g') AS description,
+       CAST(nullif(regexp_extract(d, 'Uses data-coding\s*(?:<a[^>]*>)?\s*([0-9]+)', 1), '') AS BIGINT) AS coding
+FROM filled
+"""
+
+ALL_PARTICIPANTS_SQL = "SELECT eid FROM basket_core UNION SELECT eid FROM basket_health"
+
+MERGE_REPEATED_COLUMNS_SQL = """
+WITH people AS (SELECT eid FROM basket_core UNION SELECT eid FROM basket_health),
+core AS (
+  SELECT eid,
+    CAST(CASE WHEN c25_0_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c25_0_0 END AS DOUBLE) AS c25_0_0,
+    CAST(CASE WHEN c25_1_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c25_1_0 END AS DOUBLE) AS c25_1_0,
+    CAST(CASE WHEN c25_2_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c25_2_0 END AS DOUBLE) AS c25_2_0
+  FROM basket_core)
+SELECT people.eid, core.c25_0_0, core.c25_1_0, core.c25_2_0 FROM people LEFT JOIN core ON core.eid = people.eid
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'basket_core', 'eid', coalesce(CAST(eid AS VARCHAR), 'NULL'), count(*) FROM basket_core GROUP BY eid HAVING count(*) > 1 OR eid IS NULL
+UNION ALL
+SELECT 'basket_health', 'eid', coalesce(CAST(eid AS VARCHAR), 'NULL'), count(*) FROM basket_health GROUP BY eid HAVING count(*) > 1 OR eid IS NULL
+UNION ALL
+SELECT 'sample_qc', 'eid', coalesce(CAST(eid AS VARCHAR), 'NULL'), count(*) FROM sample_qc GROUP BY eid HAVING count(*) > 1 OR eid IS NULL
+UNION ALL
+SELECT 'coding_entries', 'data_coding|coding|meaning',
+       coalesce(CAST(data_coding AS VARCHAR), 'NULL') || '|' || coalesce(coding, 'NULL') || '|' || coalesce(meaning, 'NULL'), count(*)
+FROM coding_entries GROUP BY data_coding, coding, meaning
+HAVING count(*) > 1 OR data_coding IS NULL OR coding IS NULL OR meaning IS NULL
+UNION ALL
+SELECT 'kinship_pairs', 'ID1|ID2', coalesce(CAST(ID1 AS VARCHAR), 'NULL') || '|' || coalesce(CAST(ID2 AS VARCHAR), 'NULL'), count(*)
+FROM kinship_pairs GROUP BY ID1, ID2 HAVING count(*) > 1 OR ID1 IS NULL OR ID2 IS NULL
+UNION ALL
+SELECT 'genotype_samples', 'ID_1', coalesce(CAST(ID_1 AS VARCHAR), 'NULL'), count(*) FROM genotype_samples GROUP BY ID_1 HAVING count(*) > 1 OR ID_1 IS NULL
+UNION ALL
+SELECT 'genotype_samples', 'line_no', coalesce(CAST(line_no AS VARCHAR), 'NULL'), count(*) FROM genotype_samples GROUP BY line_no HAVING count(*) > 1 OR line_no IS NULL
+"""
+
+LOAD_CODINGS_SQL = """
+SELECT data_coding, coding, meaning, node_id, parent_id,
+       CASE selectable WHEN 'Y' THEN true WHEN 'N' THEN false END AS selectable
+FROM coding_entries
+"""
+
+LOAD_KINSHIP_PAIRS_SQL = "SELECT DISTINCT ID1 AS id1, ID2 AS id2, HetHet AS hethet, IBS0 AS ibs0, Kinship AS kinship FROM kinship_pairs"
+
+LOAD_WITHDRAWALS_SQL = "SELECT DISTINCT eid FROM consent_withdrawals"
+
+LATE_WITHDRAWALS_SQL = """
+WITH lists AS (SELECT DISTINCT list_name, issued_at FROM consent_withdrawals),
+per_eid AS (
+  SELECT eid, min(withdrawn_at) AS withdrawn_at, min(issued_at) AS first_seen
+  FROM consent_withdrawals GROUP BY eid HAVING min(withdrawn_at) IS NOT NULL),
+with_due AS (
+  SELECT p.*, (SELECT min(l.issued_at) FROM lists l WHERE l.issued_at >= p.withdrawn_at) AS due FROM per_eid p)
+SELECT eid, withdrawn_at, due, first_seen,
+       (SELECT count(*) FROM lists l WHERE l.issued_at >= d.due AND l.issued_at < d.first_seen) AS lists_late
+FROM with_due d WHERE first_seen > due
+"""
+
+LOAD_SAMPLE_ORDER_SQL = "SELECT row_number() OVER (ORDER BY line_no) AS idx, ID_1 AS eid FROM genotype_samples"

@@ -49,14 +49,24 @@ def case_control(spark: SparkSession, folder: str) -> DataFrame:
     return study_of(spark, folder).section({"heart_case": {"case_control": HEART_RULES}})
 
 
-# Events of the multiple-choice fields, unpivoted from the raw health extract.
+# Events: every multiple-choice column (by the filled dictionary) of both raw extracts, unpivoted.
 EVENTS_SQL = f"""
+dict_types AS (
+  SELECT dataset, 'c' || replace(replace(udi, '-', '_'), '.', '_') AS col,
+         last_value(type IGNORE NULLS) OVER (PARTITION BY dataset ORDER BY row_no
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS type
+  FROM field_dictionary),
+cells AS (
+  SELECT 'basket_health' AS dataset, eid, col, cell
+  FROM (UNPIVOT (SELECT * FROM basket_health) ON COLUMNS(* EXCLUDE eid) INTO NAME col VALUE cell)
+  UNION ALL
+  SELECT 'basket_core' AS dataset, eid, col, cell
+  FROM (UNPIVOT (SELECT * FROM basket_core) ON COLUMNS(* EXCLUDE eid) INTO NAME col VALUE cell)),
 events AS (
-  SELECT DISTINCT eid, CAST(split_part(substr(col, 2), '_', 1) AS INTEGER) AS field_id,
-         CAST(split_part(col, '_', 2) AS INTEGER) AS instance, cell AS event
-  FROM (UNPIVOT (SELECT eid, COLUMNS('^c(210|211|212|230|231|233)_') FROM basket_health)
-        ON COLUMNS(* EXCLUDE eid) INTO NAME col VALUE cell)
-  WHERE cell IS NOT NULL AND cell NOT IN {MISSING}
+  SELECT DISTINCT c.eid, CAST(split_part(substr(c.col, 2), '_', 1) AS INTEGER) AS field_id,
+         CAST(split_part(c.col, '_', 2) AS INTEGER) AS instance, c.cell AS event
+  FROM cells c JOIN dict_types d ON d.dataset = c.dataset AND d.col = c.col
+  WHERE d.type = 'Categorical (multiple)' AND c.cell IS NOT NULL AND c.cell NOT IN {MISSING}
 )"""
 
 CASE_CONTROL_SQL = f"""
@@ -244,3 +254,63 @@ def release_section(spark: SparkSession, folder: str) -> DataFrame:
         overlap="error",
     )
     return section
+
+
+HAS_EVENT_OR_SQL = f"""
+WITH {EVENTS_SQL},
+core AS (SELECT eid, CAST(CASE WHEN c14_0_0 IN {MISSING} THEN NULL ELSE c14_0_0 END AS INTEGER) AS c14_0_0 FROM basket_core)
+SELECT eid, c14_0_0 AS age FROM core
+WHERE c14_0_0 > 68 OR eid IN (SELECT eid FROM events WHERE field_id = 212 AND event = '3')
+"""
+
+LACKS_EVENT_SQL = f"""
+WITH {EVENTS_SQL}
+SELECT eid, CASE WHEN c11_0_0 IN {MISSING} THEN NULL ELSE c11_0_0 END AS sex FROM basket_core
+WHERE eid NOT IN (SELECT eid FROM events WHERE field_id = 211)
+"""
+
+CASE_CONTROL_MANY_SQL = f"""
+WITH {EVENTS_SQL},
+codes AS (SELECT coding, row_number() OVER (ORDER BY coding) AS k
+          FROM (SELECT DISTINCT coding FROM coding_entries WHERE data_coding = 906) ORDER BY coding LIMIT 50),
+people AS (SELECT eid FROM basket_core UNION SELECT eid FROM basket_health),
+hits AS (SELECT DISTINCT e.eid, c.k FROM events e JOIN codes c ON c.coding = e.event WHERE e.field_id = 211)
+SELECT p.eid, {", ".join(f"max(CASE WHEN h.k = {k} THEN 1 ELSE 0 END) AS cc_{k:02d}" for k in range(1, 51))}
+FROM people p LEFT JOIN hits h ON h.eid = p.eid GROUP BY p.eid
+"""
+
+HIERARCHY_PHENOTYPE_SQL = f"""
+WITH RECURSIVE {EVENTS_SQL},
+nodes AS (SELECT DISTINCT node_id, parent_id, coding FROM coding_entries WHERE data_coding = 909 AND node_id IS NOT NULL),
+walk(anchor, node_id) AS (
+  SELECT coding, node_id FROM nodes WHERE coding IN ('Chapter 1', 'Chapter 2')
+  UNION
+  SELECT w.anchor, n.node_id FROM walk w JOIN nodes n ON n.parent_id = w.node_id),
+under AS (SELECT DISTINCT w.anchor, n.coding FROM walk w JOIN nodes n ON n.node_id = w.node_id),
+people AS (SELECT eid FROM basket_core UNION SELECT eid FROM basket_health),
+diag AS (SELECT eid, event FROM events WHERE field_id IN (230, 231)),
+cases AS (SELECT DISTINCT eid FROM diag WHERE event IN (SELECT coding FROM under WHERE anchor = 'Chapter 1')),
+wider AS (SELECT DISTINCT eid FROM diag WHERE event IN (SELECT coding FROM under))
+SELECT eid, 1 AS ch1 FROM cases
+UNION ALL
+SELECT eid, 0 FROM people WHERE eid NOT IN (SELECT eid FROM wider)
+"""
+
+# The related-sample exclusion list and QC flags, as used by the cohort statements below.
+QC_EXCLUSIONS_SQL = """
+pairs AS (SELECT DISTINCT ID1, ID2 FROM kinship_pairs WHERE Kinship >= 0.0883),
+members AS (SELECT ID1, ID2, ID1 AS eid FROM pairs UNION SELECT ID1, ID2, ID2 FROM pairs),
+rated AS (SELECT m.ID1, m.ID2, m.eid, q.sample_qc_missing_rate AS rate FROM members m JOIN sample_qc q ON q.eid = m.eid),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ID1, ID2 ORDER BY rate DESC NULLS FIRST, eid) AS r FROM rated),
+excluded AS (SELECT DISTINCT eid FROM ranked WHERE r = 1),
+cohort AS (
+  SELECT q.eid FROM sample_qc q
+  WHERE q.in_core_ancestry_subset = 1 AND q.het_missing_outliers = 0 AND q.putative_sex_chromosome_aneuploidy = 0
+    AND q.excess_relatives = 0 AND q.eid > 0
+    AND q.eid NOT IN (SELECT eid FROM excluded) AND q.eid NOT IN (SELECT eid FROM consent_withdrawals))"""
+
+QC_COHORT_SQL = f"""
+WITH {QC_EXCLUSIONS_SQL}
+SELECT c.eid, CASE WHEN b.c11_0_0 IN {MISSING} THEN NULL ELSE b.c11_0_0 END AS sex
+FROM cohort c LEFT JOIN basket_core b ON b.eid = c.eid
+"""

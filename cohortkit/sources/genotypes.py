@@ -158,7 +158,7 @@ def variant_allele_stats(calls: DataFrame) -> DataFrame:
         "n_samples",
         "n_called",
         F.when(F.col("n_called") > 0, F.col("_dose") / (2 * F.col("n_called"))).alias("alt_freq"),
-        (F.col("n_called") / F.col("n_samples")).alias("call_rate"),
+        F.when(F.col("n_samples") > 0, F.col("n_called") / F.col("n_samples")).alias("call_rate"),
     )
 
 
@@ -182,5 +182,5 @@ def sample_call_rate(calls: DataFrame, samples: DataFrame) -> DataFrame:
         "eid",
         F.coalesce("n_variants", F.lit(0)).cast("bigint").alias("n_variants"),
         F.coalesce("n_called", F.lit(0)).cast("bigint").alias("n_called"),
-        (F.col("n_called") / F.col("n_variants")).alias("call_rate"),
+        F.when(F.col("n_variants") > 0, F.col("n_called") / F.col("n_variants")).alias("call_rate"),
     )

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from cohortkit.plans import adhoc_jobs, coding_jobs, phenotype_jobs
+from cohortkit.plans import adhoc_jobs, coding_jobs, genotype_jobs, load_jobs, phenotype_jobs
 
 TABLES = [
     "basket_core", "basket_health", "field_dictionary", "coding_entries", "sample_qc", "kinship_pairs",
@@ -45,6 +45,31 @@ CASES = [
     (coding_jobs.node_closure, coding_jobs.NODE_CLOSURE_SQL),
     (coding_jobs.join_pair_members, coding_jobs.JOIN_PAIR_MEMBERS_SQL),
     (coding_jobs.prune_related, coding_jobs.PRUNE_RELATED_SQL),
+    (coding_jobs.coding_descendants, coding_jobs.CODING_DESCENDANTS_SQL),
+    (coding_jobs.join_field_codings, coding_jobs.JOIN_FIELD_CODINGS_SQL),
+    (adhoc_jobs.select_regex, adhoc_jobs.SELECT_REGEX_SQL),
+    (adhoc_jobs.array_avg_values, adhoc_jobs.ARRAY_AVG_VALUES_SQL),
+    (adhoc_jobs.array_membership, adhoc_jobs.ARRAY_MEMBERSHIP_SQL),
+    (adhoc_jobs.has_event_or, phenotype_jobs.HAS_EVENT_OR_SQL),
+    (adhoc_jobs.lacks_event, phenotype_jobs.LACKS_EVENT_SQL),
+    (phenotype_jobs.case_control_many, phenotype_jobs.CASE_CONTROL_MANY_SQL),
+    (phenotype_jobs.hierarchy_phenotype, phenotype_jobs.HIERARCHY_PHENOTYPE_SQL),
+    (phenotype_jobs.qc_cohort, phenotype_jobs.QC_COHORT_SQL),
+    (load_jobs.parse_dictionary, load_jobs.PARSE_DICTIONARY_SQL),
+    (load_jobs.all_participants, load_jobs.ALL_PARTICIPANTS_SQL),
+    (load_jobs.merge_repeated_columns, load_jobs.MERGE_REPEATED_COLUMNS_SQL),
+    (load_jobs.check_unique_keys, load_jobs.CHECK_UNIQUE_KEYS_SQL),
+    (load_jobs.load_codings, load_jobs.LOAD_CODINGS_SQL),
+    (load_jobs.load_kinship_pairs, load_jobs.LOAD_KINSHIP_PAIRS_SQL),
+    (load_jobs.load_withdrawals, load_jobs.LOAD_WITHDRAWALS_SQL),
+    (load_jobs.late_withdrawals, load_jobs.LATE_WITHDRAWALS_SQL),
+    (load_jobs.load_sample_order, load_jobs.LOAD_SAMPLE_ORDER_SQL),
+    (genotype_jobs.load_genotype_index, genotype_jobs.LOAD_GENOTYPE_INDEX_SQL),
+    (genotype_jobs.genotype_probabilities, genotype_jobs.GENOTYPE_PROBABILITIES_SQL),
+    (genotype_jobs.variant_allele_stats, genotype_jobs.VARIANT_ALLELE_STATS_SQL),
+    (genotype_jobs.sample_call_rate, genotype_jobs.SAMPLE_CALL_RATE_SQL),
+    (genotype_jobs.variants_in_range, genotype_jobs.VARIANTS_IN_RANGE_SQL),
+    (genotype_jobs.variants_open_range, genotype_jobs.VARIANTS_OPEN_RANGE_SQL),
 ]
 
 
