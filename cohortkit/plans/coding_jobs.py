@@ -48,7 +48,7 @@ def coding_descendants(spark: SparkSession, folder: str) -> DataFrame:
 def node_prevalence(spark: SparkSession, folder: str) -> DataFrame:
     """People with a hospital diagnosis at or below every node of the diagnosis tree."""
     codings = codings_of(spark, folder).where(F.col("data_coding") == DIAGNOSIS_CODING)
-    events = Study.from_folder(spark, folder).events()
+    events = Study.from_folder(spark, folder).events(DIAGNOSIS_FIELDS)
     return hier.node_prevalence(events, hier.node_closure(codings), codings, DIAGNOSIS_CODING, DIAGNOSIS_FIELDS)
 
 

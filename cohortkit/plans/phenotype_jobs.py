@@ -193,7 +193,7 @@ def hierarchy_flags(study: Study, codings: DataFrame) -> DataFrame:
     check); events are scanned once and grouped by person.
     """
     code_flags = broadcast_if_small(hierarchy_code_flags(codings), materialize=True)
-    ev = study.events().where(F.col("field_id").isin(list(DIAGNOSIS_FIELDS))).select("eid", "event")
+    ev = study.events(DIAGNOSIS_FIELDS).select("eid", "event")
     return ev.join(code_flags, "event").groupBy("eid").agg(F.max("_case").alias("in_case"))
 
 

@@ -181,25 +181,32 @@ class Study:
             return self._typed[name].select("eid")
         return dict(self.raw_extracts)[name].select(F.col("eid").cast("bigint").alias("eid"))
 
-    def events(self) -> DataFrame:
+    def events(self, fields: Sequence[int] | None = None) -> DataFrame:
         """Distinct (eid, field_id, instance, event) of every multiple-choice column.
 
         Multiple-choice cells are text, so events are taken from the raw cells with only the missing
-        tokens mapped to NULL; no other column of the extracts is read.
+        tokens mapped to NULL; no other column of the extracts is read. ``fields`` restricts the events
+        to those fields, so only their columns are read (a stored events table prunes partitions).
         """
-        if self._events is None:
-            rows = self.catalog_rows()
-            frames = {}
-            for name, raw in self.raw_extracts:
-                cols = [r["column_name"] for r in rows if r["table_name"] == name and r["type"] == MULTIPLE]
-                if name in self._typed:
-                    frames[name] = self._typed[name].select("eid", *cols)
-                else:
-                    frames[name] = raw.select(
-                        F.col("eid").cast("bigint").alias("eid"), *[ex.null_cell(F.col(f"`{c}`")).alias(c) for c in cols]
-                    )
-            self._events = extract_events(frames, rows)
-        return self._events
+        if self._events is not None:
+            if fields is None:
+                return self._events
+            return self._events.where(F.col("field_id").isin([int(f) for f in fields]))
+        wanted = None if fields is None else {str(int(f)) for f in fields}
+        rows = [r for r in self.catalog_rows() if wanted is None or r["field_id"] in wanted]
+        frames = {}
+        for name, raw in self.raw_extracts:
+            cols = [r["column_name"] for r in rows if r["table_name"] == name and r["type"] == MULTIPLE]
+            if name in self._typed:
+                frames[name] = self._typed[name].select("eid", *cols)
+            else:
+                frames[name] = raw.select(
+                    F.col("eid").cast("bigint").alias("eid"), *[ex.null_cell(F.col(f"`{c}`")).alias(c) for c in cols]
+                )
+        events = extract_events(frames, rows)
+        if fields is None:
+            self._events = events
+        return events
 
     def withdrawals(self) -> DataFrame:
         """Distinct ids of people who withdrew consent (empty when the study has no lists)."""
@@ -321,7 +328,8 @@ class Study:
 
         cc = [(name, rules) for kind, name, rules in kinds if kind == "case_control"]
         if cc:
-            base = base.join(case_control_flags(self.events(), cc), "eid", "left")
+            cc_fields = sorted({int(f) for _, rules in cc for f in rules})
+            base = base.join(case_control_flags(self.events(cc_fields), cc), "eid", "left")
 
         cond = rowsets.conjunction(filters)
         if cond is not None:
