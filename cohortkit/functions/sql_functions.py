@@ -6,7 +6,7 @@ an array. Both are registered as session SQL functions so specification fragment
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,28 @@ def register_sql_functions(spark: SparkSession) -> None:
     """Make ``nullifneg`` and ``array_avg`` callable from SQL fragments in this session."""
     for statement in SQL_FUNCTIONS:
         spark.sql(statement)
+
+
+CHILDREN_CODINGS = (
+    "CREATE OR REPLACE TEMPORARY FUNCTION get_children_codings(field STRING, node_ids ARRAY<BIGINT>) "
+    "RETURNS TABLE (coding STRING) "
+    "RETURN SELECT DISTINCT n.coding FROM cohortkit_code_closure c "
+    "JOIN cohortkit_code_nodes n ON n.data_coding = c.data_coding AND n.node_id = c.descendant_id "
+    "JOIN cohortkit_coded_fields f ON f.coding = c.data_coding "
+    "WHERE f.field_id = get_children_codings.field AND array_contains(get_children_codings.node_ids, c.ancestor_id)"
+)
+
+
+def register_children_codings(closure: DataFrame, nodes: DataFrame, coded_fields: DataFrame) -> None:
+    """Make ``get_children_codings(field, array(node_ids))`` callable from SQL fragments.
+
+    It returns the distinct codes of the given nodes and all their descendants in the coding the field
+    uses, for example ``event in (select * from get_children_codings('210', array(1081)))``. Node ids
+    and codes are different number spaces: the arguments are node ids, the results are codes.
+    ``closure`` has (data_coding, ancestor_id, descendant_id), ``nodes`` (data_coding, node_id, coding),
+    ``coded_fields`` (field_id, coding).
+    """
+    closure.createOrReplaceTempView("cohortkit_code_closure")
+    nodes.createOrReplaceTempView("cohortkit_code_nodes")
+    coded_fields.createOrReplaceTempView("cohortkit_coded_fields")
+    closure.sparkSession.sql(CHILDREN_CODINGS)

@@ -13,7 +13,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.sql_functions import register_sql_functions
+from cohortkit.functions.sql_functions import register_children_codings, register_sql_functions
+from cohortkit.operators.hierarchy import node_closure, tree_nodes
+from cohortkit.sources.codings import typed_codings
 from cohortkit.operators import rowsets
 from cohortkit.operators.events import MULTIPLE, extract_events
 from cohortkit.sources import extracts as ex
@@ -60,6 +62,7 @@ class Study:
         withdrawals: DataFrame | None = None,
         typed_tables: Mapping[str, DataFrame] | None = None,
         events: DataFrame | None = None,
+        codings: DataFrame | None = None,
     ):
         self.spark = spark
         self.raw_extracts = list(extracts)
@@ -70,6 +73,7 @@ class Study:
         self._typed = dict(typed_tables or {})
         self._side: dict[str, DataFrame] = {}
         self._events = events
+        self.coding_entries = codings
         self._catalog_rows: list[dict[str, Any]] | None = None
 
     @classmethod
@@ -81,6 +85,7 @@ class Study:
         dictionary: str = "field_dictionary",
         side_tables: Sequence[str] = ("sample_qc",),
         withdrawals: str | None = "consent_withdrawals",
+        codings: str | None = "coding_entries",
     ) -> Study:
         """A study over raw Parquet tables ``<folder>/<name>.parquet``, extracts in load order."""
         return cls(
@@ -89,6 +94,7 @@ class Study:
             read_table(spark, folder, dictionary),
             {name: read_table(spark, folder, name) for name in side_tables},
             read_table(spark, folder, withdrawals).select("eid") if withdrawals else None,
+            codings=read_table(spark, folder, codings) if codings else None,
         )
 
     # ----- dictionary and catalog ---------------------------------------------------------------
@@ -226,6 +232,18 @@ class Study:
             self.withdrawals().createOrReplaceTempView("withdrawals")
         if "all_eids" in words:
             self.participants().createOrReplaceTempView("all_eids")
+        if "get_children_codings" in words:
+            self.register_children_codings()
+
+    def register_children_codings(self) -> None:
+        """Register ``get_children_codings(field, array(node_ids))`` over this study's code trees."""
+        if self.coding_entries is None:
+            raise ValueError("the study has no codings; pass codings= to use get_children_codings")
+        codings = typed_codings(self.coding_entries)
+        rows = [(r["field_id"], r["coding"]) for r in self.catalog_rows() if r["coding"] is not None]
+        coded = self.spark.createDataFrame(sorted(set(rows)), "field_id string, coding bigint")
+        nodes = tree_nodes(codings).select("data_coding", "node_id", "coding")
+        register_children_codings(node_closure(codings).select("data_coding", "ancestor_id", "descendant_id"), nodes, coded)
 
     def columns_by_table(self, texts: Sequence[str]) -> dict[str, list[str]]:
         """Catalog columns named in the fragments, grouped by owning table (first-mention order)."""

@@ -92,3 +92,14 @@ def test_sentinel_helpers(two_extracts):
     out = two_extracts.query(["nullifneg(c41_0_0) as s", "array_avg(array(c25_0_0, c14_0_0, null)) as m"])
     assert rows(out, "eid", "s") == [(1, 2), (2, 0), (3, 2), (4, None)]
     assert dict(rows(out, "eid", "m"))[1] == pytest.approx((170.5 + 60) / 2)
+
+
+def test_children_codings_function(spark, two_extracts):
+    # A made-up tree for coding 905: node 1 (code -1) groups node 2 (code 1201) and node 3 (code 9).
+    two_extracts.coding_entries = spark.createDataFrame(
+        [(905, "-1", "group", 1, 0, "N"), (905, "1201", "a", 2, 1, "Y"), (905, "9", "b", 3, 1, "Y"), (905, "7", "c", 4, 0, "Y")],
+        "data_coding bigint, coding string, meaning string, node_id bigint, parent_id bigint, selectable string",
+    )
+    cond = "eid in (select eid from events where field_id = 210 and event in (select * from get_children_codings('210', array(1))))"
+    out = two_extracts.section({"grp": {"sql": {1: cond}}})
+    assert rows(out, "eid", "grp") == [(3, 1), (5, 1)]
