@@ -114,10 +114,9 @@ def study_release(spark: SparkSession, folder: str) -> DataFrame:
     files agree even if an executor is lost in between.
     """
     out = fresh_folder(spark, "release")
-    table = release_section(spark, folder)
-    require_unique(table.select("eid"), ["eid"], "release table")
-    table.write.mode("errorifexists").parquet(os.path.join(out, "table"))
+    release_section(spark, folder).write.mode("errorifexists").parquet(os.path.join(out, "table"))
     table = spark.read.parquet(os.path.join(out, "table"))
+    require_unique(table.select("eid"), ["eid"], "release table")
     write_csv(table, os.path.join(out, "csv"))
     write_plink(table, os.path.join(out, "plink"))
     samples = read_table(spark, folder, "genotype_samples")

@@ -16,6 +16,7 @@ from cohortkit.plans.study import Study
 from cohortkit.sources import codings as cod
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources import side_tables as st
+from cohortkit.sources.extracts import participants as ex_participants
 from cohortkit.sources.store import Store, fresh_folder
 from cohortkit.sources.tables import read_table
 
@@ -31,16 +32,20 @@ def load_study(study: Study, store: Store) -> DataFrame:
     """Whole load: validate and type every extract, publish typed tables, catalog, participants, events.
 
     Every cell is checked against its declared type while the typed tables are written, so the first
-    bad cell fails the load; a NULL or repeated eid in an extract fails it before anything is written.
+    bad cell fails the load. The written copies are then checked for NULL or repeated ids (reading only
+    their eid column), and nothing is published unless every check passes.
     """
-    for name in study.extract_names:
-        require_unique(study.raw_eids(name), ["eid"], name)
-    typed = {name: store.write(study.typed(name), name, sort_by=["eid"]) for name in study.extract_names}
-    catalog = store.write(study.extract_catalog(), "fields")
-    store.write(study.participants(), "all_eids", sort_by=["eid"])
+    typed = {
+        name: store.write(study.typed(name), name, sort_by=["eid"], publish=False) for name in study.extract_names
+    }
+    for name, table in typed.items():
+        require_unique(table.select("eid"), ["eid"], name)
+    catalog = store.write(study.extract_catalog(), "fields", publish=False)
+    store.write(ex_participants(typed.values()), "all_eids", sort_by=["eid"], publish=False)
     loaded = Study(study.spark, study.raw_extracts, study.dictionary_rows, typed_tables=typed)
     loaded._catalog_rows = [r.asDict() for r in catalog.collect()]
-    store.write(loaded.events(), "events", partition_by=["field_id"], sort_by=["field_id", "event", "eid"])
+    store.write(loaded.events(), "events", partition_by=["field_id"], sort_by=["field_id", "event", "eid"], publish=False)
+    store.publish_pending()
     return catalog
 
 

@@ -1,8 +1,8 @@
 """Where loads and exports write: versioned folders under a shared root, nothing ever deleted.
 
-A rerun writes a new version next to the old ones; readers take the newest. That gives "a rerun replaces
-earlier output" without removing files, and a half-written version never becomes visible because the
-version folder is only listed once Spark's commit protocol has finished the job.
+A rerun writes a new version next to the old ones; readers take the newest published one. That gives
+"a rerun replaces earlier output" without removing files, and a half-written or rejected version never
+becomes visible because only published versions are listed.
 """
 
 from __future__ import annotations
@@ -46,21 +46,53 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+PUBLISHED = "_PUBLISHED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 class Store:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder.
+
+    A version becomes visible to readers only when it is published (a marker file in its folder), so a
+    load can write its tables, validate the written copies, and publish them together; a load that
+    fails validation leaves versions nobody reads.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.pending: list[str] = []
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def versions(self, name: str) -> list[str]:
-        return sorted(c.split("=", 1)[1] for c in list_folders(self.spark, self.path(name)) if c.startswith("version="))
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
-        """Write a new version of a table and return it as read back from storage."""
+        """Published versions of a table, oldest first."""
+        out = []
+        for child in list_folders(self.spark, self.path(name)):
+            if child.startswith("version="):
+                hpath, fs = _fs(self.spark, os.path.join(self.path(name), child, PUBLISHED))
+                if fs.exists(hpath):
+                    out.append(child.split("=", 1)[1])
+        return sorted(out)
+
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: list[str] | None = None,
+        sort_by: list[str] | None = None,
+        publish: bool = True,
+    ) -> DataFrame:
+        """Write a new version of a table and return it as read back from storage.
+
+        With ``publish=False`` the version waits in :attr:`pending` until :meth:`publish_pending`.
+        """
         target = os.path.join(self.path(name), f"version={new_run_id()}")
         out = df
         if partition_by:
@@ -71,10 +103,24 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if publish:
+            self._mark(target)
+        else:
+            self.pending.append(target)
         return self.spark.read.schema(df.schema).parquet(target).select(*[f"`{c}`" for c in df.columns])
 
+    def publish_pending(self) -> None:
+        """Publish every version written with ``publish=False``."""
+        for target in self.pending:
+            self._mark(target)
+        self.pending = []
+
+    def _mark(self, target: str) -> None:
+        hpath, fs = _fs(self.spark, os.path.join(target, PUBLISHED))
+        fs.create(hpath, False).close()
+
     def read(self, name: str) -> DataFrame:
-        """The newest version of a table."""
+        """The newest published version of a table."""
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
@@ -90,7 +136,5 @@ class Store:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def _has_files(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hpath, fs = _fs(self.spark, self.path(name))
         return bool(fs.exists(hpath))
