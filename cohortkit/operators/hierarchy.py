@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators.joins import broadcast_if_small
 
 
+
 def tree_nodes(codings: DataFrame) -> DataFrame:
     """Nodes of tree codings: data_coding, node_id, parent_id, coding."""
     return (
@@ -84,8 +85,8 @@ def node_prevalence(events: DataFrame, closure: DataFrame, codings: DataFrame, d
     """People with an event (in ``fields``) coded at or below each node of a tree; 0 for nodes with none.
 
     Events are reduced to distinct (eid, code) first; the code-to-ancestors map is a fixed-size lookup
-    (it grows with the tree, not with the data) and is broadcast after a size check, so the frequent
-    codes do not skew the join. The distinct count aggregates on (node, eid) before counting per node,
+    (it grows with the tree, not with the data), checkpointed once and broadcast after a size check, so
+    the frequent codes do not skew the join. The distinct count aggregates on (node, eid) before counting per node,
     so the root, which covers everyone, is not one hot group.
     """
     tree = tree_nodes(codings).where(F.col("data_coding") == data_coding)

@@ -20,7 +20,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materi
     join falls back to a shuffle join (with adaptive skew handling).
 
     With ``materialize`` the lookup is first checkpointed to the shared checkpoint folder, so a lookup
-    derived by an expensive plan is computed once for both the size check and the join.
+    derived by an expensive plan (such as a recursive closure) is computed once for the size check, the
+    join and any other use.
     """
     if materialize:
         checkpoint_dir(df.sparkSession)

@@ -7,8 +7,8 @@ size is the number of columns (metadata), needed to type extracts and to find a
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, Union
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +17,16 @@ from cohortkit.functions.sql_functions import register_children_codings, registe
 from cohortkit.operators.hierarchy import node_closure, tree_nodes
 from cohortkit.sources.codings import typed_codings
 from cohortkit.operators import rowsets
-from cohortkit.operators.events import MULTIPLE, extract_events
+from cohortkit.operators.events import EVENTS_SCHEMA, MULTIPLE, extract_events
 from cohortkit.sources import extracts as ex
 from cohortkit.sources import side_tables as st
-from cohortkit.sources.tables import read_table
+from cohortkit.sources.tables import read_table, table_path
 
 _CATALOG_CACHE: dict[tuple, list[dict[str, Any]]] = {}
 
+# A table given directly, or a function that opens it when first needed.
+TableInput = Union[DataFrame, Callable[[], DataFrame]]
+
 
 def file_stamps(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of each file, from file-system metadata only."""
@@ -56,24 +59,26 @@ class Study:
     def __init__(
         self,
         spark: SparkSession,
-        extracts: Sequence[tuple[str, DataFrame]],
-        dictionary: DataFrame,
-        side_tables: Mapping[str, DataFrame] | None = None,
-        withdrawals: DataFrame | None = None,
+        extracts: Sequence[tuple[str, TableInput]],
+        dictionary: TableInput,
+        side_tables: Mapping[str, TableInput] | None = None,
+        withdrawals: TableInput | None = None,
         typed_tables: Mapping[str, DataFrame] | None = None,
         events: DataFrame | None = None,
-        codings: DataFrame | None = None,
+        codings: TableInput | None = None,
+        paths: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.raw_extracts = list(extracts)
-        self.extract_names = [name for name, _ in self.raw_extracts]
-        self.dictionary_rows = dictionary
-        self.raw_side_tables = dict(side_tables or {})
+        self._raw_extracts = dict(extracts)
+        self.extract_names = [name for name, _ in extracts]
+        self._dictionary = dictionary
+        self._raw_sides = dict(side_tables or {})
         self._withdrawals = withdrawals
         self._typed = dict(typed_tables or {})
         self._side: dict[str, DataFrame] = {}
         self._events = events
-        self.coding_entries = codings
+        self._codings = codings
+        self._paths = dict(paths or {})
         self._catalog_rows: list[dict[str, Any]] | None = None
 
     @classmethod
@@ -87,16 +92,60 @@ class Study:
         withdrawals: str | None = "consent_withdrawals",
         codings: str | None = "coding_entries",
     ) -> Study:
-        """A study over raw Parquet tables ``<folder>/<name>.parquet``, extracts in load order."""
+        """A study over raw Parquet tables ``<folder>/<name>.parquet``, extracts in load order.
+
+        Tables are opened when a query first needs them.
+        """
+        def reader(name: str) -> Callable[[], DataFrame]:
+            return lambda: read_table(spark, folder, name)
+
+        names = [*extracts, dictionary, *side_tables]
         return cls(
             spark,
-            [(name, read_table(spark, folder, name)) for name in extracts],
-            read_table(spark, folder, dictionary),
-            {name: read_table(spark, folder, name) for name in side_tables},
-            read_table(spark, folder, withdrawals).select("eid") if withdrawals else None,
-            codings=read_table(spark, folder, codings) if codings else None,
+            [(name, reader(name)) for name in extracts],
+            reader(dictionary),
+            {name: reader(name) for name in side_tables},
+            reader(withdrawals) if withdrawals else None,
+            codings=reader(codings) if codings else None,
+            paths={name: table_path(folder, name) for name in names},
         )
 
+    def _resolve(self, store: dict, name: str) -> DataFrame:
+        value = store[name]
+        if callable(value):
+            value = store[name] = value()
+        return value
+
+    @property
+    def raw_extracts(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.raw_extract(name)) for name in self.extract_names]
+
+    def raw_extract(self, name: str) -> DataFrame:
+        return self._resolve(self._raw_extracts, name)
+
+    @property
+    def dictionary_rows(self) -> DataFrame:
+        if callable(self._dictionary):
+            self._dictionary = self._dictionary()
+        return self._dictionary
+
+    @property
+    def side_names(self) -> list[str]:
+        return list(self._raw_sides)
+
+    def raw_side(self, name: str) -> DataFrame:
+        return self._resolve(self._raw_sides, name)
+
+    @property
+    def coding_entries(self) -> DataFrame | None:
+        if callable(self._codings):
+            self._codings = self._codings()
+        return self._codings
+
+    @coding_entries.setter
+    def coding_entries(self, value: DataFrame | None) -> None:
+        self._codings = value
+
     # ----- dictionary and catalog ---------------------------------------------------------------
 
     def dictionary(self) -> DataFrame:
@@ -110,13 +159,13 @@ class Study:
 
     def side_table(self, name: str) -> DataFrame:
         if name not in self._side:
-            self._side[name] = st.side_table(self.raw_side_tables[name])
+            self._side[name] = st.side_table(self.raw_side(name))
         return self._side[name]
 
     def catalog(self) -> DataFrame:
         """Extract columns plus side-table fields; column_name is unique."""
         out = self.extract_catalog()
-        for name in self.raw_side_tables:
+        for name in self.side_names:
             out = st.register_side_fields(out, self.side_table(name), name)
         return out.select(*[c.split()[0] for c in CATALOG_SCHEMA.split(", ")])
 
@@ -137,13 +186,15 @@ class Study:
         return self._catalog_rows
 
     def _catalog_key(self) -> tuple | None:
+        """Input files with sizes and modification times (tables named by path), else None."""
+        names = [*self.extract_names, *self.side_names]
+        if not self._paths or any(n not in self._paths for n in names) or len(self._paths) < len(names) + 1:
+            return None
         try:
-            files = tuple(sorted(file_stamps(self.spark, self.dictionary_rows.inputFiles())))
+            stamps = tuple(file_stamps(self.spark, [self._paths[n] for n in sorted(self._paths)]))
         except Exception:
             return None
-        schemas = tuple((n, df.schema.simpleString()) for n, df in self.raw_extracts)
-        sides = tuple((n, df.schema.simpleString()) for n, df in self.raw_side_tables.items())
-        return (id(self.spark), files, schemas, sides)
+        return (id(self.spark), tuple(self.extract_names), tuple(self.side_names), stamps)
 
     def _known(self) -> tuple[dict[str, str], dict[str, str]]:
         rows = self.catalog_rows()
@@ -158,12 +209,12 @@ class Study:
 
         ``columns`` restricts it to ``eid`` and those columns, so only they are typed (and read).
         """
-        if name in self._typed or name in self.raw_side_tables:
+        if name in self._typed or name in self._raw_sides:
             df = self._typed[name] if name in self._typed else self.side_table(name)
             if columns is None:
                 return df
             return df.select("eid", *[F.col(f"`{c}`") for c in columns if c != "eid"])
-        raw = dict(self.raw_extracts)[name]
+        raw = self.raw_extract(name)
         rows = [r for r in self.catalog_rows() if r["table_name"] == name]
         types = {r["column_name"]: r["type"] for r in rows}
         keep = [r["column_name"] for r in rows]
@@ -181,11 +232,11 @@ class Study:
 
     def raw_eids(self, name: str) -> DataFrame:
         """The ids of a table without typing any of its cells."""
-        if name in self.raw_side_tables:
-            return self.raw_side_tables[name].select(F.col("eid").cast("bigint").alias("eid"))
+        if name in self._raw_sides:
+            return self.raw_side(name).select(F.col("eid").cast("bigint").alias("eid"))
         if name in self._typed:
             return self._typed[name].select("eid")
-        return dict(self.raw_extracts)[name].select(F.col("eid").cast("bigint").alias("eid"))
+        return self.raw_extract(name).select(F.col("eid").cast("bigint").alias("eid"))
 
     def events(self, fields: Sequence[int] | None = None) -> DataFrame:
         """Distinct (eid, field_id, instance, event) of every multiple-choice column.
@@ -201,15 +252,17 @@ class Study:
         wanted = None if fields is None else {str(int(f)) for f in fields}
         rows = [r for r in self.catalog_rows() if wanted is None or r["field_id"] in wanted]
         frames = {}
-        for name, raw in self.raw_extracts:
+        for name in self.extract_names:
             cols = [r["column_name"] for r in rows if r["table_name"] == name and r["type"] == MULTIPLE]
+            if not cols:
+                continue
             if name in self._typed:
                 frames[name] = self._typed[name].select("eid", *cols)
             else:
-                frames[name] = raw.select(
+                frames[name] = self.raw_extract(name).select(
                     F.col("eid").cast("bigint").alias("eid"), *[ex.null_cell(F.col(f"`{c}`")).alias(c) for c in cols]
                 )
-        events = extract_events(frames, rows)
+        events = extract_events(frames, rows) if frames else self.spark.createDataFrame([], EVENTS_SCHEMA)
         if fields is None:
             self._events = events
         return events
@@ -218,6 +271,8 @@ class Study:
         """Distinct ids of people who withdrew consent (empty when the study has no lists)."""
         if self._withdrawals is None:
             return self.spark.createDataFrame([], "eid bigint")
+        if callable(self._withdrawals):
+            self._withdrawals = self._withdrawals()
         return self._withdrawals.select(F.col("eid").cast("bigint").alias("eid")).distinct()
 
     def register_views(self, texts: Sequence[str] = ()) -> None:
