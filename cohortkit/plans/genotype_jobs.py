@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import variants as var
 from cohortkit.plans.phenotype_jobs import qc_cohort
+from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources.store import Store, fresh_folder
 from cohortkit.sources.tables import read_table
@@ -62,6 +63,22 @@ def select_ids(calls: DataFrame, ids: DataFrame) -> DataFrame:
     return var.ranked(var.variants_by_ids(calls, ids)).select(*OUTPUT_COLUMNS)
 
 
+def export_genotype_subset(spark: SparkSession, folder: str) -> DataFrame:
+    """Chromosome 1 variants between 10 and 60 megabases, with all samples, written as BGEN shards in
+    genome order; returns the variants as read back from the written files."""
+    calls = calls_of(spark, folder)
+    chosen = calls.join(
+        var.distinct_variants(calls, var.in_range("1", 10_000_000, 60_000_000)).select("file_ordinal"), "file_ordinal", "left_semi"
+    )
+    out = fresh_folder(spark, "genotype_subset")
+    manifest = gf.write_bgen_shards(chosen, geno.sample_order(samples_of(spark, folder)), out)
+    shards = [r["shard"] for r in manifest.orderBy("first_ordinal").collect()]
+    if not shards:
+        return spark.createDataFrame([], gf.CALLS_SCHEMA).select(*OUTPUT_COLUMNS[:-1], F.lit(0).alias("ord"), "n_samples")
+    back = gf.read_bgen(spark, shards)
+    return back.select(*OUTPUT_COLUMNS[:-1], F.col("file_ordinal").cast("int").alias("ord"), "n_samples")
+
+
 def variant_allele_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant: samples, called samples, alternate allele frequency and call rate."""
     return geno.variant_allele_stats(calls_of(spark, folder))

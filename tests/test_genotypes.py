@@ -102,3 +102,41 @@ def test_global_ordinal_matches_sort(spark):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(7)
     out = with_global_ordinal(df, ["k"], F.floor(F.col("k") / 1_000_000), name="ord")
     assert sorted((r["ord"], r["k"]) for r in out.collect()) == list(enumerate(sorted(keys), start=1))
+
+
+def test_bgen_round_trip_and_gen_text(spark):
+    import os
+    import tempfile
+
+    from cohortkit.sources import genotype_files as gf
+
+    calls, samples, expected = make_inputs(spark)
+    out = tempfile.mkdtemp(prefix="cohortkit-test-")
+    order = geno.sample_order(samples)
+    manifest = gf.write_bgen_shards(calls, order, os.path.join(out, "bgen"), variants_per_shard=2)
+    shards = [r["shard"] for r in manifest.orderBy("first_ordinal").collect()]
+    assert len(shards) == 2 and sum(r["n_variants"] for r in manifest.collect()) == 4
+    n_variants, n_samples, blocks = gf.index_bgen(shards[0])
+    assert (n_variants, n_samples, len(blocks)) == (2, 5, 2)
+    back = sorted(gf.read_bgen(spark, shards).collect(), key=lambda r: r["file_ordinal"])
+    assert [(r["chromosome"], r["position"], r["allele2"]) for r in back] == [("1", 100, "G"), ("1", 100, "T"), ("1", 276, "CAAT"), ("2", 50, "G")]
+    ids = [-2, 10, 30, 40, 20]  # sample order: block 1 by line, then block 2
+    for ordinal, row in enumerate(back, start=1):
+        for j, eid in enumerate(ids):
+            trip = expected[(ordinal, eid)]
+            got = row["probs"][3 * j:3 * j + 3]
+            if trip is None:
+                assert got == [None, None, None]
+            else:
+                assert got == pytest.approx(trip, abs=1e-6)
+
+    lines = gf.gen_lines(calls)
+    gen_dir = os.path.join(out, "gen")
+    lines.orderBy("file_ordinal").select("line").coalesce(1).write.text(gen_dir)
+    again = {r["file_ordinal"]: r for r in gf.read_gen_text(spark, os.path.join(gen_dir, "part-*")).collect()}
+    assert again[3]["allele2"] == "CAAT" and again[3]["n_samples"] == 5
+    bad = os.path.join(out, "bad.gen")
+    with open(bad, "w") as fh:
+        fh.write("1 s1 rs1 10 A G 0.1 0.2\n")
+    with pytest.raises(Exception, match="malformed GEN"):
+        gf.read_gen_text(spark, bad).collect()
