@@ -317,6 +317,29 @@ class Study:
         known, table_of = self._known()
         return rowsets.owners_of(texts, known, table_of)
 
+    def field_columns(self, field: int | str, instance: int | None = None) -> list[str]:
+        """A field's columns from the catalog, by instance then slot (optionally one instance only)."""
+        rows = [
+            r for r in self.catalog_rows()
+            if r["field_id"] == str(field) and (instance is None or r["inst"] == instance)
+        ]
+        return [r["column_name"] for r in sorted(rows, key=lambda r: (r["inst"], r["arr"]))]
+
+    def latest_valid(self, field: int | str, slot: int = 0) -> str:
+        """Expression for a field's latest valid answer: the first non-NULL, non-negative value of the
+        given slot, latest instance first (negative sentinel answers count as missing)."""
+        cols = [c for c in self.field_columns(field) if c.endswith(f"_{slot}")]
+        if not cols:
+            raise ValueError(f"field {field} has no columns")
+        return "coalesce(" + ", ".join(f"nullifneg({c})" for c in reversed(cols)) + ")"
+
+    def mean_of_repeats(self, field: int | str, instance: int = 0) -> str:
+        """Expression for the mean of a field's non-NULL repeated measurements within one instance."""
+        cols = self.field_columns(field, instance)
+        if not cols:
+            raise ValueError(f"field {field} has no columns in instance {instance}")
+        return "array_avg(array(" + ", ".join(cols) + "))"
+
     def pattern_columns(self, patterns: Sequence[str], exclude: Sequence[str] = ()) -> list[str]:
         """Catalog columns matching any pattern (unanchored, case-sensitive), distinct, sorted by name."""
         skip = {e.lower() for e in exclude}

@@ -103,3 +103,22 @@ def test_children_codings_function(spark, two_extracts):
     cond = "eid in (select eid from events where field_id = 210 and event in (select * from get_children_codings('210', array(1))))"
     out = two_extracts.section({"grp": {"sql": {1: cond}}})
     assert rows(out, "eid", "grp") == [(3, 1), (5, 1)]
+
+
+def test_catalog_expression_helpers(spark):
+    from cohortkit.plans.study import Study
+    from tests.conftest import dictionary_rows, raw_extract
+
+    raw = raw_extract(spark, ["c41_0_0", "c41_1_0", "c41_2_0", "c63_0_0", "c63_0_1", "c63_0_2"], [
+        (1, "2", "-3", "", "2.5", "", "3.5"),
+        (2, "1", "0", "-1", "", "", ""),
+    ])
+    dictionary = dictionary_rows(spark, [
+        ("t", "eid", "Sequence", "id"), ("t", "41-0.0", "Integer", "Smoking"), ("t", "41-1.0", None, None),
+        ("t", "41-2.0", None, None), ("t", "63-0.0", "Continuous", "FVC"), ("t", "63-0.1", None, None), ("t", "63-0.2", None, None),
+    ])
+    study = Study(spark, [("t", raw)], dictionary)
+    assert study.latest_valid(41) == "coalesce(nullifneg(c41_2_0), nullifneg(c41_1_0), nullifneg(c41_0_0))"
+    assert study.mean_of_repeats(63) == "array_avg(array(c63_0_0, c63_0_1, c63_0_2))"
+    out = study.query([f"{study.latest_valid(41)} as smoking", f"{study.mean_of_repeats(63)} as fvc"])
+    assert rows(out, "eid", "smoking", "fvc") == [(1, 2, 3.0), (2, 0, None)]
