@@ -79,6 +79,18 @@ def export_genotype_subset(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(*OUTPUT_COLUMNS[:-1], F.col("file_ordinal").cast("int").alias("ord"), "n_samples")
 
 
+def export_gen_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every variant with all samples as GEN text lines, written as one file in genome order; returns
+    (file_ordinal, line)."""
+    lines = gf.gen_lines(calls_of(spark, folder))
+    out = fresh_folder(spark, "gen_text")
+    key = var.chromosome_number(F.col("chromosome"))
+    lines.repartitionByRange(1, key, "position", "file_ordinal").sortWithinPartitions(key, "position", "file_ordinal").select(
+        "line"
+    ).write.text(out)
+    return lines.select("file_ordinal", "line")
+
+
 def variant_allele_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant: samples, called samples, alternate allele frequency and call rate."""
     return geno.variant_allele_stats(calls_of(spark, folder))
