@@ -39,7 +39,9 @@ def raw_extract(spark, columns, rows):
 
 @pytest.fixture()
 def two_extracts(spark):
-    """Two overlapping extracts: people 1-4 in 'core', 3-6 in 'health'; column c25_0_0 in both."""
+    """Two overlapping extracts: people 1-4 in 'core', 3-6 in 'health'; column c25_0_0 in both.
+
+    All participants and values are made up for the tests."""
     core = raw_extract(
         spark,
         ["c12_0_0", "c14_0_0", "c25_0_0", "c41_0_0"],

@@ -19,6 +19,7 @@ SAMPLES_SCHEMA = "ID_1 bigint, ID_2 bigint, missing bigint, sex string, sample_b
 
 
 def make_inputs(spark, seed=7):
+    # Samples and genotype probabilities are made up for the test.
     rng = random.Random(seed)
     # Block 1 has samples on lines 5, 3, 4 (file order is not id order); block 2 on lines 6, 7.
     samples = [(30, 30, 0, "1", 1, 5), (-2, -2, 0, "0", 1, 3), (10, 10, 0, "2", 1, 4), (40, 40, 0, "1", 2, 6), (20, 20, 0, "2", 2, 7)]

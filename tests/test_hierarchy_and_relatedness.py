@@ -58,6 +58,7 @@ def test_node_prevalence_rolls_up(spark):
 
 
 def test_pruning_picks_higher_missing_rate_null_first_ties_smaller(spark):
+    # Kinship pairs and QC rates made up for the test.
     pairs = spark.createDataFrame(
         [(1, 2, 0.2), (1, 2, 0.2), (2, 1, 0.1), (3, 4, 0.0883), (5, 6, 0.0884), (7, 7, 0.5), (8, 9, 0.05), (10, 11, 0.3)],
         "id1 bigint, id2 bigint, kinship double",

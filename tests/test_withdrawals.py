@@ -14,6 +14,7 @@ SCHEMA = "eid bigint, list_name string, line_no bigint, issued_at timestamp_ntz,
 
 
 def lists(spark):
+    # Withdrawal lists made up for the test.
     t = dt.datetime
     rows = [
         (1, "w2014.csv", 1, t(2014, 1, 1), t(2013, 6, 1)),
