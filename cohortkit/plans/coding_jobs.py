@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import hierarchy as hier
 from cohortkit.operators import relatedness as rel
-from cohortkit.plans.phenotype_jobs import DIAGNOSIS_CODING, DIAGNOSIS_FIELDS, related_exclusions
+from cohortkit.plans.phenotype_jobs import DIAGNOSIS_CODING, DIAGNOSIS_FIELDS, EVENTS_SQL, related_exclusions
 from cohortkit.plans.study import Study
 from cohortkit.sources import codings as cod
 from cohortkit.sources import side_tables as st
@@ -117,3 +117,16 @@ coded AS (
 SELECT coded.field_id, coded.data_coding, e.coding, e.meaning
 FROM coded JOIN coding_entries e ON e.data_coding = coded.data_coding
 """
+
+NODE_PREVALENCE_SQL = f"""
+WITH RECURSIVE {EVENTS_SQL},
+nodes AS (SELECT DISTINCT node_id, parent_id, coding FROM coding_entries WHERE data_coding = 909 AND node_id IS NOT NULL),
+walk(anc, node_id) AS (
+  SELECT node_id, node_id FROM nodes
+  UNION
+  SELECT w.anc, n.node_id FROM walk w JOIN nodes n ON n.parent_id = w.node_id),
+codes AS (SELECT DISTINCT w.anc, n.coding FROM walk w JOIN nodes n ON n.node_id = w.node_id),
+people AS (SELECT DISTINCT c.anc, e.eid FROM codes c JOIN events e ON e.event = c.coding WHERE e.field_id IN (230, 231))
+SELECT n.node_id, n.coding, count(DISTINCT p.eid) AS n_people
+FROM nodes n LEFT JOIN people p ON p.anc = n.node_id GROUP BY n.node_id, n.coding
+"""

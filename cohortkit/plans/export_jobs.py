@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.keys import require_unique
-from cohortkit.plans.load_jobs import list_fields
+from cohortkit.plans.load_jobs import FIELD_LIST_CTE, list_fields
 from cohortkit.plans.phenotype_jobs import release_section
 from cohortkit.plans.study import Study
 from cohortkit.sinks import text
@@ -122,3 +122,21 @@ def study_release(spark: SparkSession, folder: str) -> DataFrame:
     samples = read_table(spark, folder, "genotype_samples")
     write_bgenie(align(table, samples), os.path.join(out, "bgenie"), samples.count())
     return table.select("eid", "sex", "smoking_status", "fev1_fvc_ratio", "heart_case", F.col("ch1").cast("int").alias("ch1"))
+
+
+ALIGN_TO_SAMPLES_SQL = """
+WITH core AS (
+  SELECT eid,
+    CASE WHEN c11_0_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c11_0_0 END AS sex,
+    CAST(CASE WHEN c25_0_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c25_0_0 END AS DOUBLE) AS height,
+    CAST(CASE WHEN c14_0_0 IN ('', 'NA', 'N/A', 'NaN', 'NULL', 'null', 'nan', 'n/a', '#N/A', '<NA>', 'None') THEN NULL ELSE c14_0_0 END AS INTEGER) AS age
+  FROM basket_core),
+result AS (SELECT eid, sex, height FROM core WHERE age >= 50),
+samples AS (SELECT row_number() OVER (ORDER BY line_no) AS idx, ID_1 AS eid FROM genotype_samples)
+SELECT s.idx, s.eid, r.sex, r.height FROM samples s LEFT JOIN result r ON r.eid = s.eid
+"""
+
+EXPORT_JSON_SQL = f"""
+WITH {FIELD_LIST_CTE}
+SELECT column_name, to_json({{'column_name': column_name, 'type': type}}) AS json FROM field_list
+"""

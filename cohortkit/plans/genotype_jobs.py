@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import variants as var
-from cohortkit.plans.phenotype_jobs import qc_cohort
+from cohortkit.plans.phenotype_jobs import QC_EXCLUSIONS_SQL, qc_cohort
 from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources.store import Store, fresh_folder
@@ -168,3 +168,12 @@ SELECT file_ordinal, chromosome, position, rsid, allele1, allele2,
 FROM (SELECT DISTINCT file_ordinal, chromosome, position, rsid, allele1, allele2 FROM variant_calls
       WHERE chromosome = '22' AND position <= 20000000)
 """
+
+COHORT_DOSAGES_SQL = f"""
+WITH {QC_EXCLUSIONS_SQL}, {SLOTS_SQL},
+region AS (SELECT DISTINCT file_ordinal FROM variant_calls WHERE chromosome = '1' AND position <= 30000000)
+SELECT t.file_ordinal, s.eid, t.ab + 2 * t.bb AS dosage
+FROM triples t JOIN region r ON r.file_ordinal = t.file_ordinal
+JOIN slots s ON s.sample_block = t.sample_block AND s.j = t.j
+WHERE s.eid IN (SELECT eid FROM cohort)
+"""

@@ -257,3 +257,56 @@ FROM with_due d WHERE first_seen > due
 """
 
 LOAD_SAMPLE_ORDER_SQL = "SELECT row_number() OVER (ORDER BY line_no) AS idx, ID_1 AS eid FROM genotype_samples"
+
+# The extract catalog: columns of both extracts (basket_core loaded first wins a repeated column) with
+# their filled dictionary entries.
+CATALOG_CTE = r"""
+filled AS (
+  SELECT dataset, 'c' || replace(replace(udi, '-', '_'), '.', '_') AS column_name,
+         last_value(type IGNORE NULLS) OVER w AS type,
+         last_value(description IGNORE NULLS) OVER w AS d
+  FROM field_dictionary
+  WINDOW w AS (PARTITION BY dataset ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+headers AS (
+  SELECT 'basket_core' AS table_name, 0 AS load_rank, column_name FROM (DESCRIBE basket_core) WHERE column_name <> 'eid'
+  UNION ALL
+  SELECT 'basket_health', 1, column_name FROM (DESCRIBE basket_health) WHERE column_name <> 'eid'),
+owned AS (
+  SELECT h.*, row_number() OVER (PARTITION BY h.column_name ORDER BY h.load_rank) AS pick FROM headers h),
+catalog AS (
+  SELECT o.column_name, o.table_name,
+         regexp_extract(o.column_name, '^c([0-9]+)_', 1) AS field_id,
+         CAST(regexp_extract(o.column_name, '^c[0-9]+_([0-9]+)_', 1) AS BIGINT) AS inst,
+         CAST(regexp_extract(o.column_name, '_([0-9]+)$', 1) AS BIGINT) AS arr,
+         f.type,
+         CAST(nullif(regexp_extract(f.d, 'Uses data-coding\s*(?:<a[^>]*>)?\s*([0-9]+)', 1), '') AS BIGINT) AS coding,
+         regexp_replace(split_part(f.d, '<br>Uses data-coding', 1), '^\s+|\s+$', '', 'g') AS description
+  FROM owned o LEFT JOIN filled f ON f.dataset = o.table_name AND f.column_name = o.column_name
+  WHERE o.pick = 1)"""
+
+LOAD_EXTRACTS_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
+
+# Side-table fields of the QC table, named as loaded (lower-cased, dots to '_', wrapped as c<name>_0_0).
+SIDE_FIELDS_CTE = """
+side AS (
+  SELECT 'c' || lower(column_name) || '_0_0' AS column_name, 'sample_qc' AS table_name,
+         'c' || lower(column_name) || '_0_0' AS field_id,
+         CASE WHEN column_type IN ('BIGINT', 'INTEGER') THEN 'Integer' WHEN column_type = 'DOUBLE' THEN 'Continuous' ELSE 'Text' END AS type
+  FROM (DESCRIBE sample_qc) WHERE column_name <> 'eid')"""
+
+REGISTER_SIDE_FIELDS_SQL = f"WITH {SIDE_FIELDS_CTE} SELECT * FROM side"
+
+FIELD_CATALOG_SQL = f"""
+WITH {CATALOG_CTE}, {SIDE_FIELDS_CTE}
+SELECT * FROM catalog
+UNION ALL
+SELECT column_name, table_name, field_id, NULL, NULL, type, NULL, NULL FROM side
+"""
+
+FIELD_LIST_CTE = f"""{CATALOG_CTE}, {SIDE_FIELDS_CTE},
+field_list AS (
+  SELECT 'eid' AS column_name, 'Sequence' AS type
+  UNION ALL SELECT column_name, type FROM catalog
+  UNION ALL SELECT column_name, type FROM side)"""
+
+LIST_FIELDS_SQL = f"WITH {FIELD_LIST_CTE} SELECT * FROM field_list"

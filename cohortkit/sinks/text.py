@@ -161,7 +161,8 @@ def _list_files(spark, path: str) -> list[str]:
 
 def json_records(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """(key, json): compact JSON objects with the given keys in order."""
-    return df.select(key, F.to_json(F.struct(*[F.col(c) for c in columns])).alias("json"))
+    record = F.struct(*[F.col(c) for c in columns])
+    return df.select(key, F.to_json(record, {"ignoreNullFields": "false"}).alias("json"))
 
 
 def refuse_json_for_phenotypes(fmt: str) -> None:

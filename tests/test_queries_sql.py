@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 
-from cohortkit.plans import adhoc_jobs, coding_jobs, genotype_jobs, load_jobs, phenotype_jobs
+from cohortkit.plans import adhoc_jobs, coding_jobs, export_jobs, genotype_jobs, load_jobs, phenotype_jobs, review_jobs
 
 TABLES = [
     "basket_core", "basket_health", "field_dictionary", "coding_entries", "sample_qc", "kinship_pairs",
@@ -70,6 +70,16 @@ CASES = [
     (genotype_jobs.sample_call_rate, genotype_jobs.SAMPLE_CALL_RATE_SQL),
     (genotype_jobs.variants_in_range, genotype_jobs.VARIANTS_IN_RANGE_SQL),
     (genotype_jobs.variants_open_range, genotype_jobs.VARIANTS_OPEN_RANGE_SQL),
+    (genotype_jobs.cohort_dosages, genotype_jobs.COHORT_DOSAGES_SQL),
+    (load_jobs.load_extracts, load_jobs.LOAD_EXTRACTS_SQL),
+    (load_jobs.field_catalog, load_jobs.FIELD_CATALOG_SQL),
+    (load_jobs.list_fields, load_jobs.LIST_FIELDS_SQL),
+    (load_jobs.register_side_fields, load_jobs.REGISTER_SIDE_FIELDS_SQL),
+    (review_jobs.group_field_columns, review_jobs.GROUP_FIELD_COLUMNS_SQL),
+    (review_jobs.field_missingness, review_jobs.FIELD_MISSINGNESS_SQL),
+    (coding_jobs.node_prevalence, coding_jobs.NODE_PREVALENCE_SQL),
+    (export_jobs.align_to_samples, export_jobs.ALIGN_TO_SAMPLES_SQL),
+    (export_jobs.export_json, export_jobs.EXPORT_JSON_SQL),
 ]
 
 
@@ -78,6 +88,8 @@ def norm(v):
         return "nan" if math.isnan(v) else round(v, 9)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
