@@ -110,6 +110,46 @@ class Study:
             paths={name: table_path(folder, name) for name in names},
         )
 
+    @classmethod
+    def from_store(
+        cls,
+        spark: SparkSession,
+        root: str,
+        extracts: Sequence[str] = ("basket_core", "basket_health"),
+        side_tables: Mapping[str, DataFrame] | None = None,
+        withdrawals: DataFrame | None = None,
+        codings: DataFrame | None = None,
+    ) -> Study:
+        """A study over a published load (see ``load_study``): typed tables, catalog and events are read
+        from their newest versions, so filters reach typed Parquet columns and field filters on events
+        prune partitions. Side tables, withdrawals and codings are passed in as DataFrames."""
+        from cohortkit.sources.store import Store
+
+        store = Store(spark, root)
+        typed = {name: store.read(name) for name in extracts}
+        events = store.read("events").select("eid", "field_id", "instance", "event")
+        study = cls(
+            spark,
+            [(name, typed[name]) for name in extracts],
+            spark.createDataFrame([], "dataset string, row_no int, udi string, type string, description string"),
+            side_tables,
+            withdrawals,
+            typed_tables=typed,
+            events=events,
+            codings=codings,
+        )
+        fields = [r.asDict() for r in store.read("fields").collect()]
+        for name in study.side_names:
+            fields = [f for f in fields if f["table_name"] != name]
+            for f in study.side_table(name).schema.fields:
+                if f.name != "eid":
+                    fields.append({
+                        "column_name": f.name, "table_name": name, "field_id": f.name, "inst": None, "arr": None,
+                        "type": st.declared_type_of(f.dataType), "coding": None, "description": None,
+                    })
+        study._catalog_rows = fields
+        return study
+
     def _resolve(self, store: dict, name: str) -> DataFrame:
         value = store[name]
         if callable(value):

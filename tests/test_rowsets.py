@@ -122,3 +122,22 @@ def test_catalog_expression_helpers(spark):
     assert study.mean_of_repeats(63) == "array_avg(array(c63_0_0, c63_0_1, c63_0_2))"
     out = study.query([f"{study.latest_valid(41)} as smoking", f"{study.mean_of_repeats(63)} as fvc"])
     assert rows(out, "eid", "smoking", "fvc") == [(1, 2, 3.0), (2, 0, None)]
+
+
+def test_published_load_answers_like_raw_inputs(spark, two_extracts):
+    import tempfile
+
+    from cohortkit.plans.load_jobs import load_study
+    from cohortkit.plans.study import Study
+    from cohortkit.sources.store import Store
+
+    root = tempfile.mkdtemp(prefix="cohortkit-test-")
+    load_study(two_extracts, Store(spark, root))
+    stored = Study.from_store(spark, root, extracts=["core", "health"])
+    q = (["c12_0_0 as birth", "c210_0_0"], ["c232_0_0 is null or eid in (select eid from events where field_id = 210)"])
+    assert rows(stored.query(*q), "eid", "birth", "c210_0_0") == rows(two_extracts.query(*q), "eid", "birth", "c210_0_0")
+    spec = {"cc": {"case_control": {210: {"coding": "1201"}}}, "age": "c14_0_0"}
+    assert rows(stored.section(spec), "eid", "cc", "age") == rows(two_extracts.section(spec), "eid", "cc", "age")
+    # A second load publishes a new version; readers see the newest.
+    load_study(two_extracts, Store(spark, root))
+    assert len(Store(spark, root).versions("core")) == 2
