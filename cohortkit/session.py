@@ -20,9 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "cohortkit") -> SparkSession:
-    """A local session for tests and single-machine runs."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app_name: str = "cohortkit", driver_memory: str = "8g"
+) -> SparkSession:
+    """A local session for tests and single-machine runs (in local mode the driver heap is all the
+    memory Spark has, so it is sized explicitly)."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
