@@ -64,14 +64,3 @@ def extract_events(typed: Mapping[str, DataFrame], catalog_rows: Sequence[Mappin
     if any(len(v) > 1 for v in owners.values()):
         out = out.distinct()
     return out
-
-
-def write_events(events: DataFrame, path: str) -> None:
-    """Store events partitioned by field, sorted by code within files, so field filters prune files."""
-    (
-        events.repartition("field_id")
-        .sortWithinPartitions("field_id", "event", "eid")
-        .write.mode("overwrite")
-        .partitionBy("field_id")
-        .parquet(path)
-    )

@@ -16,6 +16,7 @@ where Catalyst pushes them into the owners' scans.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
@@ -51,6 +52,14 @@ def owners_of(texts: Iterable[str], known: Mapping[str, str], table_of: Mapping[
     return list(out)
 
 
+def warn_on_caret(texts: Sequence[str]) -> None:
+    """Warn when a fragment uses ``^`` outside quotes: Spark SQL reads it as bitwise XOR, not power."""
+    for text in texts:
+        unquoted = re.sub(r"'(?:[^']|'')*'", "''", text)
+        if "^" in unquoted:
+            warnings.warn(f"'^' is bitwise XOR in Spark SQL; write pow(a, b) for powers: {text!r}", stacklevel=3)
+
+
 def conjunction(filters: Sequence[str]) -> Column | None:
     """Each filter parenthesised, all ANDed; None for no filter."""
     cond = None

@@ -58,6 +58,27 @@ def write_bgenie(aligned: DataFrame, path: str, n_samples: int, missing: str = "
     return lines
 
 
+def write_phenotypes(
+    result: DataFrame, path: str, fmt: str = "plink", missing: str = "NA", samples: DataFrame | None = None
+) -> DataFrame:
+    """Write a phenotype result in one of the supported formats; PLINK is the default.
+
+    ``csv`` honours ``missing``; ``plink`` always writes ``NA``; ``bgenie`` needs the genotype sample
+    table and aligns to it; ``json`` is refused (JSON is offered for the field list only).
+    """
+    text.refuse_json_for_phenotypes(fmt)
+    kind = fmt.lower()
+    if kind == "csv":
+        return write_csv(result, path, missing)
+    if kind == "plink":
+        return write_plink(result, path)
+    if kind == "bgenie":
+        if samples is None:
+            raise ValueError("bgenie output needs the genotype sample table")
+        return write_bgenie(align(result, samples), path, samples.count(), missing)
+    raise ValueError(f"unknown format {fmt!r}; use csv, plink or bgenie")
+
+
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Core-extract columns written as CSV with 'NA' for missing values."""
     result = Study.from_folder(spark, folder).query(CSV_COLUMNS)

@@ -408,6 +408,7 @@ class Study:
         plain = [c.strip() for c in columns]
         matched = self.pattern_columns(ecolumns, exclude=plain)
         texts = [*plain, *matched, *filters]
+        rowsets.warn_on_caret(texts)
         self.register_views(texts)
         frame = self.joined(self.columns_by_table(texts))
         cond = rowsets.conjunction(filters)
@@ -443,6 +444,7 @@ class Study:
             else:
                 raise ValueError(f"column {name}: unknown entry {entry!r}")
 
+        rowsets.warn_on_caret(texts)
         self.register_views(texts)
         known, table_of = self._known()
         by_table = self.columns_by_table(texts)

@@ -42,15 +42,6 @@ def spark_type_of(declared: str | None) -> str:
     return DECLARED_TO_SPARK.get(declared or "", "string")
 
 
-def column_name_of_udi(udi: str) -> str:
-    """``21-0.0`` -> ``c21_0_0``; ``eid`` stays ``eid``."""
-    if udi == "eid":
-        return udi
-    field, rest = udi.split("-", 1)
-    inst, arr = rest.split(".", 1)
-    return f"c{field}_{inst}_{arr}"
-
-
 def null_cell(cell: Column) -> Column:
     """NULL for a missing-value token, the cell text unchanged otherwise."""
     return F.when(cell.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(cell)

@@ -141,3 +141,15 @@ def test_published_load_answers_like_raw_inputs(spark, two_extracts):
     # A second load publishes a new version; readers see the newest.
     load_study(two_extracts, Store(spark, root))
     assert len(Store(spark, root).versions("core")) == 2
+
+
+def test_caret_warns_and_json_export_refused(spark, two_extracts):
+    import tempfile
+
+    from cohortkit.plans.export_jobs import write_phenotypes
+
+    with pytest.warns(UserWarning, match="XOR"):
+        two_extracts.query(["c14_0_0 ^ 2 as x"])
+    out = two_extracts.query(["c14_0_0 as age"])
+    with pytest.raises(ValueError):
+        write_phenotypes(out, tempfile.mkdtemp(prefix="cohortkit-test-") + "/x", fmt="json")
