@@ -131,17 +131,26 @@ def render_text(spark: SparkSession, folder: str) -> DataFrame:
 def study_release(spark: SparkSession, folder: str) -> DataFrame:
     """The release table written as CSV, PLINK and sample-aligned BGENIE files; returns the table.
 
-    The table is materialised once as Parquet and every file is written from that copy, so the three
-    files agree even if an executor is lost in between.
+    The table is materialised once as Parquet and the three files are written from that copy by one
+    job (one file each), so they agree even if an executor is lost in between.
     """
     out = fresh_folder(spark, "release")
     release_section(spark, folder).write.mode("errorifexists").parquet(os.path.join(out, "table"))
     table = spark.read.parquet(os.path.join(out, "table"))
     require_unique(table.select("eid"), ["eid"], "release table")
-    write_csv(table, os.path.join(out, "csv"))
-    write_plink(table, os.path.join(out, "plink"))
     samples = read_table(spark, folder, "genotype_samples")
-    write_bgenie(align(table, samples), os.path.join(out, "bgenie"), samples.count())
+    aligned = align(table, samples)
+    n_samples = samples.count()
+    if aligned.count() != n_samples:
+        raise ValueError("aligned release does not have one line per genotype sample")
+    text.write_single_files(
+        {
+            "csv": (text.csv_lines(table), "eid", text.header_line(table.columns, ",")),
+            "plink": (text.plink_lines(table), "eid", text.plink_header(table)),
+            "bgenie": (text.bgenie_lines(aligned), "idx", text.bgenie_header(aligned)),
+        },
+        os.path.join(out, "files"),
+    )
     return table.select("eid", "sex", "smoking_status", "fev1_fvc_ratio", "heart_case", F.col("ch1").cast("int").alias("ch1"))
 
 

@@ -299,8 +299,8 @@ class Study:
             if name in self._typed:
                 frames[name] = self._typed[name].select("eid", *cols)
             else:
-                frames[name] = self.raw_extract(name).select(
-                    F.col("eid").cast("bigint").alias("eid"), *[ex.null_cell(F.col(f"`{c}`")).alias(c) for c in cols]
+                frames[name] = self.raw_extract(name).selectExpr(
+                    "CAST(eid AS BIGINT) AS eid", *[f"{ex.null_cell_sql(c)} AS `{c}`" for c in cols]
                 )
         events = extract_events(frames, rows) if frames else self.spark.createDataFrame([], EVENTS_SCHEMA)
         if fields is None:

@@ -152,6 +152,28 @@ def write_single_file(lines: DataFrame, order: str, header: str, path: str) -> s
     return os.path.join(path, files[0])
 
 
+def write_single_files(parts: dict[str, tuple[DataFrame, str, str]], path: str) -> dict[str, str]:
+    """Write several single-file outputs in one job: ``parts`` maps a name to (lines, order column,
+    header). Each output is one text file under ``<path>/kind=<name>``, header first, lines in order.
+    Returns each name's file path."""
+    spark = next(iter(parts.values()))[0].sparkSession
+    frames = []
+    for name, (lines, order, header) in parts.items():
+        frames.append(spark.createDataFrame([(name, 0, None, header)], "kind string, _h int, _o bigint, line string"))
+        frames.append(lines.select(F.lit(name).alias("kind"), F.lit(1).alias("_h"), F.col(order).cast("bigint").alias("_o"), "line"))
+    both = frames[0]
+    for f in frames[1:]:
+        both = both.unionByName(f)
+    both.repartition(1).sortWithinPartitions("kind", "_h", "_o").select("kind", "line").write.partitionBy("kind").mode(
+        "errorifexists"
+    ).text(path)
+    out = {}
+    for name in parts:
+        folder = os.path.join(path, f"kind={name}")
+        out[name] = os.path.join(folder, [f for f in _list_files(spark, folder) if f.startswith("part-")][0])
+    return out
+
+
 def _list_files(spark, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

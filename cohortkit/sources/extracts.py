@@ -42,8 +42,32 @@ def spark_type_of(declared: str | None) -> str:
     return DECLARED_TO_SPARK.get(declared or "", "string")
 
 
-def null_cell(cell: Column) -> Column:
-    """NULL for a missing-value token, the cell text unchanged otherwise."""
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_TOKENS_SQL = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def null_cell_sql(name: str) -> str:
+    """SQL for a cell with missing-value tokens mapped to NULL (other text unchanged)."""
+    q = _quoted(name)
+    return f"CASE WHEN {q} IN ({_TOKENS_SQL}) THEN CAST(NULL AS STRING) ELSE {q} END"
+
+
+def null_cell(cell: Column | str) -> Column:
+    """NULL for a missing-value token, the cell text unchanged otherwise.
+
+    Given a column name, the expression is built as one SQL string (one call into the JVM, which
+    matters for extracts with thousands of columns).
+    """
+    if isinstance(cell, str):
+        return F.expr(null_cell_sql(cell))
     return F.when(cell.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(cell)
 
 
@@ -67,18 +91,17 @@ def parse_dictionary(rows: DataFrame) -> DataFrame:
     )
 
 
-def typed_cell(raw: Column, spark_type: str, where: str, eid: Column) -> Column:
-    """Missing tokens to NULL, then a checked cast: a cell that does not parse fails the job."""
-    cell = null_cell(raw)
+def typed_cell_sql(name: str, spark_type: str, where: str) -> str:
+    """SQL for a typed cell: missing tokens to NULL, then a checked cast; a cell that does not parse
+    raises an error naming the column, the eid and the cell."""
+    cell = null_cell_sql(name)
     if spark_type == "string":
         return cell
-    bad = F.concat(
-        F.lit(f"cell of {where} does not parse as {spark_type} for eid "), eid.cast("string"), F.lit(": "), cell
-    )
+    message = _sql_text(f"cell of {where} does not parse as {spark_type} for eid ")
     return (
-        F.when(cell.isNull(), F.lit(None).cast(spark_type))
-        .when(cell.rlike(_CELL_PATTERNS[spark_type]), cell.cast(spark_type))
-        .otherwise(F.raise_error(bad).cast(spark_type))
+        f"CASE WHEN ({cell}) IS NULL THEN CAST(NULL AS {spark_type}) "
+        f"WHEN {_quoted(name)} RLIKE {_sql_text(_CELL_PATTERNS[spark_type])} THEN CAST({_quoted(name)} AS {spark_type}) "
+        f"ELSE CAST(raise_error(concat({message}, CAST(eid AS STRING), ': ', {_quoted(name)})) AS {spark_type}) END"
     )
 
 
@@ -92,12 +115,11 @@ def typed_extract(raw: DataFrame, dataset: str, types: dict[str, str], keep: Seq
     if keep is not None:
         wanted = set(keep)
         names = [c for c in names if c in wanted]
-    eid = F.col("eid")
-    cols = [eid.cast("bigint").alias("eid")]
+    exprs = ["CAST(eid AS BIGINT) AS eid"]
     for name in names:
-        spark_type = spark_type_of(types.get(name))
-        cols.append(typed_cell(F.col(f"`{name}`"), spark_type, f"{dataset}.{name}", eid).alias(name))
-    return raw.select(*cols)
+        sql = typed_cell_sql(name, spark_type_of(types.get(name)), f"{dataset}.{name}")
+        exprs.append(f"{sql} AS {_quoted(name)}")
+    return raw.selectExpr(*exprs)
 
 
 def header_frame(spark: SparkSession, extracts: Sequence[tuple[str, DataFrame]]) -> DataFrame:

@@ -17,6 +17,12 @@ def test_null_tokens_and_text_kept_byte_for_byte(spark):
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = [r[0] for r in df.select(ex.null_cell(F.col("c"))).collect()]
     assert got == [None] * 11 + [" NA", "na", "x, \"y\"\n"]
+    assert [r[0] for r in df.select(ex.null_cell("c")).collect()] == got
+
+
+def test_sql_literals_keep_quotes_and_backslashes(spark):
+    text = "it's a \\ back\\slash and 'quotes'"
+    assert spark.range(1).select(F.expr(ex._sql_text(text))).collect()[0][0] == text
 
 
 def test_typed_cells(spark):

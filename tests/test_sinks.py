@@ -78,3 +78,14 @@ def test_json_records_and_refusal(spark):
     )
     with pytest.raises(ValueError):
         text.refuse_json_for_phenotypes("JSON")
+
+
+def test_several_single_files_in_one_job(spark):
+    a = spark.createDataFrame([(2, "b"), (1, "a")], "k bigint, line string")
+    b = spark.createDataFrame([(5, "z"), (3, "x"), (4, "y")], "i bigint, line string")
+    out = tempfile.mkdtemp(prefix="cohortkit-test-")
+    files = text.write_single_files({"first": (a, "k", "H1"), "second": (b, "i", "H2")}, os.path.join(out, "f"))
+    with open(files["first"], encoding="utf-8") as fh:
+        assert fh.read() == "H1\na\nb\n"
+    with open(files["second"], encoding="utf-8") as fh:
+        assert fh.read() == "H2\nx\ny\nz\n"
