@@ -96,7 +96,10 @@ class Store:
         target = os.path.join(self.path(name), f"version={new_run_id()}")
         out = df
         if partition_by:
-            out = out.repartition(*partition_by)
+            # Range partitioning on the partition columns and then the sort keys: a hot partition value
+            # (one field holding a third of all events) is split over several tasks, and each task still
+            # writes a few contiguous, sorted files per partition value.
+            out = out.repartitionByRange(*partition_by, *(sort_by or []))
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
         writer = out.write.mode("errorifexists")
