@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.sql_functions import register_children_codings, register_sql_functions
-from cohortkit.operators.hierarchy import node_closure, tree_nodes
-from cohortkit.sources.codings import typed_codings
 from cohortkit.operators import rowsets
 from cohortkit.operators.events import EVENTS_SCHEMA, MULTIPLE, extract_events
+from cohortkit.operators.hierarchy import node_closure, tree_nodes
 from cohortkit.sources import extracts as ex
 from cohortkit.sources import side_tables as st
+from cohortkit.sources.codings import typed_codings
 from cohortkit.sources.tables import read_table, table_path
 
 _CATALOG_CACHE: dict[tuple, list[dict[str, Any]]] = {}
@@ -29,14 +29,19 @@ TableInput = Union[DataFrame, Callable[[], DataFrame]]
 
 
 def file_stamps(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of each file, from file-system metadata only."""
+    """(path, total length, latest modification time) of each table path, from file-system metadata
+    only; a folder is summarised over the files directly inside it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out = []
     for p in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
-        status = hpath.getFileSystem(conf).getFileStatus(hpath)
-        out.append((p, int(status.getLen()), int(status.getModificationTime())))
+        fs = hpath.getFileSystem(conf)
+        status = fs.getFileStatus(hpath)
+        entries = list(fs.listStatus(hpath)) if status.isDirectory() else [status]
+        size = sum(int(e.getLen()) for e in entries)
+        latest = max([int(status.getModificationTime())] + [int(e.getModificationTime()) for e in entries])
+        out.append((p, size, latest))
     return out
 
 
