@@ -69,15 +69,21 @@ def conjunction(filters: Sequence[str]) -> Column | None:
     return cond
 
 
-def any_of(columns: Sequence[Column]) -> Column:
-    out = F.lit(False)
-    for c in columns:
-        out = out | c
-    return out
-
-
-def all_of(columns: Sequence[Column]) -> Column:
-    out = F.lit(True)
-    for c in columns:
-        out = out & c
-    return out
+def quoted(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_any(parts: Sequence[str]) -> str:
+    """SQL disjunction of conditions (false for none)."""
+    return "(" + " OR ".join(parts) + ")" if parts else "false"
+
+
+def sql_all(parts: Sequence[str]) -> str:
+    """SQL conjunction of conditions (true for none)."""
+    return "(" + " AND ".join(parts) + ")" if parts else "true"

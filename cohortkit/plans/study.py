@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Union
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions.sql_functions import register_children_codings, register_sql_functions
@@ -464,8 +464,6 @@ class Study:
             tags = part if tags is None else tags.unionByName(part)
         flags = [F.max(F.col("_t") == i).alias(f"_in_{i}") for i in range(len(flag_tables))]
         base = tags.groupBy("eid").agg(*flags)
-        in_table = {t: F.col(f"_in_{i}") for i, t in enumerate(flag_tables)}
-        in_all = rowsets.any_of([in_table[t] for t in self.extract_names])
         for t in tables:
             base = base.join(self.typed(t, by_table[t]), "eid", "left")
 
@@ -478,40 +476,49 @@ class Study:
         if cond is not None:
             base = base.where(cond)
 
-        def present_in(owners: Sequence[str]) -> Column:
-            return rowsets.all_of([in_table[t] for t in owners])
+        # Presence and values are built as SQL text: one call into the JVM per column, which matters for
+        # sections with dozens of columns. Fragments are wrapped in parentheses and end with a line break
+        # so a trailing comment in a fragment cannot swallow the rest of the expression.
+        in_table = {t: f"`_in_{i}`" for i, t in enumerate(flag_tables)}
+        in_all = rowsets.sql_any([in_table[t] for t in self.extract_names])
+
+        def present_in(owners: Sequence[str]) -> str:
+            return rowsets.sql_all([in_table[t] for t in owners])
 
         values, presents, explode = [], [], []
         for kind, name, entry in kinds:
+            alias = rowsets.quoted(name)
             if kind == "expr":
                 owners = rowsets.owners_of([entry, *filters], known, table_of)
-                present = rowsets.any_of([in_table[t] for t in owners]) if owners else in_all
-                values.append(F.when(present, F.expr(entry)).alias(name))
+                present = rowsets.sql_any([in_table[t] for t in owners]) if owners else in_all
+                values.append(f"CASE WHEN {present} THEN ({entry}\n) END AS {alias}")
             elif kind == "case_control":
-                present = in_all & present_in(filter_owners)
-                values.append(F.when(present, F.coalesce(F.col(f"_cc_{name}"), F.lit(0))).alias(name))
+                present = f"({in_all} AND {present_in(filter_owners)})"
+                values.append(f"CASE WHEN {present} THEN coalesce({rowsets.quoted('_cc_' + name)}, 0) END AS {alias}")
             else:
                 codes = list(entry)
                 as_text = len({type(c) for c in codes}) > 1 or not all(isinstance(c, int) for c in codes)
                 hits = []
                 for code, condition in entry.items():
                     owners = rowsets.owners_of([str(condition), *filters], known, table_of)
-                    hit = in_all & present_in(owners) & F.coalesce(F.expr(f"({condition})"), F.lit(False))
-                    literal = F.lit(str(code)) if as_text else F.lit(int(code))
-                    hits.append(F.when(hit, literal))
-                matched = F.array_compact(F.array(*hits))
+                    hit = f"({in_all} AND {present_in(owners)} AND coalesce(({condition}\n), false))"
+                    literal = rowsets.sql_literal(str(code)) if as_text else str(int(code))
+                    hits.append(f"CASE WHEN {hit} THEN {literal} END")
+                matched = f"array_compact(array({', '.join(hits)}))"
                 if overlap == "error":
-                    matched = F.when(
-                        F.size(matched) > 1, F.raise_error(F.concat(F.lit(f"{name}: several categories for eid "), F.col("eid").cast("string")))
-                    ).otherwise(matched)
-                present = F.size(matched) > 0
-                values.append(matched.alias(name))
+                    message = rowsets.sql_literal(f"{name}: several categories for eid ")
+                    matched = (
+                        f"CASE WHEN size({matched}) > 1 THEN raise_error(concat({message}, CAST(eid AS STRING))) "
+                        f"ELSE {matched} END"
+                    )
+                present = f"(size({matched}) > 0)"
+                values.append(f"{matched} AS {alias}")
                 explode.append(name)
             presents.append(present)
 
-        out = base.where(rowsets.any_of(presents)).select(F.col("eid"), *values)
+        out = base.where(rowsets.sql_any(presents)).selectExpr("eid", *values)
         for name in explode:
-            out = out.withColumn(name, F.explode_outer(name))
+            out = out.withColumn(name, F.explode_outer(F.col(rowsets.quoted(name))))
         return out
 
 
@@ -522,14 +529,14 @@ def case_control_flags(events: DataFrame, columns: Sequence[tuple[str, Mapping]]
     of columns: the union of all rules filters them, then one grouped aggregation computes every flag.
     """
     per_column = []
-    everything = F.lit(False)
     for name, fields in columns:
-        match = F.lit(False)
+        parts = []
         for field, spec in fields.items():
             coding = spec["coding"] if isinstance(spec, Mapping) else spec
             codes = [str(c) for c in (coding if isinstance(coding, (list, tuple)) else [coding])]
-            match = match | ((F.col("field_id") == int(field)) & F.col("event").isin(codes))
-        per_column.append((name, match))
-        everything = everything | match
-    hits = events.where(everything)
-    return hits.groupBy("eid").agg(*[F.max(F.when(m, F.lit(1))).alias(f"_cc_{name}") for name, m in per_column])
+            listed = ", ".join(rowsets.sql_literal(c) for c in codes)
+            parts.append(f"(field_id = {int(field)} AND event IN ({listed}))")
+        per_column.append((name, rowsets.sql_any(parts)))
+    hits = events.where(rowsets.sql_any([m for _, m in per_column]))
+    aggs = [F.expr(f"max(CASE WHEN {m} THEN 1 END) AS {rowsets.quoted('_cc_' + name)}") for name, m in per_column]
+    return hits.groupBy("eid").agg(*aggs)
