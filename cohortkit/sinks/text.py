@@ -26,90 +26,122 @@ INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 
 
-def _plain_from_digits(negative: Column, digits: Column, point: Column, whole_suffix: str) -> Column:
-    """Decimal text of 0.<digits> x 10^point (digits without trailing zeros), never an exponent."""
-    n = F.length(digits)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(whole_suffix))
-    mixed = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))
-    body = F.when(point <= 0, small).when(point >= n, whole).otherwise(mixed)
-    return F.when(negative, F.concat(F.lit("-"), body)).otherwise(body)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def render_double(x: Column) -> Column:
+def _lit(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _plain_from_digits_sql(negative: str, digits: str, point: str, whole_suffix: str) -> str:
+    """SQL for the decimal text of 0.<digits> x 10^point (digits without trailing zeros), no exponent."""
+    n = f"length({digits})"
+    small = f"concat('0.', repeat('0', -({point})), {digits})"
+    whole = f"concat({digits}, repeat('0', ({point}) - {n}), {_lit(whole_suffix)})"
+    mixed = f"concat(substring({digits}, 1, {point}), '.', substring({digits}, ({point}) + 1, {n}))"
+    body = f"CASE WHEN ({point}) <= 0 THEN {small} WHEN ({point}) >= {n} THEN {whole} ELSE {mixed} END"
+    return f"CASE WHEN {negative} THEN concat('-', {body}) ELSE {body} END"
+
+
+_SCI = r"^([0-9])\.([0-9]+)e([+-][0-9]+)$"
+_JAVA_SCI = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
+
+
+def render_double_sql(x: str) -> str:
     """At most 15 significant digits, trailing zeros dropped, whole values keep ``.0``, no exponent."""
-    sci = F.format_string("%.14e", F.abs(x))
-    first = F.regexp_extract(sci, r"^([0-9])\.([0-9]+)e([+-][0-9]+)$", 1)
-    rest = F.regexp_extract(sci, r"^([0-9])\.([0-9]+)e([+-][0-9]+)$", 2)
-    exp = F.regexp_extract(sci, r"^([0-9])\.([0-9]+)e([+-][0-9]+)$", 3).cast("int")
-    digits = F.regexp_replace(F.concat(first, rest), "0+$", "")
-    text = _plain_from_digits(x < 0, digits, exp + 1, ".0")
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(x == 0, F.lit("0.0")).otherwise(text)
+    sci = f"format_string('%.14e', abs({x}))"
 
+    def part(i: int) -> str:
+        return f"regexp_extract({sci}, {_lit(_SCI)}, {i})"
 
-def render_double_as_text(x: Column) -> Column:
+    digits = f"regexp_replace(concat({part(1)}, {part(2)}), '0+$', '')"
+    text = _plain_from_digits_sql(f"({x} < 0)", digits, f"(CAST({part(3)} AS INT) + 1)", ".0")
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {x} = 0 THEN '0.0' ELSE {text} END"
+
+
+def render_double_as_text_sql(x: str) -> str:
     """The shortest decimal that reads back exactly, without ``.0`` on whole values and without exponent."""
-    s = x.cast("string")
-    m = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
-    lead = F.regexp_extract(s, m, 2)
-    frac = F.regexp_extract(s, m, 3)
-    exp = F.regexp_extract(s, m, 4)
-    digits = F.regexp_replace(F.concat(lead, frac), "0+$", "")
-    from_sci = _plain_from_digits(F.regexp_extract(s, m, 1) == "-", digits, F.length(lead) + exp.cast("int"), "")
-    plain = F.regexp_replace(s, r"\.0$", "")
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(s.rlike(m), from_sci).otherwise(plain)
+    s = f"CAST({x} AS STRING)"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({s}, {_lit(_JAVA_SCI)}, {i})"
 
+    digits = f"regexp_replace(concat({part(2)}, {part(3)}), '0+$', '')"
+    from_sci = _plain_from_digits_sql(f"({part(1)} = '-')", digits, f"(length({part(2)}) + CAST({part(4)} AS INT))", "")
+    plain = f"regexp_replace({s}, {_lit(r'\.0$')}, '')"
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) WHEN {s} RLIKE {_lit(_JAVA_SCI)} THEN {from_sci} ELSE {plain} END"
 
-def render_timestamp(ts: Column) -> Column:
-    midnight = F.date_format(ts, "HH:mm:ss") == "00:00:00"
-    return F.when(midnight, F.date_format(ts, "yyyy-MM-dd")).otherwise(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
+
+def render_timestamp_sql(ts: str) -> str:
+    return (
+        f"CASE WHEN date_format({ts}, 'HH:mm:ss') = '00:00:00' THEN date_format({ts}, 'yyyy-MM-dd') "
+        f"ELSE date_format({ts}, 'yyyy-MM-dd HH:mm:ss') END"
+    )
 
 
-def render(c: Column, data_type: T.DataType) -> Column:
-    """Text of a typed value for export files (NULL stays NULL here)."""
+def render_sql(x: str, data_type: T.DataType) -> str:
+    """SQL for the text of a typed value in export files (NULL stays NULL)."""
     if isinstance(data_type, INTEGER_TYPES):
-        return c.cast("string")
+        return f"CAST({x} AS STRING)"
     if isinstance(data_type, FLOAT_TYPES):
-        return render_double(c.cast("double"))
+        return render_double_sql(f"CAST({x} AS DOUBLE)")
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        return render_timestamp(c)
+        return render_timestamp_sql(x)
     if isinstance(data_type, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    return c.cast("string")
+        return f"date_format({x}, 'yyyy-MM-dd')"
+    return f"CAST({x} AS STRING)"
 
 
-def render_as_text(c: Column, data_type: T.DataType) -> Column:
-    """Text the way a database casts values: full timestamps, shortest doubles, plain integers."""
+def render_as_text_sql(x: str, data_type: T.DataType) -> str:
+    """SQL for text the way a database casts values: full timestamps, shortest doubles, plain integers."""
     if isinstance(data_type, FLOAT_TYPES):
-        return render_double_as_text(c.cast("double"))
+        return render_double_as_text_sql(f"CAST({x} AS DOUBLE)")
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return f"date_format({x}, 'yyyy-MM-dd HH:mm:ss')"
     if isinstance(data_type, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
-    return c.cast("string")
+        return f"date_format({x}, 'yyyy-MM-dd')"
+    return f"CAST({x} AS STRING)"
 
 
-def as_text_columns(df: DataFrame, keep: Sequence[str] = ("eid",)) -> DataFrame:
-    """Every column except ``keep`` rendered as database text."""
-    return df.select(
-        *[F.col(f.name) if f.name in keep else render_as_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in df.schema.fields]
-    )
+def quote_sql(s: str, sep: str) -> str:
+    """SQL wrapping a field that holds the separator, a double quote, CR or LF in quotes (inner quotes
+    doubled)."""
+    special = "[" + ("\\" + sep if sep in ".^$*+?()[]{}|\\-" else sep) + '"\r\n]'
+    return f"CASE WHEN {s} RLIKE {_lit(special)} THEN concat('\"', replace({s}, '\"', '\"\"'), '\"') ELSE {s} END"
+
+
+def render_double(name: str) -> Column:
+    """Column rendering a double column for export files (see :func:`render_double_sql`)."""
+    return F.expr(render_double_sql(_q(name)))
+
+
+def render_double_as_text(name: str) -> Column:
+    return F.expr(render_double_as_text_sql(_q(name)))
 
 
-def quote_field(s: Column, sep: str) -> Column:
-    """Wrap a field holding the separator, a double quote, CR or LF in quotes, doubling inner quotes."""
-    specials = "[" + ("\\t" if sep == "\t" else "\\" + sep if sep in ".^$*+?()[]{}|\\" else sep) + '"\\r\\n]'
-    return F.when(s.rlike(specials), F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s)
+def render_timestamp(name: str) -> Column:
+    return F.expr(render_timestamp_sql(_q(name)))
+
+
+def quote_field(name: str, sep: str) -> Column:
+    return F.expr(quote_sql(_q(name), sep))
+
+
+def as_text_columns(df: DataFrame, keep: Sequence[str] = ("eid",)) -> DataFrame:
+    """Every column except ``keep`` rendered as database text."""
+    exprs = [
+        _q(f.name) if f.name in keep else f"{render_as_text_sql(_q(f.name), f.dataType)} AS {_q(f.name)}"
+        for f in df.schema.fields
+    ]
+    return df.selectExpr(*exprs)
 
 
-def line_of(df: DataFrame, columns: Sequence[str], sep: str, missing: str) -> Column:
-    """One record: the rendered, quoted fields joined by the separator."""
-    fields = []
+def line_sql(df: DataFrame, columns: Sequence[str], sep: str, missing: str) -> str:
+    """SQL for one record: the rendered, quoted fields joined by the separator."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    for name in columns:
-        text = render(F.col(f"`{name}`"), types[name])
-        fields.append(F.coalesce(quote_field(text, sep), F.lit(missing)))
-    return F.concat_ws(sep, *fields)
+    fields = [f"coalesce({quote_sql(render_sql(_q(c), types[c]), sep)}, {_lit(missing)})" for c in columns]
+    return f"concat_ws({_lit(sep)}, {', '.join(fields)})"
 
 
 def header_line(names: Sequence[str], sep: str) -> str:
@@ -118,14 +150,14 @@ def header_line(names: Sequence[str], sep: str) -> str:
 
 def csv_lines(df: DataFrame, missing: str = "NA", sep: str = ",") -> DataFrame:
     """(eid, line) of a result with ``eid`` first; the header is the column names."""
-    return df.select("eid", line_of(df, df.columns, sep, missing).alias("line"))
+    return df.selectExpr("eid", f"{line_sql(df, df.columns, sep, missing)} AS line")
 
 
 def plink_lines(df: DataFrame) -> DataFrame:
     """(eid, line): FID and IID both the eid, then the values, tab-separated, missing always ``NA``."""
     with_ids = df.select(F.col("eid").alias("FID"), F.col("eid").alias("IID"), *[c for c in df.columns if c != "eid"], F.col("eid").alias("_eid"))
     cols = [c for c in with_ids.columns if c != "_eid"]
-    return with_ids.select(F.col("_eid").alias("eid"), line_of(with_ids, cols, "\t", "NA").alias("line"))
+    return with_ids.selectExpr("_eid AS eid", f"{line_sql(with_ids, cols, chr(9), 'NA')} AS line")
 
 
 def plink_header(df: DataFrame) -> str:
@@ -135,7 +167,7 @@ def plink_header(df: DataFrame) -> str:
 def bgenie_lines(aligned: DataFrame, missing: str = "NA") -> DataFrame:
     """(idx, line) of a sample-aligned result: values only, space-separated, no id column."""
     cols = [c for c in aligned.columns if c not in ("idx", "eid")]
-    return aligned.select("idx", line_of(aligned, cols, " ", missing).alias("line"))
+    return aligned.selectExpr("idx", f"{line_sql(aligned, cols, ' ', missing)} AS line")
 
 
 def bgenie_header(aligned: DataFrame) -> str:

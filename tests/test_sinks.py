@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortkit.plans import export_jobs
 from cohortkit.sinks import text
@@ -16,7 +15,7 @@ from cohortkit.sinks import text
 
 def render_all(spark, values, fn):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    return [r[0] for r in df.select(fn(F.col("x"))).collect()]
+    return [r[0] for r in df.select(fn("x")).collect()]
 
 
 def test_double_rendering(spark):
@@ -33,10 +32,11 @@ def test_double_rendering(spark):
 
 def test_timestamp_and_quoting(spark):
     df = spark.createDataFrame([(dt.datetime(2008, 1, 2),), (dt.datetime(2008, 1, 2, 13, 4, 5),)], "ts timestamp_ntz")
-    assert [r[0] for r in df.select(text.render_timestamp(F.col("ts"))).collect()] == ["2008-01-02", "2008-01-02 13:04:05"]
+    assert [r[0] for r in df.select(text.render_timestamp("ts")).collect()] == ["2008-01-02", "2008-01-02 13:04:05"]
     s = spark.createDataFrame([("a,b",), ('say "hi"',), ("plain",), ("x\ny",), ("a b",)], "s string")
-    assert [r[0] for r in s.select(text.quote_field(F.col("s"), ",")).collect()] == ['"a,b"', '"say ""hi"""', "plain", '"x\ny"', "a b"]
-    assert [r[0] for r in s.select(text.quote_field(F.col("s"), " ")).collect()][-1] == '"a b"'
+    assert [r[0] for r in s.select(text.quote_field("s", ",")).collect()] == ['"a,b"', '"say ""hi"""', "plain", '"x\ny"', "a b"]
+    assert [r[0] for r in s.select(text.quote_field("s", " ")).collect()][-1] == '"a b"'
+    assert [r[0] for r in s.select(text.quote_field("s", "\t")).collect()] == ["a,b", '"say ""hi"""', "plain", '"x\ny"', "a b"]
 
 
 def read_single(path):
