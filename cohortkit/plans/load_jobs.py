@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators.events import EVENTS_SCHEMA
 from cohortkit.operators.keys import report_key_violations, require_unique
+from cohortkit.plans.phenotype_jobs import EVENTS_SQL
 from cohortkit.plans.study import Study
 from cohortkit.sources import codings as cod
 from cohortkit.sources import genotypes as geno
@@ -310,3 +311,14 @@ field_list AS (
   UNION ALL SELECT column_name, type FROM side)"""
 
 LIST_FIELDS_SQL = f"WITH {FIELD_LIST_CTE} SELECT * FROM field_list"
+
+EXTRACT_EVENTS_SQL = f"WITH {EVENTS_SQL} SELECT eid, field_id, instance, event FROM events"
+
+LOAD_SAMPLE_QC_SQL = """
+SELECT eid, genotyping_batch AS cgenotyping_batch_0_0, sample_qc_missing_rate AS csample_qc_missing_rate_0_0,
+       heterozygosity_pca_corrected AS cheterozygosity_pca_corrected_0_0, het_missing_outliers AS chet_missing_outliers_0_0,
+       putative_sex_chromosome_aneuploidy AS cputative_sex_chromosome_aneuploidy_0_0, excess_relatives AS cexcess_relatives_0_0,
+       in_core_ancestry_subset AS cin_core_ancestry_subset_0_0, PC1 AS cpc1_0_0, PC2 AS cpc2_0_0, PC3 AS cpc3_0_0,
+       PC4 AS cpc4_0_0, PC5 AS cpc5_0_0, PC6 AS cpc6_0_0, PC7 AS cpc7_0_0, PC8 AS cpc8_0_0, PC9 AS cpc9_0_0, PC10 AS cpc10_0_0
+FROM sample_qc
+"""

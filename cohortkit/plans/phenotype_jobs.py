@@ -165,6 +165,28 @@ def phenotype_table(spark: SparkSession, folder: str) -> DataFrame:
     return as_text_columns(table)
 
 
+PHENOTYPE_TABLE_SQL = f"""
+WITH {EVENTS_SQL},
+core AS (
+  SELECT eid, CASE WHEN c11_0_0 IN {MISSING} THEN NULL ELSE c11_0_0 END AS sex,
+         CAST(coalesce(
+           CASE WHEN CAST(CASE WHEN c41_2_0 IN {MISSING} THEN NULL ELSE c41_2_0 END AS BIGINT) >= 0
+                THEN CAST(CASE WHEN c41_2_0 IN {MISSING} THEN NULL ELSE c41_2_0 END AS BIGINT) END,
+           CASE WHEN CAST(CASE WHEN c41_1_0 IN {MISSING} THEN NULL ELSE c41_1_0 END AS BIGINT) >= 0
+                THEN CAST(CASE WHEN c41_1_0 IN {MISSING} THEN NULL ELSE c41_1_0 END AS BIGINT) END,
+           CASE WHEN CAST(CASE WHEN c41_0_0 IN {MISSING} THEN NULL ELSE c41_0_0 END AS BIGINT) >= 0
+                THEN CAST(CASE WHEN c41_0_0 IN {MISSING} THEN NULL ELSE c41_0_0 END AS BIGINT) END) AS INTEGER) AS smoking,
+         CASE WHEN c41_0_0 IN {MISSING} THEN NULL ELSE c41_0_0 END AS smoking0
+  FROM basket_core),
+people AS (SELECT eid FROM basket_core UNION SELECT eid FROM basket_health),
+cases AS (SELECT DISTINCT eid FROM events WHERE (field_id = 210 AND event = '1201') OR (field_id = 212 AND event IN ('1', '2')))
+SELECT p.eid, c.sex, CAST(c.smoking AS VARCHAR) AS smoking,
+       CASE WHEN k.eid IS NULL THEN '0' ELSE '1' END AS heart,
+       CASE WHEN c.smoking0 = '2' THEN '1' END AS cur
+FROM people p LEFT JOIN core c ON c.eid = p.eid LEFT JOIN cases k ON k.eid = p.eid
+"""
+
+
 def hierarchy_code_flags(codings: DataFrame) -> DataFrame:
     """(event, is_case): every code under the wider branch, flagged when it is under the case branch.
 

@@ -80,6 +80,9 @@ CASES = [
     (coding_jobs.node_prevalence, coding_jobs.NODE_PREVALENCE_SQL),
     (export_jobs.align_to_samples, export_jobs.ALIGN_TO_SAMPLES_SQL),
     (export_jobs.export_json, export_jobs.EXPORT_JSON_SQL),
+    (load_jobs.extract_events, load_jobs.EXTRACT_EVENTS_SQL),
+    (load_jobs.load_sample_qc, load_jobs.LOAD_SAMPLE_QC_SQL),
+    (phenotype_jobs.phenotype_table, phenotype_jobs.PHENOTYPE_TABLE_SQL),
 ]
 
 
