@@ -59,3 +59,10 @@ def late_withdrawals(withdrawals: DataFrame) -> DataFrame:
     return with_due.where(F.col("first_seen") > F.col("due")).select(
         "eid", "withdrawn_at", "due", "first_seen", late.cast("bigint").alias("lists_late")
     )
+
+
+def load_withdrawal_files(store: Store, pattern: str) -> int:
+    """Append the ids of header-less withdrawal list files (one id per line) to the stored set."""
+    from cohortkit.sources.files import read_withdrawal_files
+
+    return append_withdrawals(store, read_withdrawal_files(store.spark, pattern))

@@ -116,3 +116,40 @@ def test_coding_and_withdrawal_files(spark):
     with open(os.path.join(wd, "w2014.csv"), "w") as fh:
         fh.write("5\n6\n5\n")
     assert sorted(r["eid"] for r in files.read_withdrawal_files(spark, os.path.join(wd, "*.csv")).collect()) == [5, 5, 6]
+
+
+def test_side_table_folder_skips_files_without_key(spark):
+    # Side-table files made up for the test.
+    root = folder()
+    with open(os.path.join(root, "samplesqc.txt"), "w") as fh:
+        fh.write("eid,Batch,Rate\n1,b1,0.1\n2,b2,0.2\n")
+    with open(os.path.join(root, "relatedness.txt"), "w") as fh:
+        fh.write("ID1 ID2 Kinship\n1 2 0.3\n")
+    with open(os.path.join(root, "broken.txt"), "w") as fh:
+        fh.write("person value\n1 5\n")
+    with pytest.warns(UserWarning, match="broken.txt"):
+        tables = files.read_side_table_folder(
+            spark, root, keys={"relatedness.txt": ["ID1", "ID2"]}, separators={"samplesqc.txt": ","}
+        )
+    assert sorted(tables) == ["relatedness", "samplesqc"]
+    assert tables["samplesqc"].columns == ["eid", "cbatch_0_0", "crate_0_0"]
+    assert tables["relatedness"].columns == ["id1", "id2", "kinship"]
+
+
+def test_withdrawal_files_append_idempotently(spark):
+    from cohortkit.sources import withdrawals as wd
+    from cohortkit.sources.store import Store
+
+    # Withdrawal list files made up for the test.
+    root = folder()
+    lists = os.path.join(root, "lists")
+    os.makedirs(lists)
+    with open(os.path.join(lists, "w1.csv"), "w") as fh:
+        fh.write("7\n8\n7\n")
+    store = Store(spark, os.path.join(root, "store"))
+    assert wd.load_withdrawal_files(store, os.path.join(lists, "*.csv")) == 2
+    with open(os.path.join(lists, "w2.csv"), "w") as fh:
+        fh.write("8\n9\n")
+    assert wd.load_withdrawal_files(store, os.path.join(lists, "*.csv")) == 1
+    assert wd.load_withdrawal_files(store, os.path.join(lists, "*.csv")) == 0
+    assert sorted(r["eid"] for r in wd.stored_withdrawals(store).collect()) == [7, 8, 9]
