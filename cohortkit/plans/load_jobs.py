@@ -30,7 +30,8 @@ def study_of(spark: SparkSession, folder: str) -> Study:
 
 
 def load_study(study: Study, store: Store) -> DataFrame:
-    """Whole load: validate and type every extract, publish typed tables, catalog, participants, events.
+    """Whole load: validate and type every extract, publish typed tables, side tables, catalog,
+    participants and events.
 
     Every cell is checked against its declared type while the typed tables are written, so the first
     bad cell fails the load. The written copies are then checked for NULL or repeated ids (reading only
@@ -41,7 +42,11 @@ def load_study(study: Study, store: Store) -> DataFrame:
     }
     for name, table in typed.items():
         require_unique(table.select("eid"), ["eid"], name)
-    catalog = store.write(study.extract_catalog(), "fields", publish=False)
+    for name in study.side_names:
+        side = store.write(study.side_table(name), name, sort_by=["eid"], publish=False)
+        require_unique(side.select("eid"), ["eid"], name)
+    fields = store.write(study.catalog(), "fields", publish=False)
+    catalog = fields.where(F.col("table_name").isin(study.extract_names))
     store.write(ex_participants(typed.values()), "all_eids", sort_by=["eid"], publish=False)
     loaded = Study(study.spark, study.raw_extracts, study.dictionary_rows, typed_tables=typed)
     loaded._catalog_rows = [r.asDict() for r in catalog.collect()]

@@ -125,26 +125,32 @@ class Study:
         withdrawals: DataFrame | None = None,
         codings: DataFrame | None = None,
     ) -> Study:
-        """A study over a published load (see ``load_study``): typed tables, catalog and events are read
-        from their newest versions, so filters reach typed Parquet columns and field filters on events
-        prune partitions. Side tables, withdrawals and codings are passed in as DataFrames."""
+        """A study over a published load (see ``load_study``): typed tables, side tables, catalog and
+        events are read from their newest versions, so filters reach typed Parquet columns and field
+        filters on events prune partitions. Side tables given here replace published ones; withdrawals
+        and codings are passed in as DataFrames."""
         from cohortkit.sources.store import Store
 
         store = Store(spark, root)
         typed = {name: store.read(name) for name in extracts}
         events = store.read("events").select("eid", "field_id", "instance", "event")
+        fields = [r.asDict() for r in store.read("fields").collect()]
+        sides = dict(side_tables or {})
+        published_sides = {f["table_name"] for f in fields} - set(extracts) - set(sides)
         study = cls(
             spark,
             [(name, typed[name]) for name in extracts],
             spark.createDataFrame([], "dataset string, row_no int, udi string, type string, description string"),
-            side_tables,
+            sides,
             withdrawals,
-            typed_tables=typed,
+            typed_tables={**typed, **{name: store.read(name) for name in sorted(published_sides)}},
             events=events,
             codings=codings,
         )
-        fields = [r.asDict() for r in store.read("fields").collect()]
-        for name in study.side_names:
+        for name in sorted(published_sides):
+            study._raw_sides[name] = study._typed[name]
+            study._side[name] = study._typed[name]
+        for name in sides:
             fields = [f for f in fields if f["table_name"] != name]
             for f in study.side_table(name).schema.fields:
                 if f.name != "eid":
@@ -406,7 +412,7 @@ class Study:
             out = out.join(self.typed(t, columns[t]), "eid", "left")
         return out
 
-    def query(self, columns: Sequence[str] = (), ecolumns: Sequence[str] = (), filters: Sequence[str] = ()) -> DataFrame:
+    def query(self, columns: Sequence[str] = (), *, ecolumns: Sequence[str] = (), filters: Sequence[str] = ()) -> DataFrame:
         """Ad-hoc query: ``eid`` plus chosen columns and pattern matches, filtered, one row per person."""
         if not columns and not ecolumns:
             raise ValueError("give columns or column patterns")

@@ -8,10 +8,12 @@ becomes visible because only published versions are listed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cohortkit.session import checkpoint_dir
 
@@ -47,6 +49,7 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 PUBLISHED = "_PUBLISHED"
+SCHEMA = "_SCHEMA.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -106,6 +109,7 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._write_text(os.path.join(target, SCHEMA), df.schema.json())
         if publish:
             self._mark(target)
         else:
@@ -122,12 +126,35 @@ class Store:
         hpath, fs = _fs(self.spark, os.path.join(target, PUBLISHED))
         fs.create(hpath, False).close()
 
+    def _write_text(self, path: str, text: str) -> None:
+        hpath, fs = _fs(self.spark, path)
+        out = fs.create(hpath, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        hpath, fs = _fs(self.spark, path)
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def read(self, name: str) -> DataFrame:
         """The newest published version of a table."""
         versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"no stored table {name} under {self.root}")
-        return self.spark.read.parquet(os.path.join(self.path(name), f"version={versions[-1]}"))
+        target = os.path.join(self.path(name), f"version={versions[-1]}")
+        text = self._read_text(os.path.join(target, SCHEMA))
+        if text is None:
+            return self.spark.read.parquet(target)
+        schema = T.StructType.fromJson(json.loads(text))
+        return self.spark.read.schema(schema).parquet(target).select(*[f"`{f.name}`" for f in schema.fields])
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to an append-only table (no versions)."""

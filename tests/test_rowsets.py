@@ -134,8 +134,11 @@ def test_published_load_answers_like_raw_inputs(spark, two_extracts):
     root = tempfile.mkdtemp(prefix="cohortkit-test-")
     load_study(two_extracts, Store(spark, root))
     stored = Study.from_store(spark, root, extracts=["core", "health"])
-    q = (["c12_0_0 as birth", "c210_0_0"], ["c232_0_0 is null or eid in (select eid from events where field_id = 210)"])
-    assert rows(stored.query(*q), "eid", "birth", "c210_0_0") == rows(two_extracts.query(*q), "eid", "birth", "c210_0_0")
+    cols = ["c12_0_0 as birth", "c210_0_0"]
+    flt = ["c232_0_0 is not null or eid in (select eid from events where event = '7')"]
+    expected = rows(two_extracts.query(cols, filters=flt), "eid", "birth", "c210_0_0")
+    assert rows(stored.query(cols, filters=flt), "eid", "birth", "c210_0_0") == expected
+    assert [e for e, _, _ in expected] == [3, 4, 5]
     spec = {"cc": {"case_control": {210: {"coding": "1201"}}}, "age": "c14_0_0"}
     assert rows(stored.section(spec), "eid", "cc", "age") == rows(two_extracts.section(spec), "eid", "cc", "age")
     # A second load publishes a new version; readers see the newest.
@@ -153,3 +156,26 @@ def test_caret_warns_and_json_export_refused(spark, two_extracts):
     out = two_extracts.query(["c14_0_0 as age"])
     with pytest.raises(ValueError):
         write_phenotypes(out, tempfile.mkdtemp(prefix="cohortkit-test-") + "/x", fmt="json")
+
+
+def test_published_side_tables(spark):
+    import tempfile
+
+    from cohortkit.plans.load_jobs import load_study
+    from cohortkit.plans.study import Study
+    from cohortkit.sources.store import Store
+    from tests.conftest import dictionary_rows, raw_extract
+
+    # Participants and QC values made up for the test.
+    core = raw_extract(spark, ["c5_0_0"], [(1, "3"), (2, "4")])
+    qc = spark.createDataFrame([(1, 0.1, 1), (3, 0.3, 0)], "eid bigint, `Missing.Rate` double, In_Core bigint")
+    dictionary = dictionary_rows(spark, [("core", "eid", "Sequence", "id"), ("core", "5-0.0", "Integer", "a")])
+    raw = Study(spark, [("core", core)], dictionary, {"qc": qc})
+    root = tempfile.mkdtemp(prefix="cohortkit-test-")
+    catalog = load_study(raw, Store(spark, root))
+    assert sorted(r["column_name"] for r in catalog.collect()) == ["c5_0_0"]
+    stored = Study.from_store(spark, root, extracts=["core"])
+    cols, flt = ["c5_0_0 as a", "cmissing_rate_0_0 as rate"], ["cin_core_0_0 = 1 or c5_0_0 > 3"]
+    expected = [(1, 3, 0.1), (2, 4, None)]
+    assert rows(raw.query(cols, filters=flt), "eid", "a", "rate") == expected
+    assert rows(stored.query(cols, filters=flt), "eid", "a", "rate") == expected
