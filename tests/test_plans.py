@@ -54,3 +54,17 @@ def test_published_scans_are_pruned_and_filtered(stored):
     assert re.search(r"ReadSchema: struct<eid:bigint,c12_0_0:int,c25_0_0:double>", plan)
     events_plan = plan_of(published.events([211]))
     assert "PartitionFilters: [isnotnull(field_id" in events_plan and "211" in events_plan
+
+
+def test_qc_cohort_on_published_load(spark, data_dir, stored):
+    from cohortkit.plans import phenotype_jobs
+    from cohortkit.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.001"
+    _, published = stored
+    published._withdrawals = read_table(spark, folder, "consent_withdrawals").select("eid")
+    phenotype_jobs.related_exclusions(spark, folder).createOrReplaceTempView("related_exclusions")
+    got = published.query(["c11_0_0 as sex"], filters=phenotype_jobs.QC_COHORT_FILTERS)
+    expected = phenotype_jobs.qc_cohort(spark, folder)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert got.count() > 0
