@@ -101,8 +101,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in hashed_words(batch.column(1), SLICE_BYTES):
             own, shingle, _ = shingles(part.hashes, part.bounds)
             bounds = np.searchsorted(own, np.arange(len(part.bounds)))
-            sets = [shingle[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_text, len(sets)), pa.array(sets, pa.binary())], names=["id", "set"])
+            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingle.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first_text, len(sets)), sets], names=["id", "set"])
 
 
 def _verify(least: float):
@@ -111,7 +111,7 @@ def _verify(least: float):
             a, b = batch.column("set_a"), batch.column("set_b")
             good = []
             for i in range(len(batch)):
-                x, y = np.frombuffer(a[i].as_buffer(), U64), np.frombuffer(b[i].as_buffer(), U64)
+                x, y = a[i].values.to_numpy(), b[i].values.to_numpy()
                 both = len(x) + len(y) - len(np.union1d(x, y)) if min(len(x), len(y)) >= least * max(len(x), len(y)) else 0
                 good.append(both >= least * (len(x) + len(y) - both) - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -138,7 +138,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: st
     centre = settle(entries.groupBy("id").agg(F.sum("count").alias("weight")))
     leaders = entries.join(centre, "id").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("l")).select("bucket", (-F.col("l.id")).alias("leader"))
     members = settle(entries.select("id", "bucket").join(leaders, "bucket"))
-    sets = settle(texts.join(centre.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, set binary"))
+    sets = settle(texts.join(centre.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, set array<long>"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -150,11 +150,20 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: st
     linked = settle(connected_components(links))
     placed = settle(members.join(linked.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")))
     led = placed.where("id = leader").select("bucket", F.col("component").alias("led"))
+    open_buckets = placed.join(led, "bucket").where("component != led").select("bucket").distinct()
+    waiting = settle(placed.where("id != leader").join(open_buckets, "bucket", "left_semi"))
+    # Two documents share at most the shingles that occur elsewhere at all. Where those are too few for the similarity, the pair is
+    # left out. So it goes for copies with many changes of their own, of which a bucket can hold thousands.
+    parts = sets.join(waiting.select("id").distinct(), "id", "left_semi").select("id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    known = parts.groupBy("shingle").count().where("count > 1").select("shingle")
+    able = parts.join(known, "shingle").groupBy("id", "size").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= similarity * F.col("size") - 1e-9)
+    waiting = settle(waiting.join(able, "id").join(led, "bucket"))
     # Who is not in the leader's group yet meets all others of the bucket that are not in its own group.
-    apart = placed.join(led, "bucket").where("component != led").select("bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    others = placed.where("id != leader").select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b"))
-    rest = apart.join(others, "bucket").where("of_a != of_b")
-    more = settle(verified(rest.select("a", "b")))
+    sides = [waiting.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "known", "led")]) for side in "ab"]
+    meet = "component_a != led_a and component_a != component_b and (component_b = led_b or id_a < id_b)"
+    enough = F.least("known_a", "known_b") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")) - 1e-9
+    rest = sides[0].join(sides[1], "bucket").where(F.expr(meet) & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    more = settle(verified(rest))
     return connected_components(links.union(more).union(copies)).select(F.col("node").alias("id"), F.col("component").alias("group"))
 
 

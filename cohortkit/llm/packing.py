@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,12 @@ class WordTokenizer:
             yield part.first_text, pool[picks], ends[part.bounds]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that each finds the words of those before it."""
+    return WordTokenizer(path)
+
+
 def _byte_characters() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable Latin-1 as itself, the others as U+0100 and on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -95,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
             for first, ids, bounds in tokenizer.texts(batch.column(1)):
                 rows, out = [], []
