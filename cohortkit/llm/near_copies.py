@@ -75,23 +75,47 @@ def signatures(own: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: i
     return holder.reshape(docs, places)
 
 
+def _sketch(held: np.ndarray) -> np.ndarray:
+    """Four bits of each place of the signatures, sixteen places to an integer."""
+    docs, places = held.shape
+    bits = np.zeros((docs, -(-places // 16) * 16), U64)
+    bits[:, :places] = mix(held) & U64(15)
+    return np.bitwise_or.reduce(bits.reshape(docs, -1, 16) << (np.arange(16, dtype=U64) * U64(4)), axis=2).view(np.int64)
+
+
+def _may_be_similar(similarity: float) -> str:
+    """Whether sketches ``sketch_a`` and ``sketch_b`` agree about as often as those of documents this similar do.
+
+    Of places that differ, one in sixteen agrees by chance. Four standard deviations below the mean leave out one
+    similar pair in 30,000.
+    """
+    places = BANDS * BAND_PLACES
+    agree = similarity + (1 - similarity) / 16
+    most = places * (1 - agree) + 4 * (places * agree * (1 - agree)) ** 0.5
+    differ = "aggregate(zip_with(sketch_a, sketch_b, (a, b) -> a ^ b), 0, (n, x) -> n + bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441L))"
+    return f"{differ} <= {most}"
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text with words: a hash of its set of shingles, and its bands."""
+    """For each text with words: a hash of its set of shingles, its bands and its sketch."""
     for batch in batches:
         for part in hashed_words(batch.column(1), SLICE_BYTES):
             docs = len(part.bounds) - 1
             own, shingle, weight = shingles(part.hashes, part.bounds)
-            held = signatures(own, shingle, weight, docs, BANDS * BAND_PLACES).reshape(docs, BANDS, BAND_PLACES)
+            places = signatures(own, shingle, weight, docs, BANDS * BAND_PLACES)
+            held = places.reshape(docs, BANDS, BAND_PLACES)
             bands = np.broadcast_to(np.arange(BANDS, dtype=U64), (docs, BANDS))
             for i in range(BAND_PLACES):
                 bands = combine(bands, held[:, :, i])
             content = np.zeros(docs, U64)
             np.add.at(content, own, mix(shingle))
             filled = np.flatnonzero(np.diff(part.bounds))
-            rows = bands[filled].view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * BANDS, pa.int32()), pa.array(rows.ravel()))
+            lists = [
+                pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * rows.shape[1], pa.int32()), pa.array(rows[filled].ravel()))
+                for rows in (bands.view(np.int64), _sketch(places))
+            ]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(filled + part.first_text)), pa.array(content[filled].view(np.int64)), lists], names=["id", "content", "bands"]
+                [batch.column(0).take(pa.array(filled + part.first_text)), pa.array(content[filled].view(np.int64)), *lists], names=["id", "content", "bands", "sketch"]
             )
 
 
@@ -126,7 +150,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: st
     five words are one shingle. Null and empty texts are in no group. Ids are whole numbers; rows with the same id are one document.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = settle(texts.mapInArrow(_sign, "id long, content long, bands array<long>"))
+    signed = settle(texts.mapInArrow(_sign, "id long, content long, bands array<long>, sketch array<long>"))
     # One document stands for all with the same shingles.
     first = settle(signed.groupBy("content").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")))
     rows = signed.join(first.where("n > 1"), "content", "left").withColumn("first", F.coalesce("first", "id"))
@@ -157,12 +181,12 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: st
     parts = sets.join(waiting.select("id").distinct(), "id", "left_semi").select("id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     known = parts.groupBy("shingle").count().where("count > 1").select("shingle")
     able = parts.join(known, "shingle").groupBy("id", "size").agg(F.count(F.lit(1)).alias("known")).where(F.col("known") >= similarity * F.col("size") - 1e-9)
-    waiting = settle(waiting.join(able, "id").join(led, "bucket"))
+    waiting = settle(waiting.join(able, "id").join(led, "bucket").join(signed.select("id", "sketch"), "id"))
     # Who is not in the leader's group yet meets all others of the bucket that are not in its own group.
-    sides = [waiting.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "known", "led")]) for side in "ab"]
+    sides = [waiting.select("bucket", *[F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "known", "led", "sketch")]) for side in "ab"]
     meet = "component_a != led_a and component_a != component_b and (component_b = led_b or id_a < id_b)"
     enough = F.least("known_a", "known_b") * (1 + similarity) >= similarity * (F.col("size_a") + F.col("size_b")) - 1e-9
-    rest = sides[0].join(sides[1], "bucket").where(F.expr(meet) & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    rest = sides[0].join(sides[1], "bucket").where(F.expr(meet) & enough & F.expr(_may_be_similar(similarity))).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     more = settle(verified(rest))
     return connected_components(links.union(more).union(copies)).select(F.col("node").alias("id"), F.col("component").alias("group"))
 

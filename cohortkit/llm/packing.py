@@ -26,8 +26,8 @@ from cohortkit.llm import words
 # Documents to a shard. Larger shards leave less room unused, smaller ones spread over more tasks.
 SHARD_DOCS = 20_000
 # Word slices for tokenising, and how many words are remembered between them.
-SLICE_BYTES = 1 << 22
-REMEMBERED = 400_000
+SLICE_BYTES = 1 << 21
+REMEMBERED = 200_000
 
 
 class WordTokenizer:
@@ -165,11 +165,13 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id
     """
     pieces = token_pieces(docs, tokenizer_path, capacity, id_col=id_col, **options)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence long, offset long")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Places for a shard's pieces from their lengths, which arrive in order over all batches."""
         sequences, count = OpenSequences(capacity), 0
-        for batch in batches:
+        for lengths in batches:
             places = []
-            for length in batch.column("length").to_pylist():
+            for length in lengths.to_pylist():
                 found = sequences.take_tightest(length)
                 if found is None:
                     found, count = (count, capacity), count + 1
@@ -177,16 +179,13 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id
                 places.append((sequence, capacity - room))
                 if room > length:
                     sequences.add(sequence, room - length)
-            sequence, offset = np.array(places, np.int64).reshape(-1, 2).T
-            shard = batch.column("shard").to_numpy().astype(np.int64) << 33
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(shard + sequence), pa.array(offset)], names=[*batch.schema.names[:-1], "sequence_id", "offset"]
-            )
+            yield pa.StructArray.from_arrays(list(map(pa.array, np.array(places, np.int64).reshape(-1, 2).T)), ["sequence", "offset"])
 
     shards = max(1, -(-docs.count() // SHARD_DOCS))
-    schema = T.StructType([*pieces.schema.fields, *T._parse_datatype_string("sequence_id long, offset long").fields])
     dealt = pieces.repartition(shards, id_col, "piece").sortWithinPartitions(F.desc("length"), id_col, "piece", "ids")
-    return dealt.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, schema)
+    placed = dealt.select("*", F.spark_partition_id().cast("long").alias("shard"), pack.asNondeterministic()("length").alias("place"))
+    sequence = F.shiftleft("shard", 33) + F.col("place.sequence")
+    return placed.select(*pieces.columns, sequence.alias("sequence_id"), "place.offset")
 
 
 def packed_documents(docs: DataFrame) -> DataFrame:
