@@ -177,7 +177,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
 
     Ids are whole numbers; a candidate with the query's own id is left out, and ties go to the smaller id. Vectors that are
     null, empty, zero or have null or non-finite components take no part; only vectors of the same length are compared. Scores are
-    exact, in double precision. Of the true neighbours a few in a hundred may be missed.
+    exact, in double precision. Of the true neighbours a few in a hundred may be missed, and more if the vectors' lengths
+    differ by a factor of two or more.
     """
 
     def valid(rows: DataFrame) -> DataFrame:
