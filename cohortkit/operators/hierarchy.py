@@ -1,8 +1,7 @@
 """Code trees: ancestor/descendant closure, descendant codes and roll-ups.
 
 Traversal is on (data_coding, node_id); codes are never used as node ids, because node ids and codes are
-separate number spaces and grouping nodes share a code such as ``-1``. The closure is one recursive
-Spark SQL query that walks down one tree level per step.
+separate number spaces and grouping nodes share a code such as ``-1``.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.joins import broadcast_if_small
+from cohortkit.session import checkpoint_dir
 
 
 
@@ -25,30 +25,28 @@ def tree_nodes(codings: DataFrame) -> DataFrame:
     )
 
 
-# Ancestor/descendant closure by a recursive query. Each walk carries the nodes it has visited and never
-# revisits one, so a cycle in the parent links ends the recursion; each pair keeps its shortest depth.
-CLOSURE_SQL = """
-WITH RECURSIVE walk(data_coding, ancestor_id, descendant_id, depth, path) AS (
-  SELECT data_coding, node_id, node_id, 0, array(node_id) FROM {nodes}
-  UNION ALL
-  SELECT w.data_coding, w.ancestor_id, n.node_id, w.depth + 1, array_append(w.path, n.node_id)
-  FROM walk w JOIN {nodes} n
-    ON n.data_coding = w.data_coding AND n.parent_id = w.descendant_id
-  WHERE n.parent_id <> 0 AND NOT array_contains(w.path, n.node_id)
-)
-SELECT data_coding, ancestor_id, descendant_id, CAST(min(depth) AS INT) AS depth
-FROM walk GROUP BY data_coding, ancestor_id, descendant_id
-"""
-
-
 def node_closure(codings: DataFrame) -> DataFrame:
     """One row per (data_coding, ancestor_id, descendant_id) with the shortest number of parent links.
 
-    Each node is its own descendant at depth 0; parent id 0 is not a node. Code trees have a fixed size
-    (they grow with the coding, not with the data), and the recursion runs once per tree level.
+    Each node is its own descendant at depth 0; parent id 0 is not a node. Known pairs are joined to each other until none
+    is new or shorter, so the depth covered doubles with each step, and trees may be of any depth and have cycles.
     """
+    checkpoint_dir(codings.sparkSession)
     nodes = tree_nodes(codings).select("data_coding", "node_id", "parent_id").distinct()
-    return codings.sparkSession.sql(CLOSURE_SQL, nodes=nodes)
+    own = nodes.select("data_coding", F.col("node_id").alias("ancestor_id"), F.col("node_id").alias("descendant_id"), F.lit(0).alias("depth"))
+    parents = nodes.select("data_coding", F.col("node_id").alias("parent_id")).distinct()
+    links = nodes.where("parent_id != 0").join(parents, ["data_coding", "parent_id"])
+    links = links.select("data_coding", F.col("parent_id").alias("ancestor_id"), F.col("node_id").alias("descendant_id"), F.lit(1).alias("depth"))
+    pair = ["data_coding", "ancestor_id", "descendant_id"]
+    closure, size = own.union(links).groupBy(*pair).agg(F.min("depth").alias("depth")).checkpoint(), None
+    while True:
+        now = closure.agg(F.count(F.lit(1)), F.sum("depth")).first()
+        if now == size:
+            return closure
+        upper = closure.select("data_coding", "ancestor_id", F.col("descendant_id").alias("via"), F.col("depth").alias("above"))
+        lower = closure.select("data_coding", F.col("ancestor_id").alias("via"), "descendant_id", "depth")
+        joined = upper.join(lower, ["data_coding", "via"]).groupBy(*pair).agg(F.min(F.col("above") + F.col("depth")).alias("depth"))
+        closure, size = joined.checkpoint(), now
 
 
 def descendant_codes(closure: DataFrame, codings: DataFrame) -> DataFrame:
@@ -67,13 +65,6 @@ def root_descendant_codes(closure: DataFrame, codings: DataFrame) -> DataFrame:
     )
 
 
-def codes_under(closure: DataFrame, codings: DataFrame, data_coding: int, node_codes: Sequence[str]) -> DataFrame:
-    """Codes of the nodes whose own code is in ``node_codes`` and of all their descendants (one column)."""
-    nodes = tree_nodes(codings).where((F.col("data_coding") == data_coding) & F.col("coding").isin(list(node_codes)))
-    anchors = nodes.select("data_coding", F.col("node_id").alias("ancestor_id"))
-    return descendant_codes(closure, codings).join(anchors, ["data_coding", "ancestor_id"], "left_semi").select("coding").distinct()
-
-
 def codes_under_nodes(closure: DataFrame, codings: DataFrame, data_coding: int, node_ids: Sequence[int]) -> DataFrame:
     """Codes of the given node ids and all their descendants: the children-codings lookup."""
     anchors = closure.where((F.col("data_coding") == data_coding) & F.col("ancestor_id").isin([int(n) for n in node_ids]))

@@ -274,7 +274,7 @@ def array_membership(spark: SparkSession, folder: str) -> DataFrame:
 
 def exclude_withdrawn(spark: SparkSession, folder: str) -> DataFrame:
     """Birth year of everyone in the core extract who has not withdrawn consent."""
-    return study_of(spark, folder).query(["c12_0_0 as birth_year"], filters=["eid not in (select eid from withdrawals)"])
+    return study_of(spark, folder).query(["c12_0_0 as birth_year"], filters=["not exists (select 1 from (select eid as listed from withdrawals) where listed = eid)"])
 
 
 EXCLUDE_WITHDRAWN_SQL = f"""
@@ -292,7 +292,7 @@ def has_event_or(spark: SparkSession, folder: str) -> DataFrame:
 
 def lacks_event(spark: SparkSession, folder: str) -> DataFrame:
     """People of the core extract without any medication event."""
-    return study_of(spark, folder).query(["c11_0_0 as sex"], filters=["eid not in (select eid from events where field_id = 211)"])
+    return study_of(spark, folder).query(["c11_0_0 as sex"], filters=["not exists (select 1 from (select eid as listed from events where field_id = 211) where listed = eid)"])
 
 
 SELECT_REGEX_SQL = f"""

@@ -28,8 +28,8 @@ QC_COHORT_FILTERS = [
     "chet_missing_outliers_0_0 = 0",
     "cputative_sex_chromosome_aneuploidy_0_0 = 0",
     "cexcess_relatives_0_0 = 0",
-    "eid not in (select eid from related_exclusions)",
-    "eid not in (select eid from withdrawals)",
+    "not exists (select 1 from (select eid as listed from related_exclusions) where listed = eid)",
+    "not exists (select 1 from (select eid as listed from withdrawals) where listed = eid)",
     "eid > 0",
 ]
 
@@ -268,7 +268,7 @@ def release_section(spark: SparkSession, folder: str) -> DataFrame:
             "ch1": {
                 "sql": {
                     1: "eid in (select eid from chapter1_cases)",
-                    0: "eid not in (select eid from chapter1_or_2)",
+                    0: "not exists (select 1 from (select eid as listed from chapter1_or_2) where listed = eid)",
                 }
             },
         },

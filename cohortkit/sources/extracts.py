@@ -24,11 +24,11 @@ DECLARED_TO_SPARK = {
     "Time": "timestamp_ntz",
 }
 
-# What a non-missing cell must look like to parse as its declared type.
+# What a non-missing cell must look like to parse as its declared type, to its very end (a final line break is a fault).
 _CELL_PATTERNS = {
-    "int": r"^[+-]?[0-9]+$",
-    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$",
-    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$",
+    "int": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z",
 }
 
 # A data-coding reference inside a dictionary description, with or without its link.

@@ -30,7 +30,7 @@ def append_withdrawals(store: Store, lists: DataFrame) -> int:
     try:
         n = new.count()
         if n:
-            store.append(new.repartition(1), WITHDRAWN)
+            store.append(new, WITHDRAWN)
     finally:
         new.unpersist()
     return n

@@ -3,13 +3,14 @@
 Lists arrive as files in a folder. A Structured Streaming query reads new files, keeps per id the
 earliest (issue time, list name) in its state store, and hands each micro-batch's changed ids to
 ``foreachBatch``, which writes them under the batch id. The checkpoint makes a restart resume where the
-last committed batch ended; a batch replayed after a failure finds its folder already written and skips
-it. Because the kept value is a minimum, the final answer does not depend on arrival order.
+last committed batch ended. A batch replayed after a failure is written again, beside what the failed attempt
+left. Because the kept value is a minimum, neither repeats nor the order of arrival change the answer.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,9 @@ LIST_SCHEMA = "eid bigint, list_name string, line_no bigint, issued_at timestamp
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(out_dir, f"batch={batch_id}")
-        if f"batch={batch_id}" in list_folders(batch.sparkSession, out_dir):
-            return
-        batch.select("eid", "first.issued_at", "first.list_name").write.mode("errorifexists").parquet(target)
+        # Each attempt reads the whole batch, so that its state is complete, and writes a folder of its own.
+        target = os.path.join(out_dir, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+        batch.select("eid", "first.issued_at", "first.list_name").write.parquet(target)
 
     return write
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cohortkit.operators.components import connected_components
 from cohortkit.operators import hierarchy as hier
 from cohortkit.operators import relatedness as rel
 from cohortkit.sources.codings import typed_codings
@@ -71,3 +72,18 @@ def test_pruning_picks_higher_missing_rate_null_first_ties_smaller(spark):
     # Pair (10, 11): 11 has no QC row and never competes; 10 is the only member and is listed.
     assert sorted(r["eid"] for r in rel.related_exclusions(members).collect()) == [2, 3, 5, 7, 10]
     assert members.where("id1 = 7").count() == 1
+
+
+def test_closure_of_a_deep_chain_and_a_cycle(spark):
+    """Made-up trees: a chain of 130 nodes, and two nodes that are each other's parent."""
+    rows = [(1, str(i), str(i), i, i - 1) for i in range(1, 131)] + [(2, "a", "a", 1, 2), (2, "b", "b", 2, 1)]
+    codings = spark.createDataFrame(rows, "data_coding long, coding string, meaning string, node_id long, parent_id long")
+    closure = {tuple(r)[:3]: r["depth"] for r in hier.node_closure(codings).collect()}
+    assert closure == {(1, a, d): d - a for a in range(1, 131) for d in range(a, 131)} | {(2, 1, 1): 0, (2, 2, 2): 0, (2, 1, 2): 1, (2, 2, 1): 1}
+
+
+def test_connected_components(spark):
+    """A made-up chain, a star and a pair come out as three groups."""
+    links = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 120)] + [(7, 8), (8, 7), (None, 1)]
+    found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {**{i: 10 for i in range(10, 41)}, 5: 5, **{i: 5 for i in range(100, 120)}, 7: 7, 8: 7}

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from cohortkit.sources import withdrawals as wd
 from cohortkit.sources.store import Store
 from cohortkit.streaming import withdrawals as sw
@@ -60,3 +62,25 @@ def test_stream_resumes_after_stop(spark):
     sw.run_first_seen_stream(spark, source, checkpoint, out)
     got = sorted(tuple(r) for r in sw.first_seen(spark, out).collect())
     assert [(e, n) for e, n, _ in got] == [(1, "w2014.csv"), (2, "w2015.csv"), (3, "w2016.csv"), (4, "w2016.csv"), (5, "w2016b.csv")]
+
+
+def test_stream_repeats_a_batch_that_was_written_but_not_committed(spark, tmp_path, monkeypatch):
+    """The job fails right after a batch is written; a restart delivers every made-up id once."""
+    source, checkpoint, out = (str(tmp_path / name) for name in ("lists", "state", "out"))
+    issued = dt.datetime(2020, 1, 1)
+    spark.createDataFrame([(i, "list_1", i, issued, None) for i in range(5)], sw.LIST_SCHEMA).coalesce(1).write.parquet(source)
+    write_batch = sw._write_batch
+
+    def failing(folder):
+        def write(batch, batch_id):
+            write_batch(folder)(batch, batch_id)
+            raise RuntimeError("stopped before the commit")
+
+        return write
+
+    monkeypatch.setattr(sw, "_write_batch", failing)
+    with pytest.raises(Exception, match="stopped before the commit"):
+        sw.run_first_seen_stream(spark, source, checkpoint, out)
+    monkeypatch.undo()
+    sw.run_first_seen_stream(spark, source, checkpoint, out)
+    assert sorted(r["eid"] for r in sw.first_seen(spark, out).collect()) == list(range(5))
