@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.operators.components import connected_components
+
 # Kinship at or above this value marks a pair as related (second degree or closer).
 CLOSE_KINSHIP = 0.0883
 
@@ -36,3 +38,14 @@ def related_exclusions(members: DataFrame) -> DataFrame:
     """For each pair the member with the highest missing rate (NULL highest, ties to the smaller eid)."""
     w = Window.partitionBy("id1", "id2").orderBy(F.col("missing_rate").desc_nulls_first(), F.col("eid").asc())
     return members.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select("eid").distinct()
+
+
+def families(pairs: DataFrame, threshold: float = CLOSE_KINSHIP) -> DataFrame:
+    """``eid``, ``family_id`` (its smallest eid) and ``n_members`` of everyone with a close relative.
+
+    A family is everyone connected through close relatives, over any number of steps. Self-pairs connect nobody, and a
+    kinship that is not a number does not count.
+    """
+    close = close_pairs(pairs.where(~F.isnan("kinship")), threshold).where("id1 != id2")
+    members = connected_components(close, "id1", "id2").select(F.col("node").alias("eid"), F.col("component").alias("family_id"))
+    return members.join(members.groupBy("family_id").agg(F.count(F.lit(1)).alias("n_members")), "family_id").select("eid", "family_id", "n_members")

@@ -130,3 +130,9 @@ people AS (SELECT DISTINCT c.anc, e.eid FROM codes c JOIN events e ON e.event =
 SELECT n.node_id, n.coding, count(DISTINCT p.eid) AS n_people
 FROM nodes n LEFT JOIN people p ON p.anc = n.node_id GROUP BY n.node_id, n.coding
 """
+
+
+def family_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Participants with a close relative, grouped into families through chains of close relatives."""
+    pairs = read_table(spark, folder, "kinship_pairs")
+    return rel.families(pairs.select(F.col("ID1").alias("id1"), F.col("ID2").alias("id2"), F.col("Kinship").alias("kinship")))

@@ -87,3 +87,17 @@ def test_connected_components(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 120)] + [(7, 8), (8, 7), (None, 1)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 10 for i in range(10, 41)}, 5: 5, **{i: 5 for i in range(100, 120)}, 7: 7, 8: 7}
+
+
+def test_families_match_a_plain_search(spark, data_dir):
+    """Families of the smallest study, and a made-up one with a self-pair and a kinship that is not a number."""
+    made = spark.createDataFrame([(1, 1, 0.5), (2, 3, float("nan")), (4, 5, 0.0883), (6, 5, 0.2), (7, 8, 0.01)], "id1 long, id2 long, kinship double")
+    study = spark.read.parquet(f"{data_dir}/sf0.01/kinship_pairs.parquet").selectExpr("ID1 as id1", "ID2 as id2", "Kinship as kinship")
+    for pairs in (made, study):
+        family = {}
+        for a, b, kinship in pairs.collect():
+            if a != b and kinship >= 0.0883:
+                joined = family.get(a, {a}) | family.get(b, {b})
+                family.update(dict.fromkeys(joined, joined))
+        got = {r["eid"]: (r["family_id"], r["n_members"]) for r in rel.families(pairs).collect()}
+        assert got == {eid: (min(group), len(group)) for eid, group in family.items()}
