@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.session import checkpoint_dir
 
+# Texts that Python workers get at once, in bytes. Counted in rows alone, a batch of long documents could fill an executor.
+BATCH_BYTES = 4 << 20
 # The ASCII white space that separates words, as a character class of regular expressions.
 SPACE = r"\x20\x09-\x0D"
 
 
+def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """A table of a corpus folder. The session's Arrow batches are limited to ``BATCH_BYTES`` from then on."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spark.read.parquet(f"{folder}/{table}.parquet")
+
+
 def settle(df: DataFrame) -> DataFrame:
     """``df``, written once to the shared checkpoint folder and read back.
 

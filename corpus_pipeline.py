@@ -15,7 +15,7 @@ from cohortkit.llm.language import drop_unreadable
 from cohortkit.llm.mixing import mixed_documents
 from cohortkit.llm.near_copies import drop_near_copies
 from cohortkit.llm.packing import packed_pieces
-from cohortkit.llm.tables import settle
+from cohortkit.llm.tables import read_corpus, settle
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the ``documents`` of a folder."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES[:-1]:
         docs = settle(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
