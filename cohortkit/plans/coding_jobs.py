@@ -136,3 +136,16 @@ def family_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Participants with a close relative, grouped into families through chains of close relatives."""
     pairs = read_table(spark, folder, "kinship_pairs")
     return rel.families(pairs.select(F.col("ID1").alias("id1"), F.col("ID2").alias("id2"), F.col("Kinship").alias("kinship")))
+
+
+# Calls of get_children_codings: unknown, foreign and null nodes among them, a flat coding, and a field without coding.
+CHILDREN_CALLS = {
+    1: "'210', array(1001, 1060)", 2: "'230', array(2, 3, 2)", 3: "'231', array(3, NULL)", 4: "'210', array(2)",
+    5: "'230', array(0)", 6: "'212', array(1)", 7: "'25', array(2)",
+}
+
+
+def children_codings_function(spark: SparkSession, folder: str) -> DataFrame:
+    """What the SQL function get_children_codings returns for several fields and nodes."""
+    Study.from_folder(spark, folder).register_children_codings()
+    return spark.sql(" UNION ALL ".join(f"SELECT {call} AS call, coding FROM get_children_codings({given})" for call, given in CHILDREN_CALLS.items()))

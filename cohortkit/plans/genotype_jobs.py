@@ -10,7 +10,8 @@ from cohortkit.operators import variants as var
 from cohortkit.plans.phenotype_jobs import QC_EXCLUSIONS_SQL, qc_cohort
 from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
-from cohortkit.sources.store import Store, fresh_folder
+from cohortkit.sources import indexed_genotypes as indexed
+from cohortkit.sources.store import Store, fresh_folder, study_store
 from cohortkit.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["file_ordinal", "chromosome", "position", "rsid", "allele1", "allele2", "ord"]
@@ -67,9 +68,7 @@ def export_genotype_subset(spark: SparkSession, folder: str) -> DataFrame:
     """Chromosome 1 variants between 10 and 60 megabases, with all samples, written as BGEN shards in
     genome order; returns the variants as read back from the written files."""
     calls = calls_of(spark, folder)
-    chosen = calls.join(
-        var.distinct_variants(calls, var.in_range("1", 10_000_000, 60_000_000)).select("file_ordinal"), "file_ordinal", "left_semi"
-    )
+    chosen = calls.where(var.in_range("1", 10_000_000, 60_000_000))
     out = fresh_folder(spark, "genotype_subset")
     manifest = gf.write_bgen_shards(chosen, geno.sample_order(samples_of(spark, folder)), out)
     shards = [r["shard"] for r in manifest.orderBy("first_ordinal").collect()]
@@ -91,6 +90,24 @@ def export_gen_text(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("file_ordinal", "line")
 
 
+def read_genotype_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every variant of the received genotype files, decoded and published."""
+    calls = indexed.read_indexed(read_table(spark, folder, "genotype_files"), read_table(spark, folder, "genotype_file_index"))
+    return study_store(spark, folder).write(calls, "received_calls")
+
+
+# Regions to cut out of the received genotype files: request, chromosome, first and last position (None: open).
+REGIONS = [(1, 1, 10_000_000, 150_000_000), (2, 7, None, 90_000_000), (3, 20, 20_000_000, None), (4, 22, None, None), (5, 19, None, None)]
+
+
+def genotype_region_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """A genotype file for each requested region and sample block, with its size and checksum; missing chromosomes are reported."""
+    requests = spark.createDataFrame(REGIONS, "request int, chromosome int, first bigint, last bigint")
+    files, index = read_table(spark, folder, "genotype_files"), read_table(spark, folder, "genotype_file_index")
+    written = indexed.write_regions(files, index, requests, fresh_folder(spark, "regions"))
+    return study_store(spark, folder).write(written, "region_files")
+
+
 def variant_allele_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant: samples, called samples, alternate allele frequency and call rate."""
     return geno.variant_allele_stats(calls_of(spark, folder))

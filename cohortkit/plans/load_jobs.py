@@ -1,13 +1,13 @@
 """Load and catalog jobs over a study folder of raw Parquet tables.
 
 Each job takes the session and the folder holding the study's raw tables and returns a DataFrame. Jobs
-that publish tables write a new version into a fresh store folder under the shared store root (see
-:mod:`cohortkit.sources.store`) and return what was written, read back from storage.
+that publish tables write a new version into a store (see :mod:`cohortkit.sources.store`) and return what was
+written, read back from storage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators.events import EVENTS_SCHEMA
@@ -18,7 +18,7 @@ from cohortkit.sources import codings as cod
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources import side_tables as st
 from cohortkit.sources.extracts import participants as ex_participants
-from cohortkit.sources.store import Store, fresh_folder
+from cohortkit.sources.store import Store, fresh_folder, study_store
 from cohortkit.sources.tables import read_table
 
 EXTRACTS = ("basket_core", "basket_health")
@@ -60,7 +60,7 @@ def load_extracts(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the published field catalog.
     """
-    return load_study(study_of(spark, folder), Store(spark, fresh_folder(spark, "study")))
+    return load_study(study_of(spark, folder), study_store(spark, folder))
 
 
 def parse_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,14 +126,14 @@ def list_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_codings(spark: SparkSession, folder: str) -> DataFrame:
     """All code lists and trees as one typed table, key-checked and published."""
-    store = Store(spark, fresh_folder(spark, "codings"))
+    store = study_store(spark, folder)
     return cod.load_codings(read_table(spark, folder, "coding_entries"), store)
 
 
 def load_sample_qc(spark: SparkSession, folder: str) -> DataFrame:
     """The QC side table with cleaned names; its fields are added to the published catalog."""
     study = study_of(spark, folder)
-    store = Store(spark, fresh_folder(spark, "sample_qc"))
+    store = study_store(spark, folder)
     table = st.load_side_table(read_table(spark, folder, "sample_qc"))
     written = store.write(table, "sample_qc", sort_by=["eid"])
     store.write(st.register_side_fields(study.extract_catalog(), written, "sample_qc"), "fields")
@@ -160,21 +160,6 @@ def load_sample_order(spark: SparkSession, folder: str) -> DataFrame:
     return geno.load_sample_order(read_table(spark, folder, "genotype_samples"), store)
 
 
-def dataset_load_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank of each extract file named in the dictionary: first number in the name, descending,
-    unnumbered names last (by name). Rank 1 loads first and wins repeated columns."""
-    names = read_table(spark, folder, "field_dictionary").select(F.col("dataset").alias("file_name")).distinct()
-    return rank_files(names)
-
-
-def rank_files(names: DataFrame) -> DataFrame:
-    """(file_name, number, load_rank) for a column of file names."""
-    number = F.regexp_extract("file_name", r"([0-9]+)", 1)
-    with_number = names.withColumn("number", F.when(number != "", number.cast("bigint")))
-    w = Window.orderBy(F.col("number").desc_nulls_last(), F.col("file_name"))
-    return with_number.withColumn("load_rank", F.row_number().over(w))
-
-
 def load_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
     """Append every received withdrawal list to an empty store; returns the stored id set."""
     from cohortkit.sources import withdrawals as wd

@@ -6,7 +6,7 @@ join per owner, one scan of events for any number of case/control columns, filte
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators import hierarchy as hier
@@ -108,7 +108,7 @@ def case_control_many(spark: SparkSession, folder: str) -> DataFrame:
 def categorical_phenotype(spark: SparkSession, folder: str) -> DataFrame:
     """Smoking category: 2 current, 0 never, 9 over 65; one row per category a person meets."""
     return study_of(spark, folder).section(
-        {"smoke_cat": {"sql": {2: "c41_0_0 = '2'", 0: "c41_0_0 = '0'", 9: "c14_0_0 > 65"}}}
+        {"smoke_cat": {"sql": {2: "c41_0_0 = '2'", 0: "c41_0_0 = '0'", 9: "c14_0_0 > 65"}}}, overlap="all"
     )
 
 
@@ -121,6 +121,13 @@ UNION ALL SELECT eid, 9 FROM core WHERE c14_0_0 > 65
 """
 
 
+def mixed_category_phenotype(spark: SparkSession, folder: str) -> DataFrame:
+    """Heart risk of people aged 45 or more, from smoking and from reported heart problems; one row per distinct value."""
+    risk = {"sql": {1: "c41_0_0 = '2'", 5: "c42_0_0 > 20"}, "case_control": {212: {"coding": ["1", "2"]}}}
+    rows = study_of(spark, folder).section({"risk": risk}, filters=["c14_0_0 >= 45"], overlap="all")
+    return rows.withColumn("n_values", F.count(F.lit(1)).over(Window.partitionBy("eid")))
+
+
 def derived_phenotype(spark: SparkSession, folder: str) -> DataFrame:
     """High blood pressure flag from an event subquery, for every participant."""
     return study_of(spark, folder).section(

@@ -29,7 +29,7 @@ def load_spec(spec: str | Mapping[str, Any]) -> dict[str, Any]:
     return dict(parsed)
 
 
-def run_section(study: Study, spec: Mapping[str, Any], section: str, overlap: str = "all") -> DataFrame:
+def run_section(study: Study, spec: Mapping[str, Any], section: str, overlap: str = "error") -> DataFrame:
     """The table of one section, over the specification's shared cohort filter."""
     filters = list(spec.get(FILTERS_KEY) or [])
     if section not in spec or section == FILTERS_KEY:
@@ -42,10 +42,10 @@ def run_section(study: Study, spec: Mapping[str, Any], section: str, overlap: st
     return study.section(entries, filters=filters, overlap=overlap)
 
 
-def run_spec(study: Study, spec: str | Mapping[str, Any], sections: Sequence[str]) -> dict[str, DataFrame]:
-    """The requested sections; other sections of the specification are ignored."""
+def run_spec(study: Study, spec: str | Mapping[str, Any], sections: Sequence[str], overlap: str = "error") -> dict[str, DataFrame]:
+    """The requested sections; others are ignored. ``overlap`` is for people with several categories (see ``Study.section``)."""
     parsed = load_spec(spec)
-    return {name: run_section(study, parsed, name) for name in sections}
+    return {name: run_section(study, parsed, name, overlap) for name in sections}
 
 
 # Example specification: a QC-filtered cohort of adults with covariates and two phenotype tables.

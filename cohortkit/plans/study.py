@@ -430,13 +430,13 @@ class Study:
 
     # ----- specification sections ---------------------------------------------------------------
 
-    def section(self, entries: Mapping[str, Any], filters: Sequence[str] = (), overlap: str = "all") -> DataFrame:
+    def section(self, entries: Mapping[str, Any], filters: Sequence[str] = (), overlap: str = "error") -> DataFrame:
         """A phenotype table of expression, categorical and case/control columns over one cohort filter.
 
         ``entries`` maps output name to a SQL expression string, ``{"sql": {code: condition}}`` or
-        ``{"case_control": {field: {"coding": code_or_codes}}}``. ``overlap`` decides what a person
-        meeting several categories of one column gets: ``"all"`` one row per category, ``"error"`` a
-        failure.
+        ``{"case_control": {field: {"coding": code_or_codes}}}``. An entry with both keys gives a person the distinct
+        values of both. ``overlap`` decides what a person
+        meeting several categories of one column gets: ``"error"`` a failure, ``"all"`` one row per category.
         """
         if overlap not in ("all", "error"):
             raise ValueError("overlap must be 'all' or 'error'")
@@ -450,6 +450,9 @@ class Study:
             elif isinstance(entry, Mapping) and set(entry) == {"sql"}:
                 kinds.append(("sql", name, dict(entry["sql"])))
                 texts.extend(str(c) for c in entry["sql"].values())
+            elif isinstance(entry, Mapping) and set(entry) == {"sql", "case_control"}:
+                kinds.append(("mixed", name, dict(entry)))
+                texts.extend(str(c) for c in entry["sql"].values())
             elif isinstance(entry, Mapping) and set(entry) == {"case_control"}:
                 kinds.append(("case_control", name, dict(entry["case_control"])))
             else:
@@ -473,7 +476,7 @@ class Study:
         for t in tables:
             base = base.join(self.typed(t, by_table[t]), "eid", "left")
 
-        cc = [(name, rules) for kind, name, rules in kinds if kind == "case_control"]
+        cc = [(name, rules["case_control"] if kind == "mixed" else rules) for kind, name, rules in kinds if kind in ("case_control", "mixed")]
         if cc:
             cc_fields = sorted({int(f) for _, rules in cc for f in rules})
             base = base.join(case_control_flags(self.events(cc_fields), cc), "eid", "left")
@@ -502,6 +505,8 @@ class Study:
                 present = f"({in_all} AND {present_in(filter_owners)})"
                 values.append(f"CASE WHEN {present} THEN coalesce({rowsets.quoted('_cc_' + name)}, 0) END AS {alias}")
             else:
+                labels = f"CASE WHEN {in_all} AND {present_in(filter_owners)} THEN coalesce({rowsets.quoted('_cc_' + name)}, 0) END" if kind == "mixed" else None
+                entry = entry["sql"] if kind == "mixed" else entry
                 codes = list(entry)
                 as_text = len({type(c) for c in codes}) > 1 or not all(isinstance(c, int) for c in codes)
                 hits = []
@@ -510,7 +515,9 @@ class Study:
                     hit = f"({in_all} AND {present_in(owners)} AND coalesce(({condition}\n), false))"
                     literal = rowsets.sql_literal(str(code)) if as_text else str(int(code))
                     hits.append(f"CASE WHEN {hit} THEN {literal} END")
-                matched = f"array_compact(array({', '.join(hits)}))"
+                if labels:
+                    hits.append(f"CAST({labels} AS STRING)" if as_text else labels)
+                matched = f"array_distinct(array_compact(array({', '.join(hits)})))"
                 if overlap == "error":
                     message = rowsets.sql_literal(f"{name}: several categories for eid ")
                     matched = (

@@ -8,6 +8,7 @@ becomes visible because only published versions are listed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 import uuid
@@ -168,3 +169,9 @@ class Store:
     def _has_files(self, name: str) -> bool:
         hpath, fs = _fs(self.spark, self.path(name))
         return bool(fs.exists(hpath))
+
+
+def study_store(spark: SparkSession, folder: str, part: str = "tables") -> Store:
+    """The one store of the study in ``folder``: each load adds versions there, and readers take the newest."""
+    study = f"{os.path.basename(folder.rstrip('/'))}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+    return Store(spark, os.path.join(default_root(spark), "studies", study, part))

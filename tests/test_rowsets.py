@@ -63,10 +63,19 @@ def test_category_beside_other_column_keeps_people_with_null(two_extracts):
 
 def test_overlapping_categories_give_one_row_each_or_fail(two_extracts):
     spec = {"cat": {"sql": {2: "c41_0_0 = '2'", 9: "c14_0_0 > 50"}}}
-    out = two_extracts.section(spec)
+    out = two_extracts.section(spec, overlap="all")
     assert rows(out, "eid", "cat") == [(1, 2), (1, 9), (2, 9), (3, 2)]
     with pytest.raises(Exception):
-        two_extracts.section(spec, overlap="error").collect()
+        two_extracts.section(spec).collect()
+
+
+def test_column_of_conditions_and_codes_gives_distinct_values(two_extracts):
+    spec = {"risk": {"sql": {1: "c41_0_0 = '2'", 5: "c14_0_0 > 65"}, "case_control": {210: {"coding": "1201"}}}}
+    out = two_extracts.section(spec, filters=["c14_0_0 >= 45"], overlap="all")
+    # Person 3 is 1 by both branches; 1 and 2 are controls of the second branch.
+    assert rows(out, "eid", "risk") == [(1, 0), (1, 1), (2, 0), (2, 5), (3, 1)]
+    with pytest.raises(Exception, match="several categories"):
+        two_extracts.section(spec, filters=["c14_0_0 >= 45"]).collect()
 
 
 def test_event_subquery_and_not_in(two_extracts):
