@@ -26,8 +26,8 @@ from cohortkit.llm import words
 # Documents to a shard. Larger shards leave less room unused, smaller ones spread over more tasks.
 SHARD_DOCS = 20_000
 # Word slices for tokenising, and how many words are remembered between them.
-SLICE_BYTES = 1 << 21
-REMEMBERED = 200_000
+SLICE_BYTES = 1 << 19
+REMEMBERED = 100_000
 
 
 class WordTokenizer:
