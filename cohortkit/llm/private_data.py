@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import row_key, settle
 
-_OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _DIGITS = "regexp_replace(found, '[^0-9]', '')"
 # Every second digit from the right counts double, less nine if above nine; the sum ends in zero.
 _LUHN = f"""aggregate(transform(split(reverse({_DIGITS}), ''), (d, i) -> if(i % 2 = 0, int(d), int(d) * 2 - if(int(d) > 4, 9, 0))),

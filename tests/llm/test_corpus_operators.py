@@ -179,6 +179,16 @@ def test_personal_data_with_exact_places(spark):
     assert rows[1]["spans"] == rows[2]["spans"] == "" and rows[3]["n_email"] == 1
 
 
+def test_addresses_with_parts_of_zero(spark):
+    # Made-up text; the last four are no addresses.
+    good = ["10.0.0.1", "0.0.0.0", "1.2.3.00", "127.0.0.1", "255.255.255.0", "010.000.0.001"]
+    text = " ".join([*good, "256.0.0.1", "0.0.0.0256", "10.0.0", "1.300.0.0"])
+    row = private_data.private_data(documents(spark, [text])).first()
+    ends = [(text.index(a), text.index(a) + len(a)) for a in good]
+    assert row["n_ip"] == len(good)
+    assert row["base_sha256"] == hashlib.sha256(",".join(f"ip:{s}:{e}" for s, e in ends).encode()).hexdigest()
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(2000, 16))
