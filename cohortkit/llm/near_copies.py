@@ -1,9 +1,10 @@
 """Near copies: documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Each document gets a ProbMinHash signature. Its shingles, weighted by how often they occur, send arrivals to random places of the
-signature at the rate of their weights, and the first arrival holds a place. Arrivals later than the last place's holder
-can't matter, so drawing stops there. Two signatures agree in a place with the probability Jaccard similarity of their
-documents. Documents that agree in a whole band of places are candidates, and candidates are verified on their full sets.
+Each document gets a ProbMinHash signature. Its shingles send arrivals to random places of the signature at the rate of their
+weights, and the first arrival holds a place. Arrivals later than the last place's holder can't matter, so drawing stops
+there. Where all shingles weigh the same, two signatures agree in a place with a probability that is the Jaccard similarity of
+their sets. Documents with repeated shingles get a second signature, weighted by how often each occurs. Documents that agree in
+a whole band of places of either signature are candidates, and candidates are verified on their full sets.
 
 Groups of thousands of copies don't lead to all their pairs. Documents with the same shingles are one class. In each band's
 bucket, all are first compared with the one that shares most buckets; only those that stay apart are then compared with the others.
@@ -60,7 +61,7 @@ def signatures(own: np.ndarray, shingle: np.ndarray, weight: np.ndarray, docs: i
         draws = several[own[live]]
         element = np.repeat(live, draws)
         begin = np.cumsum(draws) - draws
-        number = np.arange(len(element)) - np.repeat(begin, draws) + step * 64
+        number = np.arange(len(element)) - np.repeat(begin, draws) + step * np.repeat(draws, draws)
         random = mix(shingle[element] + (number.astype(U64) + U64(1)) * U64(0x9E3779B97F4A7C15))
         wait = -np.log(((random >> U64(11)).astype(np.float64) + 0.5) / 2.0**53) / weight[element]
         sums = np.cumsum(wait)
@@ -96,23 +97,36 @@ def _may_be_similar(similarity: float) -> str:
     return f"{differ} <= {most}"
 
 
+def _bands(held: np.ndarray) -> np.ndarray:
+    """A hash of each band of the signatures."""
+    held = held.reshape(len(held), BANDS, BAND_PLACES)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=U64), held.shape[:2])
+    for i in range(BAND_PLACES):
+        bands = combine(bands, held[:, :, i])
+    return bands
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each text with words: a hash of its set of shingles, its bands and its sketch."""
     for batch in batches:
         for part in hashed_words(batch.column(1), SLICE_BYTES):
             docs = len(part.bounds) - 1
             own, shingle, weight = shingles(part.hashes, part.bounds)
-            places = signatures(own, shingle, weight, docs, BANDS * BAND_PLACES)
-            held = places.reshape(docs, BANDS, BAND_PLACES)
-            bands = np.broadcast_to(np.arange(BANDS, dtype=U64), (docs, BANDS))
-            for i in range(BAND_PLACES):
-                bands = combine(bands, held[:, :, i])
+            places = signatures(own, shingle, np.ones(len(own)), docs, BANDS * BAND_PLACES)
+            bands = np.tile(_bands(places), 2)
+            repeats = np.bincount(own[weight > 1], minlength=docs) > 0
+            rows = repeats[own]
+            weighted = signatures((np.cumsum(repeats) - 1)[own[rows]], shingle[rows], weight[rows], repeats.sum(), BANDS * BAND_PLACES)
+            bands[repeats, BANDS:] = _bands(weighted)
+            # Both signatures of a text can have the same band, which counts once.
+            fresh = np.hstack([np.ones((docs, BANDS), bool), bands[:, BANDS:] != bands[:, :BANDS]])
             content = np.zeros(docs, U64)
             np.add.at(content, own, mix(shingle))
             filled = np.flatnonzero(np.diff(part.bounds))
+            sketch = _sketch(places)
             lists = [
-                pa.ListArray.from_arrays(pa.array(np.arange(len(filled) + 1) * rows.shape[1], pa.int32()), pa.array(rows[filled].ravel()))
-                for rows in (bands.view(np.int64), _sketch(places))
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept[filled].sum(1))), pa.int32()), pa.array(values[filled][kept[filled]]))
+                for values, kept in ((bands.view(np.int64), fresh), (sketch, np.ones(sketch.shape, bool)))
             ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(filled + part.first_text)), pa.array(content[filled].view(np.int64)), *lists], names=["id", "content", "bands", "sketch"]

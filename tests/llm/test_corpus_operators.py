@@ -118,6 +118,29 @@ def test_near_copies_match_comparison_of_all_pairs(spark, prose):
     assert {r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_near_copies_that_differ_in_how_often_a_line_repeats(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(5):
+        words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(204)]
+        texts += [" ".join(words), " ".join(words[:110] + words[100:110] * 40 + words[110:])]
+    groups = {r["doc_id"]: r["group_id"] for r in near_copies.near_copies(documents(spark, texts)).collect()}
+    assert groups == {i: i - i % 2 for i in range(10)}
+
+
+def test_signatures_agree_as_often_as_sets():
+    # The sizes lie on either side of those at which more arrivals are drawn at once.
+    for size in (90, 225, 450):
+        sets = [np.arange(size - 8, dtype=np.uint64), np.arange(size + 8, dtype=np.uint64)]
+        rng = np.random.default_rng(size)
+        agree = []
+        for salt in rng.integers(0, 2**63, 20, dtype=np.uint64):
+            own = np.repeat([0, 1], [len(s) for s in sets])
+            held = near_copies.signatures(own, near_copies.mix(np.concatenate(sets) + salt), np.ones(len(own)), 2, 450)
+            agree.append((held[0] == held[1]).mean())
+        assert np.mean(agree) == pytest.approx((size - 8) / (size + 8), abs=0.02)
+
+
 def test_packing_is_gapless_and_keeps_the_tokenizer_s_ids(spark, prose):
     from tokenizers import Tokenizer
 
