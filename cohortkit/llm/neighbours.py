@@ -20,6 +20,8 @@ SHARD_VECTORS = 8192
 QUERY_BLOCK = 1024
 # Links of a node (twice as many on the lowest level), and how many candidates a search keeps while building and querying.
 LINKS, BUILD_WIDTH, SEARCH_WIDTH = 16, 64, 128
+# Inner products of unit vectors that differ by less are equal but for rounding.
+ROUNDING = 1e-6
 
 
 class Graph:
@@ -49,19 +51,21 @@ class Graph:
                 links[new] = cls._choose(vectors, new, near, links.shape[1])
                 cls._link_back(vectors, links, new)
                 done = new[-1] + 1
-            graph.levels.append(links)
+            # A ring through all nodes keeps each of them within reach, also where many are equally near.
+            ring = np.roll(np.arange(size, dtype=np.int32), -1)
+            graph.levels.append(np.column_stack([links, np.where((links == ring[:, None]).any(1), -1, ring)]))
         return graph
 
     @staticmethod
     def _choose(vectors: np.ndarray, nodes: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
-        """Up to ``count`` links for each node: the nearest candidates that are nearer to it than to any link chosen before."""
+        """Up to ``count`` links for each node: the nearest candidates that are no nearer to any link chosen before."""
         score = np.where(near >= 0, np.einsum("nkd,nd->nk", vectors[near], vectors[nodes]), -np.inf)
         keep = np.argsort(-score, axis=1, kind="stable")[:, :BUILD_WIDTH]
         near, score = np.take_along_axis(near, keep, 1), np.take_along_axis(score, keep, 1)
         between = vectors[near] @ vectors[near].transpose(0, 2, 1)
         chosen = np.zeros(near.shape, bool)
         for j in range(near.shape[1]):
-            hidden = (chosen & (between[:, j] >= score[:, j, None])).any(1)
+            hidden = (chosen & (between[:, j] > score[:, j, None] + ROUNDING)).any(1)
             chosen[:, j] = ~hidden & (score[:, j] > -np.inf) & (chosen.sum(1) < count)
         order = np.argsort(~chosen, axis=1, kind="stable")[:, :count]
         links = np.where(np.take_along_axis(chosen, order, 1), np.take_along_axis(near, order, 1), -1)
@@ -153,8 +157,8 @@ def _search_shard(row, k: int) -> pd.DataFrame:
     squares = (vectors**2).sum(1)
     unit = np.hstack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]]) / np.sqrt(squares.max())
     levels, nodes = [], len(vectors)
-    for depth, level in enumerate(reversed(row["levels"])):
-        levels.insert(0, np.frombuffer(level, np.int32).reshape(nodes, LINKS if depth else 2 * LINKS))
+    for level in reversed(row["levels"]):
+        levels.insert(0, np.frombuffer(level, np.int32).reshape(nodes, -1))
         nodes //= LINKS
     queries = np.stack([np.asarray(q["vector"], np.float64) for q in row["queries"]])
     own = np.array([q["id"] for q in row["queries"]], np.int64)

@@ -230,6 +230,13 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 2000 and {r["query_id"] for r in found} == set(range(0, 2000, 20))
 
 
+@pytest.mark.parametrize("count", [3, 40, 64, 120])
+def test_neighbours_that_are_equally_near(spark, count):
+    found = neighbours.nearest_vectors(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(np.eye(count))], "vec_id long, embedding array<double>")).collect()
+    expected = {(q, rank + 1, i, 0.0) for q in range(0, count, 20) for rank, i in enumerate([i for i in range(count) if i != q][:20])}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for result in (
