@@ -2,7 +2,8 @@
 
 A vocabulary made from ordinary text needs about one token for every four characters of prose or code, but one for
 one or two characters of a random string. Long runs of key characters with such a low ratio are reported unless they
-are of a kind that looks random and is no secret: digests, UUIDs and plain numbers.
+are of a kind that looks random and is no secret: digests, UUIDs and plain numbers. Runs without digits can be names or paths whose words
+are joined by marks, each of which costs a token; there only the letters count.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ KNOWN = {
     "hex": (re.compile("(?<![0-9a-f])[0-9a-f]{24,}"), 0, 24),
 }
 RUN = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{RUN_CHARS},}}")
+LETTERS = re.compile("[A-Za-z]+")
 HARMLESS = re.compile(
     r"(?:[0-9a-f]+|[0-9A-F]+)"  # digests; lower-case ones have a kind of their own
     r"|(?i:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"  # UUIDs
@@ -59,9 +61,9 @@ def secret_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float
     ]
     for m in RUN.finditer(text):
         run = m.group()
-        mixed = any(map(str.isdigit, run)) and any(map(str.isalpha, run))
-        if mixed and not HARMLESS.fullmatch(run) and not any(s < m.end() and m.start() < e for _, s, e in found):
-            if len(run) <= chars_per_token * len(encoding.encode_ordinary(run)):
+        if not HARMLESS.fullmatch(run) and not any(s < m.end() and m.start() < e for _, s, e in found):
+            parts = [run] if any(map(str.isdigit, run)) else LETTERS.findall(run)
+            if sum(map(len, parts)) <= chars_per_token * sum(len(encoding.encode_ordinary(part)) for part in parts):
                 found.append(("random", m.start(), m.end()))
     order = [*KNOWN, "random"]
     return sorted(found, key=lambda span: (span[1], order.index(span[0])))

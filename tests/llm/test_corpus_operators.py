@@ -194,6 +194,15 @@ def test_secrets_of_each_kind(spark):
     assert rows[1]["spans"] == rows[2]["spans"] == "" and rows[1]["base_sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_runs_without_digits(spark):
+    # Made-up keys, then ordinary names, a path and a rule.
+    keys = ["xKvfQwmZrvBsnTqwLpgRjhYc", "QZXKVJWPHGTRBNMQLDFZ", "qzxkvjwphgtrbnmqldfzwv", "hT+vQzKx/RbWmJpLgYcN=="]
+    clean = ["ordinarywordsputtogether", "Donaudampfschifffahrtsgesellschaft", "MAXIMUM_NUMBER_OF_RETRIES", "usr/share/doc/packages/readme", "state-of-the-art-methods", "-" * 40]
+    text = " ".join([*keys, *clean])
+    row = secret_scan.secrets_in_documents(documents(spark, [text])).first()
+    assert row["spans"] == ",".join(f"random:{text.index(k)}:{text.index(k) + len(k)}" for k in keys)
+
+
 def test_personal_data_with_exact_places(spark):
     text = "\U0001F600 a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111, +1 (988) 555-2485, 12--34"
     rows = {r["doc_id"]: r for r in private_data.private_data(documents(spark, [text, None, "", "@" * 3000 + "a.b@c.d" + ".a" * 20_000])).collect()}
