@@ -89,14 +89,33 @@ def test_removed_windows_match_a_scan_of_all_windows(spark, prose):
         assert {r["id"]: tuple(r)[1:] for r in rows} == expected
 
 
+def test_shared_passages_around_a_standard_paragraph(spark):
+    rng = random.Random(4)
+
+    def some(count):
+        return ["".join(rng.choices("abcdefgh", k=6)) for _ in range(count)]
+
+    standard = some(40)
+    texts = [some(60) + standard + some(60) for _ in range(150)]
+    for i in range(0, 20, 2):
+        texts[i + 1][40:60] = texts[i][40:60]
+    # One document alone repeats a passage.
+    texts.append([*some(20), *(own := some(20) + standard), *some(60), *own, *some(60), *own])
+    check_shared_passages(spark, [" ".join(t) for t in texts])
+
+
 def test_shared_passages_cover_all_repeated_windows(spark, prose):
+    check_shared_passages(spark, prose)
+
+
+def check_shared_passages(spark, texts):
     where = {}
-    for i, text in enumerate(prose):
+    for i, text in enumerate(texts):
         words = WORD.findall(text or "")
         for s in range(len(words) - 49):
             where.setdefault(tuple(words[s : s + 50]), []).append((i, s))
     expected = {(i, s + k) for places in where.values() if len({i for i, _ in places}) > 1 for i, s in places for k in range(50)}
-    rows = passages.shared_passages(documents(spark, prose)).collect()
+    rows = passages.shared_passages(documents(spark, texts)).collect()
     assert {(r["doc_id"], k) for r in rows for k in range(r["start_word"], r["end_word"])} == expected
     assert all(r["other_doc_id"] != r["doc_id"] for r in rows)
 
