@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.llm import exact_copies as exact
-from cohortkit.llm import language, mixing, near_copies as near, neighbours, packing, passages, private_data as private, secret_scan, windows
+from cohortkit.llm import language, mixing, near_copies as near, neighbours, packing, passages, private_data as private, secret_scan, token_alignment as alignment, toxicity, windows
 from cohortkit.llm.tables import read_corpus
 
 
@@ -57,3 +57,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document."""
     return language.predicted_languages(read_corpus(spark, folder))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is."""
+    return toxicity.toxic_documents(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in each document."""
+    return alignment.token_alignment(read_corpus(spark, folder))
