@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, placed in sequences of 2048; the vocabulary is in the folder TOKENIZER_DIR."""
-    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048)
+    """Token ids (16 bits each) of all documents, placed in sequences of 2048; the vocabulary is in the folder TOKENIZER_DIR."""
+    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048, id_bytes=2)
 
 
 STAGES = [
