@@ -37,3 +37,21 @@ def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     missing id stay apart. Rows that repeat both count as one document."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return F.struct(F.col(id_col).alias("id"), F.length(text).alias("size"), F.xxhash64(text).alias("mark"))
+
+
+# A sieve has so many bitmaps of 32,768 bits: 16 MB at most, whatever it was made from.
+SIEVE_BITMAPS = 4096
+
+
+def sifted(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: false only where the row's ``mark`` (a 64-bit hash) is not among ``marks``.
+
+    The marks are folded into bitmaps of a fixed total size, so they can be broadcast however many there are. Rows that are
+    surely not meant need no shuffle then; for the others an exact join has to follow.
+    """
+    bucket, bit = F.pmod("mark", F.lit(SIEVE_BITMAPS)), F.pmod(F.shiftright("mark", 12), F.lit(32_768))
+    bitmaps = marks.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    place = rows.withColumns({"_bucket": bucket, "_bit": bit.cast("int")})
+    byte = F.expr("cast(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10) as int)")
+    maybe = F.coalesce(F.getbit(byte, F.col("_bit") % 8) == 1, F.lit(False))
+    return place.join(F.broadcast(bitmaps), "_bucket", "left").withColumn("maybe", maybe).drop("_bucket", "_bit", "_bits")

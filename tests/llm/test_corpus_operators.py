@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.llm import exact_copies, language, mixing, near_copies, neighbours, packing, passages, private_data, secret_scan, windows
+from cohortkit.llm.tables import sifted
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, name string, size long"
@@ -56,6 +57,21 @@ def test_exact_copies_match_comparison_of_texts(spark, prose):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(best.values())
 
 
+def test_one_of_repeated_rows_stays(spark):
+    docs = documents(spark, ["Said twice.", "Said once.", "Said  twice."]).union(documents(spark, ["Said twice.", "Said once."]))
+    got = exact_copies.exact_copies(docs).collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in got) == [
+        (0, 2, 3, False), (0, 2, 3, False), (1, 1, 2, False), (1, 1, 2, True), (2, 2, 3, True)
+    ]
+    assert sorted(r["doc_id"] for r in exact_copies.drop_exact_copies(docs).collect()) == [1, 2]
+
+
+def test_sieve_never_hides_a_mark(spark):
+    marks = spark.range(0, 3000, 3).select(F.xxhash64("id").alias("mark"))
+    got = sifted(spark.range(3000).withColumn("mark", F.xxhash64("id")), marks).collect()
+    assert len(got) == 3000 and all(r["maybe"] for r in got if r["id"] % 3 == 0) and sum(r["maybe"] for r in got) < 1010
+
+
 def test_mix_meets_targets_to_the_word(spark, prose):
     docs = documents(spark, prose).union(documents(spark, prose[:4]))
     mixed = mixing.mixed_words(docs, (5, 2, 1), share=1.5).select("doc.source", "size", "source_size", "target", "taken").collect()
