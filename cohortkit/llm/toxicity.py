@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.language import held_out
+from cohortkit.llm.tables import settle
 
 # Documents to learn from for each label (more or fewer by chance), and how many terms are kept of those that pass the test below.
 TRAINING_DOCS = 5000
@@ -204,18 +205,20 @@ class ToxicityModel:
         return [*sorted(known.in_text(text)), *(len(self.numbers) + i for i in _patterns_in(text))]
 
 
-def learn_toxicity(labelled: DataFrame, docs_per_label: int = TRAINING_DOCS) -> ToxicityModel:
-    """A model from rows of ``text`` and ``toxic`` (0 or 1); rows without either are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, docs_per_label: int = TRAINING_DOCS) -> ToxicityModel:
+    """A model from documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1); documents without either are left out.
 
-    It learns from ``docs_per_label`` documents of each label, chosen by a hash of their text. The driver gets the strongest terms and,
-    for each of these documents, the numbers of the terms in it.
+    It learns from ``docs_per_label`` documents of each label, chosen by a hash of their id. The driver gets the strongest terms and,
+    for each of these documents, the numbers of the terms in it. Of repeated labels the highest counts.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    found = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    found = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if set(found) != {0, 1}:
         return ToxicityModel({}, np.array([0.0] * len(PATTERNS) + [-500.0 if 1 not in found else 500.0]))
     share = F.when(F.col("toxic") == 1, min(1.0, docs_per_label / found[1])).otherwise(min(1.0, docs_per_label / found[0]))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    # As many rows as the sample has documents, so every task can have them and no text is shuffled.
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = settle(docs.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     sizes = {0: 0, 1: 0} | {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     terms = informative_terms(sample, sizes)
     model = ToxicityModel({term: i for i, (term, _) in enumerate(terms)}, np.zeros(len(terms) + len(PATTERNS) + 1))
@@ -258,8 +261,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """How toxic each document is, learned from the labels of those that are not held out. Of repeated labels the highest counts."""
-    known = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = learn_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    """How toxic each document is, learned from the labels of those that are not held out."""
+    model = learn_toxicity(docs.select("doc_id", "text"), labels.where(~held_out()))
     scored = score_toxicity(docs.select("doc_id", "text", held_out().alias("held_out")), model)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
