@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.operators import variants as var
-from cohortkit.plans.phenotype_jobs import QC_EXCLUSIONS_SQL, qc_cohort
+from cohortkit.operators.association import association_scan
+from cohortkit.plans.phenotype_jobs import QC_COHORT_FILTERS, QC_EXCLUSIONS_SQL, qc_cohort, qc_study
 from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources import indexed_genotypes as indexed
@@ -126,6 +127,19 @@ def cohort_dosages(spark: SparkSession, folder: str) -> DataFrame:
     return probs.select("file_ordinal", "eid", geno.dosage(F.col("ab"), F.col("bb")).alias("dosage"))
 
 
+# Covariates of association scans: sex, age at the first visit and ten ancestry components.
+SCAN_COVARIATES = {"sex": "try_cast(c11_0_0 as double)", "age": "c14_0_0"} | {f"pc{i}": f"cpc{i}_0_0" for i in range(1, 11)}
+
+
+def variant_association_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """How height goes with the dosage of every variant in the QC cohort, adjusted for sex, age and ancestry."""
+    columns = {"height": "c25_0_0"} | SCAN_COVARIATES
+    people = qc_study(spark, folder).query([f"{text} as {name}" for name, text in columns.items()], filters=QC_COHORT_FILTERS)
+    slots = geno.sample_slots(samples_of(spark, folder))
+    scan = association_scan(calls_of(spark, folder), slots, people, "height", list(SCAN_COVARIATES))
+    return study_store(spark, folder).write(scan, "height_scan", sort_by=["file_ordinal"])
+
+
 # DuckDB statements of the results above, over the raw tables, as independent checks.
 
 SLOTS_SQL = """

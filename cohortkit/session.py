@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The folder that local sessions without the setting share.
+_own_folders: list[str] = []
+
 
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, app_name: str = "cohortkit", driver_memory: str = "8g"
@@ -49,7 +52,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="cohortkit-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if not _own_folders:
+        _own_folders.append(tempfile.mkdtemp(prefix="cohortkit-ckpt-"))
+    spark.sparkContext.setCheckpointDir(_own_folders[0])
+    return _own_folders[0]
