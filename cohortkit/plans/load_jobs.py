@@ -33,12 +33,12 @@ def load_study(study: Study, store: Store) -> DataFrame:
     """Whole load: validate and type every extract, publish typed tables, side tables, catalog,
     participants and events.
 
-    Every cell is checked against its declared type while the typed tables are written, so the first
-    bad cell fails the load. The written copies are then checked for NULL or repeated ids (reading only
+    Every cell, also of columns that another extract owns, is checked against its declared type while the typed tables are
+    written, so the first bad cell fails the load. The written copies are then checked for NULL or repeated ids (reading only
     their eid column), and nothing is published unless every check passes.
     """
     typed = {
-        name: store.write(study.typed(name), name, sort_by=["eid"], publish=False) for name in study.extract_names
+        name: store.write(study.validated(name), name, sort_by=["eid"], publish=False) for name in study.extract_names
     }
     for name, table in typed.items():
         require_unique(table.select("eid"), ["eid"], name)

@@ -274,6 +274,16 @@ class Study:
             keep = [c for c in keep if c in wanted]
         return ex.typed_extract(raw, name, types, keep=keep)
 
+    def validated(self, name: str) -> DataFrame:
+        """``typed(name)``, which also fails on a bad cell in a column that another extract owns."""
+        rows = [r for r in self.catalog_rows() if r["table_name"] == name]
+        declared = F.regexp_replace("udi", ex.UDI_PATTERN, "c$1_$2_$3").alias("column_name")
+        own = self.dictionary().where(F.col("dataset") == name).select(declared, "type").collect()
+        types = {r["column_name"]: r["type"] for r in own} | {r["column_name"]: r["type"] for r in rows}
+        keep = [r["column_name"] for r in rows]
+        raw = self.raw_extract(name)
+        return ex.typed_extract(raw, name, types, keep, check=[c for c in raw.columns if c != "eid" and c not in set(keep)])
+
     def typed_extracts(self) -> dict[str, DataFrame]:
         return {name: self.typed(name) for name in self.extract_names}
 

@@ -28,7 +28,7 @@ DECLARED_TO_SPARK = {
 _CELL_PATTERNS = {
     "int": r"^[+-]?[0-9]+\z",
     "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
-    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z",
+    "timestamp_ntz": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]{2}:[0-9]{2}:[0-9]{2})?\z",
 }
 
 # A data-coding reference inside a dictionary description, with or without its link.
@@ -105,17 +105,31 @@ def typed_cell_sql(name: str, spark_type: str, where: str) -> str:
     )
 
 
-def typed_extract(raw: DataFrame, dataset: str, types: dict[str, str], keep: Sequence[str] | None = None) -> DataFrame:
+def _fault_sql(name: str, spark_type: str, where: str) -> str:
+    """SQL for what is wrong with a cell, or NULL."""
+    q = _quoted(name)
+    good = f"{q} RLIKE {_sql_text(_CELL_PATTERNS[spark_type])} AND try_cast({q} AS {spark_type}) IS NOT NULL"
+    message = _sql_text(f"cell of {where} does not parse as {spark_type} for eid ")
+    return f"CASE WHEN ({null_cell_sql(name)}) IS NOT NULL AND NOT ({good}) THEN concat({message}, CAST(eid AS STRING), ': ', {q}) END"
+
+
+def typed_extract(raw: DataFrame, dataset: str, types: dict[str, str], keep: Sequence[str] | None = None, check: Sequence[str] = ()) -> DataFrame:
     """One ``select`` typing every kept column of a raw extract by its declared type.
 
     ``types`` maps column name to declared dictionary type; unlisted columns are text. ``keep`` restricts
-    the output to the columns this extract owns after merging (default: all).
+    the output to the columns this extract owns after merging (default: all). Cells of the columns in ``check`` are
+    checked too but left out: a person with a bad one fails like one with a bad cell that is kept.
     """
     names = [c for c in raw.columns if c != "eid"]
     if keep is not None:
         wanted = set(keep)
         names = [c for c in names if c in wanted]
-    exprs = ["CAST(eid AS BIGINT) AS eid"]
+    faults = [_fault_sql(c, spark_type_of(types.get(c)), f"{dataset}.{c}") for c in check if spark_type_of(types.get(c)) != "string"]
+    eid = "CAST(eid AS BIGINT)"
+    if faults:
+        fault = f"coalesce({', '.join(faults)})"
+        eid = f"CASE WHEN {fault} IS NULL THEN {eid} ELSE CAST(raise_error({fault}) AS BIGINT) END"
+    exprs = [f"{eid} AS eid"]
     for name in names:
         sql = typed_cell_sql(name, spark_type_of(types.get(name)), f"{dataset}.{name}")
         exprs.append(f"{sql} AS {_quoted(name)}")

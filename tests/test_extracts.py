@@ -36,7 +36,7 @@ def test_typed_cells(spark):
     assert all(r[2][c] is None for c in "abcd")
 
 
-@pytest.mark.parametrize("declared,cell", [("Integer", "1.5"), ("Integer", "12a"), ("Continuous", "abc"), ("Date", "12/11/2008")])
+@pytest.mark.parametrize("declared,cell", [("Integer", "1.5"), ("Integer", "12a"), ("Continuous", "abc"), ("Date", "12/11/2008"), ("Time", "2001-01-01 10:00:00"), ("Time", "2001-01-01T10:00:00.5")])
 def test_bad_cell_fails(spark, declared, cell):
     raw = raw_extract(spark, ["a"], [(7, cell)])
     with pytest.raises(Exception, match="does not parse"):
@@ -74,3 +74,16 @@ def test_non_multiple_fields_give_no_events(spark):
 
 def test_participants_union(two_extracts):
     assert sorted(r["eid"] for r in two_extracts.participants().collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_cells_of_losing_columns_are_checked(spark):
+    dictionary = dictionary_rows(spark, [("x", "1-0.0", "Integer", "s"), ("y", "1-0.0", "Integer", "s")])
+    first = raw_extract(spark, ["c1_0_0"], [(1, "5")])
+    for cell, good in (("7", True), ("", True), ("abc", False)):
+        study = Study(spark, [("x", first), ("y", raw_extract(spark, ["c1_0_0"], [(2, cell)]))], dictionary)
+        assert study.validated("y").columns == ["eid"] and study.validated("x").columns == ["eid", "c1_0_0"]
+        if good:
+            assert [r["eid"] for r in study.validated("y").collect()] == [2]
+        else:
+            with pytest.raises(Exception, match="does not parse"):
+                study.validated("y").collect()

@@ -77,6 +77,22 @@ def test_merged_study_takes_a_column_from_one_dataset(spark, files):
     assert sorted((r["eid"], r["field_id"], r["event"]) for r in events.collect()) == [(1, 6, "1"), (2, 6, "2")]
 
 
+def test_columns_belong_to_files_that_have_them(spark):
+    both = page((5, 1, "Continuous"), (6, 1, "Integer"))
+    rows = [
+        (1, "set9_a.csv", None, b"eid,5-0.0\n1,2.5\n2,3.5\n", both),
+        (2, "set9_b.csv", None, b"eid,6-0.0\n1,7\n", both),
+        (3, "set4.csv", None, b"eid,6-0.0\n1,8\n3,9\n", both),
+        (4, "set3.csv", None, b"eid,5-0.0\n3,4.5\n", both),
+    ]
+    merged, _ = merged_study(spark.createDataFrame(rows, FILES), Store(spark, tempfile.mkdtemp(prefix="cohortkit-test-")))
+    # Two pieces of the newest dataset share a person; the older datasets own nothing.
+    assert sorted((r["eid"], r["c5_0_0"], r["c6_0_0"]) for r in merged.collect()) == [(1, 2.5, 7), (2, 3.5, None), (3, None, None)]
+    merged, _ = merged_study(spark.createDataFrame([rows[0], *rows[2:]], FILES), Store(spark, tempfile.mkdtemp(prefix="cohortkit-test-")))
+    # The newest page lists field 6, but its file lacks it.
+    assert sorted((r["eid"], r["c5_0_0"], r["c6_0_0"]) for r in merged.collect()) == [(1, 2.5, 8), (2, 3.5, None), (3, None, 9)]
+
+
 def genotype_inputs(spark):
     """Chromosome 1 in format 1.2 and chromosome 2 in format 1.1, with three samples; the last one's call is missing."""
     probs = np.array([[1, 0, 0], [0.2, 0.4, 0.4], [np.nan] * 3])
