@@ -25,20 +25,26 @@ def _named(parts: DataFrame, columns: list[str]) -> DataFrame:
     return parts.join(names, columns).drop(*columns)
 
 
+def _blocks(texts: DataFrame, block_chars: int) -> DataFrame:
+    """``row``, its number of blocks ``n``, and each ``block`` with its ``place``. An empty text has one empty block."""
+    bare = F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACE}]+", "")
+    blocks = F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
+    cut = texts.select("row", bare.alias("bare")).select("row", F.when(F.col("bare") == "", F.array(F.lit(""))).otherwise(blocks).alias("blocks"))
+    return cut.select("row", F.size("blocks").alias("n"), F.posexplode("blocks").alias("place", "block"))
+
+
 def document_names(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``row`` (see ``row_key``), ``level`` and ``name`` of every document that may have a copy.
 
     Documents are equal exactly if they agree in ``level`` and ``name``. Null texts count as empty ones, and
     all empty texts are equal. A document of ``n`` blocks takes log2(n) steps after the first.
     """
-    bare = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), f"[{SPACE}]+", "")
-    blocks = F.regexp_extract_all("bare", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0))
-    texts = docs.select(row_key(id_col, text_col).alias("row"), bare.alias("bare")).select(
-        "row", F.when(F.col("bare") == "", F.array(F.lit(""))).otherwise(blocks).alias("blocks")
-    )
-    parts = texts.select("row", F.size("blocks").alias("n"), F.posexplode("blocks").alias("place", "block")).withColumn("mark", F.xxhash64("block"))
-    repeated = settle(parts.groupBy("mark").count().where("count > 1").select("mark"))
-    named = settle(_named(settle(sifted(parts, repeated).where("maybe").drop("maybe")), ["mark", "block"]))
+    texts = docs.select(row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    hashed = settle(_blocks(texts, block_chars).select("row", "n", F.xxhash64("block").alias("mark")))
+    repeated = hashed.groupBy("mark").count().where("count > 1").select("mark")
+    suspects = hashed.join(repeated, "mark").groupBy("row", "n").count().where("count >= n").select(F.xxhash64("row").alias("mark"))
+    left = sifted(texts.withColumn("mark", F.xxhash64("row")), settle(suspects)).where("maybe").select("row", "text")
+    named = settle(_named(settle(_blocks(left, block_chars)), ["block"]))
     done, level = [], 0
     while True:
         done.append(named.where("n = 1").select("row", F.lit(level).alias("level"), "name"))
