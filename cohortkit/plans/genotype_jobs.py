@@ -12,6 +12,7 @@ from cohortkit.plans.phenotype_jobs import QC_COHORT_FILTERS, QC_EXCLUSIONS_SQL,
 from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources import indexed_genotypes as indexed
+from cohortkit.sources.genotype_ranges import cut_ids
 from cohortkit.sources.store import Store, fresh_folder, study_store
 from cohortkit.sources.tables import read_table
 
@@ -109,6 +110,17 @@ def genotype_region_requests(spark: SparkSession, folder: str) -> DataFrame:
     return study_store(spark, folder).write(written, "region_files")
 
 
+def genotype_id_files(ids: DataFrame, listing: DataFrame, index: DataFrame, root: str) -> DataFrame:
+    """A genotype file for each of the chromosomes 1 to 22 and each sample block with the variants named in ``ids`` (column ``rsid``).
+
+    The received files lie under ``<root>/<sample_block>/``; they are copied by byte ranges, never decoded. Missing chromosomes are reported.
+    """
+    spark = ids.sparkSession
+    chromosomes = spark.range(1, 23).select(F.col("id").cast("int").alias("chromosome"))
+    written = cut_ids(ids, chromosomes, listing, index, root, fresh_folder(spark, "id_files"))
+    return Store(spark, fresh_folder(spark, "id_requests")).write(written.drop("request"), "id_files")
+
+
 def variant_allele_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per variant: samples, called samples, alternate allele frequency and call rate."""
     return geno.variant_allele_stats(calls_of(spark, folder))

@@ -12,9 +12,11 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +73,9 @@ def decode_variant(block: bytes, layout: int, compressed: bool) -> tuple[dict, n
     return dict(zip(DESCRIPTORS, (chromosome, position, rsid, snpid, allele1, allele2, n))), probs, missing
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def decode_variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of DECODED from ``file_id``, ``file_start_position``, ``sample_block``, the ``flags`` of the file and the bytes of a ``variant``."""
+
     def batch_of(rows: list[dict], probs: list[np.ndarray], missing: list[np.ndarray]) -> pa.RecordBatch:
         flat = pa.array(np.concatenate(probs).ravel().astype(np.float32), mask=np.repeat(np.concatenate(missing), 3))
         bounds = np.cumsum([0, *(p.size for p in probs)])
@@ -110,18 +114,36 @@ def read_indexed(files: DataFrame, index: DataFrame) -> DataFrame:
         "file_id", F.col("e.start").alias("file_start_position"), "sample_block", "flags",
         F.substring("content", F.col("e.start").cast("int") + 1, F.col("e.size").cast("int")).alias("variant"),
     )
-    return variants.mapInArrow(_decode, DECODED)
+    return variants.mapInArrow(decode_variants, DECODED)
 
 
-def write_shared(path: str, parts: list[bytes]) -> None:
-    """Write a file whole or not at all, to any file system that all executors share."""
-    system, name = FileSystem.from_uri(re.sub("^file:/+", "/", path))
-    system.create_dir(name.rpartition("/")[0])
-    unfinished = f"{name}.{uuid.uuid4().hex}"
+def shared_file(path: str) -> tuple[FileSystem, str]:
+    """The file system that holds a path, and the path's name there."""
+    return FileSystem.from_uri(re.sub("^file:/+", "/", path))
+
+
+@contextmanager
+def whole_file(path: str) -> Iterator[NativeFile]:
+    """A stream to a file on any file system that all executors share. The file gets its name only once it is whole, so a task that
+    fails or runs twice leaves no part of it."""
+    system, name = shared_file(path)
+    folder = name.rpartition("/")[0]
+    system.create_dir(folder)
+    unfinished = f"{folder}/_{uuid.uuid4().hex}"
     with system.open_output_stream(unfinished) as out:
+        try:
+            yield out
+        except BaseException:
+            out.close()
+            system.delete_file(unfinished)
+            raise
+    system.move(unfinished, name)
+
+
+def write_shared(path: str, parts: list[bytes]) -> None:
+    with whole_file(path) as out:
         for part in parts:
             out.write(part)
-    system.move(unfinished, name)
 
 
 def write_regions(files: DataFrame, index: DataFrame, requests: DataFrame, folder: str) -> DataFrame:
