@@ -1,7 +1,7 @@
 """Export jobs: CSV, PLINK, sample-aligned BGENIE, JSON field list, database-text sections, the release.
 
-Every file job writes its file (header first, one file) into a fresh folder under the store root and
-returns its records as (key, line) rows so the content can be checked line by line.
+Every file job writes its lines, header first, into a fresh folder under the store root and returns the same lines as
+(key, line) rows. Large results are written in ordered parts by many tasks; jobs for programs that take one file write one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from cohortkit.operators.keys import require_unique
 from cohortkit.plans.load_jobs import FIELD_LIST_CTE, list_fields
 from cohortkit.plans.phenotype_jobs import release_section
 from cohortkit.plans.study import Study
+from cohortkit.session import checkpoint_dir
 from cohortkit.sinks import text
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources.store import fresh_folder
@@ -23,17 +24,23 @@ from cohortkit.sources.tables import read_table
 CSV_COLUMNS = ["c12_0_0 as birth_year", "c25_0_0 as height", "c42_0_0 as cigs", "c73_0_0 as occupation", "c17_0_0 as visit0"]
 
 
-def write_csv(result: DataFrame, path: str, missing: str = "NA") -> DataFrame:
-    """Comma-separated file with ``eid`` first and one header line; returns (eid, line)."""
-    lines = text.csv_lines(result, missing)
-    text.write_single_file(lines, "eid", text.header_line(result.columns, ","), path)
+def computed_once(lines: DataFrame) -> DataFrame:
+    """The lines, kept in the checkpoint folder, so that what is counted, written and returned is one and the same."""
+    checkpoint_dir(lines.sparkSession)
+    return lines.checkpoint()
+
+
+def write_csv(result: DataFrame, path: str, missing: str = "NA", one_file: bool = False) -> DataFrame:
+    """Comma-separated text with ``eid`` first and one header line; returns (eid, line)."""
+    lines = computed_once(text.csv_lines(result, missing))
+    text.write_lines(lines, "eid", text.header_line(result.columns, ","), path, one_file)
     return lines
 
 
-def write_plink(result: DataFrame, path: str) -> DataFrame:
-    """Tab-separated PLINK phenotype file (FID, IID, values; missing always NA); returns (eid, line)."""
-    lines = text.plink_lines(result)
-    text.write_single_file(lines, "eid", text.plink_header(result), path)
+def write_plink(result: DataFrame, path: str, one_file: bool = False) -> DataFrame:
+    """Tab-separated PLINK phenotype text (FID, IID, values; missing always NA); returns (eid, line)."""
+    lines = computed_once(text.plink_lines(result))
+    text.write_lines(lines, "eid", text.plink_header(result), path, one_file)
     return lines
 
 
@@ -49,12 +56,12 @@ def align(result: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def write_bgenie(aligned: DataFrame, path: str, n_samples: int, missing: str = "NA") -> DataFrame:
-    """Space-separated values without ids, one line per sample in idx order; checks the line count."""
-    lines = text.bgenie_lines(aligned, missing)
+    """One file of space-separated values without ids, one line per sample in idx order; checks the line count."""
+    lines = computed_once(text.bgenie_lines(aligned, missing))
     n_lines = lines.count()
     if n_lines != n_samples:
         raise ValueError(f"aligned output has {n_lines} lines for {n_samples} genotype samples")
-    text.write_single_file(lines, "idx", text.bgenie_header(aligned), path)
+    text.write_lines(lines, "idx", text.bgenie_header(aligned), path, one_file=True)
     return lines
 
 
@@ -82,7 +89,7 @@ def write_phenotypes(
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Core-extract columns written as CSV with 'NA' for missing values."""
     result = Study.from_folder(spark, folder).query(CSV_COLUMNS)
-    return write_csv(result, fresh_folder(spark, "export_csv"))
+    return write_csv(result, fresh_folder(spark, "export_csv"), one_file=True)
 
 
 def export_missing_code(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +138,8 @@ def render_text(spark: SparkSession, folder: str) -> DataFrame:
 def study_release(spark: SparkSession, folder: str) -> DataFrame:
     """The release table written as CSV, PLINK and sample-aligned BGENIE files; returns the table.
 
-    The table is materialised once as Parquet and the three files are written from that copy by one
-    job (one file each), so they agree even if an executor is lost in between.
+    The table is materialised once as Parquet and the three outputs are written from that copy by one job, in ordered
+    parts, so they agree even if an executor is lost in between.
     """
     out = fresh_folder(spark, "release")
     release_section(spark, folder).write.mode("errorifexists").parquet(os.path.join(out, "table"))
@@ -143,7 +150,7 @@ def study_release(spark: SparkSession, folder: str) -> DataFrame:
     n_samples = samples.count()
     if aligned.count() != n_samples:
         raise ValueError("aligned release does not have one line per genotype sample")
-    text.write_single_files(
+    text.write_releases(
         {
             "csv": (text.csv_lines(table), "eid", text.header_line(table.columns, ",")),
             "plink": (text.plink_lines(table), "eid", text.plink_header(table)),

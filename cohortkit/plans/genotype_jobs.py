@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import variants as var
 from cohortkit.operators.association import association_scan
 from cohortkit.plans.phenotype_jobs import QC_COHORT_FILTERS, QC_EXCLUSIONS_SQL, qc_cohort, qc_study
+from cohortkit.session import checkpoint_dir
 from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources import indexed_genotypes as indexed
@@ -81,14 +82,13 @@ def export_genotype_subset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_gen_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every variant with all samples as GEN text lines, written as one file in genome order; returns
+    """Every variant with all samples as GEN text lines, written by many tasks in parts whose names follow the genome; returns
     (file_ordinal, line)."""
-    lines = gf.gen_lines(calls_of(spark, folder))
+    checkpoint_dir(spark)
+    lines = gf.gen_lines(calls_of(spark, folder)).checkpoint()
     out = fresh_folder(spark, "gen_text")
-    key = var.chromosome_number(F.col("chromosome"))
-    lines.repartitionByRange(1, key, "position", "file_ordinal").sortWithinPartitions(key, "position", "file_ordinal").select(
-        "line"
-    ).write.text(out)
+    place = [var.chromosome_number(F.col("chromosome")), "position", "file_ordinal"]
+    lines.repartitionByRange(*place).sortWithinPartitions(*place).select("line").write.text(out)
     return lines.select("file_ordinal", "line")
 
 

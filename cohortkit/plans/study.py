@@ -17,6 +17,7 @@ from cohortkit.functions.sql_functions import register_children_codings, registe
 from cohortkit.operators import rowsets
 from cohortkit.operators.events import EVENTS_SCHEMA, MULTIPLE, extract_events
 from cohortkit.operators.hierarchy import node_closure, tree_nodes
+from cohortkit.operators.memberships import Memberships
 from cohortkit.sources import extracts as ex
 from cohortkit.sources import side_tables as st
 from cohortkit.sources.codings import typed_codings
@@ -431,8 +432,9 @@ class Study:
         texts = [*plain, *matched, *filters]
         rowsets.warn_on_caret(texts)
         self.register_views(texts)
-        frame = self.joined(self.columns_by_table(texts))
-        cond = rowsets.conjunction(filters)
+        lists = Memberships(self.spark)
+        cond = rowsets.conjunction([lists.replaced(f) for f in filters])
+        frame = lists.join(self.joined(self.columns_by_table(texts)))
         if cond is not None:
             frame = frame.where(cond)
         out = frame.select(F.col("eid"), *[F.expr(c) for c in plain], *[F.col(m) for m in matched])
@@ -491,9 +493,9 @@ class Study:
             cc_fields = sorted({int(f) for _, rules in cc for f in rules})
             base = base.join(case_control_flags(self.events(cc_fields), cc), "eid", "left")
 
-        cond = rowsets.conjunction(filters)
-        if cond is not None:
-            base = base.where(cond)
+        # Id lists become flags in conditions; which tables own a condition still follows from its text as given.
+        lists = Memberships(self.spark)
+        cond = rowsets.conjunction([lists.replaced(f) for f in filters])
 
         # Presence and values are built as SQL text: one call into the JVM per column, which matters for
         # sections with dozens of columns. Fragments are wrapped in parentheses and end with a line break
@@ -510,7 +512,7 @@ class Study:
             if kind == "expr":
                 owners = rowsets.owners_of([entry, *filters], known, table_of)
                 present = rowsets.sql_any([in_table[t] for t in owners]) if owners else in_all
-                values.append(f"CASE WHEN {present} THEN ({entry}\n) END AS {alias}")
+                values.append(f"CASE WHEN {present} THEN ({lists.replaced(entry)}\n) END AS {alias}")
             elif kind == "case_control":
                 present = f"({in_all} AND {present_in(filter_owners)})"
                 values.append(f"CASE WHEN {present} THEN coalesce({rowsets.quoted('_cc_' + name)}, 0) END AS {alias}")
@@ -522,7 +524,7 @@ class Study:
                 hits = []
                 for code, condition in entry.items():
                     owners = rowsets.owners_of([str(condition), *filters], known, table_of)
-                    hit = f"({in_all} AND {present_in(owners)} AND coalesce(({condition}\n), false))"
+                    hit = f"({in_all} AND {present_in(owners)} AND coalesce(({lists.replaced(str(condition))}\n), false))"
                     literal = rowsets.sql_literal(str(code)) if as_text else str(int(code))
                     hits.append(f"CASE WHEN {hit} THEN {literal} END")
                 if labels:
@@ -539,6 +541,9 @@ class Study:
                 explode.append(name)
             presents.append(present)
 
+        base = lists.join(base)
+        if cond is not None:
+            base = base.where(cond)
         out = base.where(rowsets.sql_any(presents)).selectExpr("eid", *values)
         for name in explode:
             out = out.withColumn(name, F.explode_outer(F.col(rowsets.quoted(name))))

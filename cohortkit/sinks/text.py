@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -174,43 +175,38 @@ def bgenie_header(aligned: DataFrame) -> str:
     return header_line([c for c in aligned.columns if c not in ("idx", "eid")], " ")
 
 
-def write_single_file(lines: DataFrame, order: str, header: str, path: str) -> str:
-    """Write the header, then the lines in ``order``, as one text file under ``path``; returns its path."""
-    head = lines.sparkSession.createDataFrame([(0, header)], "_h int, line string")
-    body = lines.select(F.lit(1).alias("_h"), F.col(order).alias("_o"), "line")
-    both = body.unionByName(head.withColumn("_o", F.lit(None).cast(lines.schema[order].dataType)))
-    both.repartition(1).sortWithinPartitions("_h", "_o").select("line").write.mode("errorifexists").text(path)
-    files = [f for f in _list_files(lines.sparkSession, path) if f.startswith("part-")]
-    return os.path.join(path, files[0])
+def write_lines(lines: DataFrame, order: str, header: str, path: str, one_file: bool = False) -> None:
+    """Write the header, then the lines in ``order``, as text files under ``path``.
 
+    Many tasks write a part each; the parts, joined in the order of their names, are the whole file. ``one_file`` leaves the
+    writing to one task, for programs that take a single file.
+    """
+    _write_ordered({None: (lines, order, header)}, path, one_file)
 
-def write_single_files(parts: dict[str, tuple[DataFrame, str, str]], path: str) -> dict[str, str]:
-    """Write several single-file outputs in one job: ``parts`` maps a name to (lines, order column,
-    header). Each output is one text file under ``<path>/kind=<name>``, header first, lines in order.
-    Returns each name's file path."""
-    spark = next(iter(parts.values()))[0].sparkSession
+
+def write_releases(outputs: dict[str, tuple[DataFrame, str, str]], path: str) -> dict[str, str]:
+    """Write several outputs in one job: ``outputs`` maps a name to (lines, order column, header).
+
+    Returns the folder of each, ``<path>/kind=<name>``, with ordered parts as of :func:`write_lines`.
+    """
+    _write_ordered(outputs, path)
+    return {name: os.path.join(path, f"kind={name}") for name in outputs}
+
+
+def _write_ordered(outputs: dict[str | None, tuple[DataFrame, str, str]], path: str, one_file: bool = False) -> None:
+    spark = next(iter(outputs.values()))[0].sparkSession
     frames = []
-    for name, (lines, order, header) in parts.items():
+    for name, (lines, order, header) in outputs.items():
         frames.append(spark.createDataFrame([(name, 0, None, header)], "kind string, _h int, _o bigint, line string"))
         frames.append(lines.select(F.lit(name).alias("kind"), F.lit(1).alias("_h"), F.col(order).cast("bigint").alias("_o"), "line"))
-    both = frames[0]
-    for f in frames[1:]:
-        both = both.unionByName(f)
-    both.repartition(1).sortWithinPartitions("kind", "_h", "_o").select("kind", "line").write.partitionBy("kind").mode(
-        "errorifexists"
-    ).text(path)
-    out = {}
-    for name in parts:
-        folder = os.path.join(path, f"kind={name}")
-        out[name] = os.path.join(folder, [f for f in _list_files(spark, folder) if f.startswith("part-")][0])
-    return out
-
-
-def _list_files(spark, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    both = reduce(DataFrame.unionByName, frames)
+    place = ["kind", "_h", "_o"]
+    dealt = both.repartition(1) if one_file else both.repartitionByRange(*place)
+    ordered = dealt.sortWithinPartitions(*place)
+    if None in outputs:
+        ordered.select("line").write.mode("errorifexists").text(path)
+    else:
+        ordered.select("kind", "line").write.partitionBy("kind").mode("errorifexists").text(path)
 
 
 def json_records(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

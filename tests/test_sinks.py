@@ -39,11 +39,19 @@ def test_timestamp_and_quoting(spark):
     assert [r[0] for r in s.select(text.quote_field("s", "\t")).collect()] == ["a,b", '"say ""hi"""', "plain", '"x\ny"', "a b"]
 
 
+def read_parts(path):
+    """The text of all parts in the order of their names, and how many there are."""
+    texts = []
+    for name in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(name, encoding="utf-8") as fh:
+            texts.append(fh.read())
+    return "".join(texts), len(texts)
+
+
 def read_single(path):
-    files = glob.glob(os.path.join(path, "part-*"))
-    assert len(files) == 1
-    with open(files[0], encoding="utf-8") as fh:
-        return fh.read()
+    whole, parts = read_parts(path)
+    assert parts == 1
+    return whole
 
 
 def test_csv_plink_and_bgenie_files(spark):
@@ -52,13 +60,13 @@ def test_csv_plink_and_bgenie_files(spark):
         "eid bigint, year int, height double, note string, visit timestamp_ntz",
     )
     out = tempfile.mkdtemp(prefix="cohortkit-test-")
-    lines = export_jobs.write_csv(result, os.path.join(out, "csv"), missing="-999")
+    lines = export_jobs.write_csv(result, os.path.join(out, "csv"), missing="-999", one_file=True)
     assert read_single(os.path.join(out, "csv")) == (
         "eid,year,height,note,visit\n1,-999,81.0,-999,2001-02-03 04:05:06\n3,1950,170.5,\"a, b\",2001-02-03\n"
     )
     assert sorted(tuple(r) for r in lines.collect())[0] == (1, "1,-999,81.0,-999,2001-02-03 04:05:06")
     export_jobs.write_plink(result.select("eid", "year"), os.path.join(out, "plink"))
-    assert read_single(os.path.join(out, "plink")) == "FID\tIID\tyear\n1\t1\tNA\n3\t3\t1950\n"
+    assert read_parts(os.path.join(out, "plink"))[0] == "FID\tIID\tyear\n1\t1\tNA\n3\t3\t1950\n"
 
     samples = spark.createDataFrame(
         [(3, 3, 0, "1", 1, 4), (-5, -5, 0, "0", 1, 3), (9, 9, 0, "2", 2, 5)],
@@ -80,12 +88,25 @@ def test_json_records_and_refusal(spark):
         text.refuse_json_for_phenotypes("JSON")
 
 
-def test_several_single_files_in_one_job(spark):
-    a = spark.createDataFrame([(2, "b"), (1, "a")], "k bigint, line string")
-    b = spark.createDataFrame([(5, "z"), (3, "x"), (4, "y")], "i bigint, line string")
+def test_ordered_parts_of_several_outputs(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small outputs have several parts too
+    try:
+        a = spark.range(300, 0, -1).selectExpr("id as k", "cast(id as string) as line")
+        b = spark.createDataFrame([(5, "z"), (3, "x"), (4, "y")], "i bigint, line string")
+        out = tempfile.mkdtemp(prefix="cohortkit-test-")
+        folders = text.write_releases({"first": (a, "k", "H1"), "second": (b, "i", "H2")}, os.path.join(out, "f"))
+        text.write_lines(a, "k", "H1", os.path.join(out, "alone"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = "\n".join(["H1", *map(str, range(1, 301))]) + "\n"
+    for folder in (folders["first"], os.path.join(out, "alone")):
+        whole, parts = read_parts(folder)
+        assert whole == expected
+        assert parts > 1
+    assert read_parts(folders["second"])[0] == "H2\nx\ny\nz\n"
+
+
+def test_empty_result_has_a_header(spark):
     out = tempfile.mkdtemp(prefix="cohortkit-test-")
-    files = text.write_single_files({"first": (a, "k", "H1"), "second": (b, "i", "H2")}, os.path.join(out, "f"))
-    with open(files["first"], encoding="utf-8") as fh:
-        assert fh.read() == "H1\na\nb\n"
-    with open(files["second"], encoding="utf-8") as fh:
-        assert fh.read() == "H2\nx\ny\nz\n"
+    export_jobs.write_csv(spark.createDataFrame([], "eid long, x int"), os.path.join(out, "csv"))
+    assert read_parts(os.path.join(out, "csv"))[0] == "eid,x\n"
