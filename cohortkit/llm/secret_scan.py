@@ -59,9 +59,15 @@ def secret_spans(text: str, encoding: tiktoken.Encoding, chars_per_token: float
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
+    # Runs and known findings are walked together, so the time grows with the text alone. ``covered`` is the furthest end of
+    # the findings that start before the end of the run.
+    known, at, covered = sorted((start, end) for _, start, end in found), 0, 0
     for m in RUN.finditer(text):
         run = m.group()
-        if not HARMLESS.fullmatch(run) and not any(s < m.end() and m.start() < e for _, s, e in found):
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][1])
+            at += 1
+        if covered <= m.start() and not HARMLESS.fullmatch(run):
             parts = [run] if any(map(str.isdigit, run)) else LETTERS.findall(run)
             if sum(map(len, parts)) <= chars_per_token * sum(len(encoding.encode_ordinary(part)) for part in parts):
                 found.append(("random", m.start(), m.end()))

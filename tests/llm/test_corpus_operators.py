@@ -89,6 +89,20 @@ def test_mix_meets_targets_to_the_word(spark, prose):
     assert texts.select(F.sum(mixing.word_count("text"))).first()[0] == sum(r["taken"] for r in mixed)
 
 
+def test_shares_of_sources_follow_their_weights(spark):
+    # Made-up sources of very different sizes; s0 and the rows without a source reach their limit of two epochs.
+    words = {"s0": 40, "s1": 4000, "s2": 900, "s3": 3000, None: 30}
+    rows = [(i, "w " * size, source) for i, (source, size) in enumerate(words.items())]
+    mixed = mixing.source_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    weights, targets, left = dict(zip(words, (5, 2, 1, 5, 2))), {}, 1.5 * sum(words.values())
+    while over := [s for s in weights if s not in targets and left * weights[s] / sum(w for t, w in weights.items() if t not in targets) > 2 * words[s]]:
+        targets |= {s: 2 * words[s] for s in over}
+        left = 1.5 * sum(words.values()) - sum(targets.values())
+    open_weights = sum(w for s, w in weights.items() if s not in targets)
+    targets |= {s: left * w / open_weights for s, w in weights.items() if s not in targets}
+    assert {rows[r["doc_id"]][2]: pytest.approx(r["target"]) for r in mixed} == targets
+
+
 def test_removed_windows_match_a_scan_of_all_windows(spark, prose):
     seen, expected = set(), {}
     for i, text in enumerate(prose):
