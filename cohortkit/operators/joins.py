@@ -9,15 +9,22 @@ from pyspark.sql import functions as F
 
 from cohortkit.session import checkpoint_dir
 
-# Rows of a lookup table we are willing to ship to every executor. Lookup tables here are code lists,
+# Bytes of a lookup table we are willing to ship to every executor. Lookup tables here are code lists,
 # code-to-ancestor maps and sample orders: they grow with the number of codes or samples, never with
 # the number of events or genotype calls.
-BROADCAST_MAX_ROWS = 5_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materialize: bool = False) -> DataFrame:
-    """``broadcast(df)`` when its row count is at most ``max_rows``; otherwise the plain frame, so the
-    join falls back to a shuffle join (with adaptive skew handling).
+def measured_bytes(df: DataFrame) -> int:
+    """About the memory that the rows take in a join: eight bytes a column, a row's overhead, and the text itself."""
+    texts = [F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0)) for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    row = sum(texts, F.lit(16 + 8 * len(df.columns)).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES, materialize: bool = False) -> DataFrame:
+    """``broadcast(df)`` when its measured size is at most ``max_bytes``; otherwise the plain frame, so the
+    join falls back to a shuffle join (with adaptive skew handling). Columns are numbers or text.
 
     With ``materialize`` the lookup is first checkpointed to the shared checkpoint folder, so a lookup
     derived by an expensive plan (such as a recursive closure) is computed once for the size check, the
@@ -26,8 +33,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, materi
     if materialize:
         checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if measured_bytes(df) <= max_bytes else df
 
 
 def with_global_ordinal(df: DataFrame, order: Sequence[Column | str], bucket: Column, name: str = "ord") -> DataFrame:

@@ -92,6 +92,49 @@ FROM core LEFT JOIN cases ON cases.eid = core.eid WHERE core.c14_0_0 >= 50
 """
 
 
+# What cases and controls of a matched study have in common, and how many controls a case gets at most.
+MATCHED_ON = {"sex": "c11_0_0", "birth_year": "c12_0_0", "site": "c18_0_0"}
+CONTROLS_PER_CASE = 4
+
+
+def match_controls(people: DataFrame, on: list[str], most: int = CONTROLS_PER_CASE) -> DataFrame:
+    """``case_eid``, ``control_eid`` and the shared values: up to ``most`` controls for each case, nobody used twice.
+
+    ``people`` has ``eid``, ``is_case`` (1 or 0) and the columns ``on``; who lacks one of them takes no part. Within each combination of values
+    the controls are dealt to the cases in turn, both by ascending id, so reruns agree. A case without a control has one row.
+    """
+    whole = people.dropna(subset=["is_case", *on])
+    numbered = whole.withColumn("_place", F.row_number().over(Window.partitionBy("is_case", *on).orderBy("eid")) - 1)
+    cases = numbered.where("is_case = 1").select(F.col("eid").alias("case_eid"), *on, "_place")
+    sizes = whole.where("is_case = 1").groupBy(*on).agg(F.count(F.lit(1)).alias("_cases"))
+    dealt = numbered.where("is_case = 0").join(sizes, on).where(F.col("_place") < most * F.col("_cases"))
+    controls = dealt.select(F.col("eid").alias("control_eid"), *on, (F.col("_place") % F.col("_cases")).alias("_place"))
+    return cases.join(controls, [*on, "_place"], "left").select("case_eid", "control_eid", *on)
+
+
+def matched_controls(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to four controls of the same sex, birth year and site for every heart case."""
+    people = study_of(spark, folder).section({"is_case": {"case_control": HEART_RULES}} | MATCHED_ON)
+    return match_controls(people, list(MATCHED_ON))
+
+
+MATCHED_CONTROLS_SQL = f"""
+WITH {EVENTS_SQL},
+cases AS (SELECT DISTINCT eid FROM events WHERE (field_id = 210 AND event = '1201') OR (field_id = 212 AND event IN ('1', '2'))),
+people AS (
+  SELECT eid, eid IN (SELECT eid FROM cases) AS is_case, c11_0_0 AS sex, CAST(c12_0_0 AS INTEGER) AS birth_year, c18_0_0 AS site
+  FROM (SELECT eid, {", ".join(f"CASE WHEN {c} IN {MISSING} THEN NULL ELSE {c} END AS {c}" for c in MATCHED_ON.values())} FROM basket_core)
+  WHERE c11_0_0 IS NOT NULL AND c12_0_0 IS NOT NULL AND c18_0_0 IS NOT NULL),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY sex, birth_year, site, is_case ORDER BY eid) - 1 AS place,
+         count(*) FILTER (WHERE is_case) OVER (PARTITION BY sex, birth_year, site) AS n FROM people)
+SELECT a.eid AS case_eid, b.eid AS control_eid, a.sex, a.birth_year, a.site
+FROM placed a LEFT JOIN placed b
+  ON NOT b.is_case AND b.sex = a.sex AND b.birth_year = a.birth_year AND b.site = a.site AND b.place < 4 * b.n AND b.place % b.n = a.place
+WHERE a.is_case
+"""
+
+
 def medication_codes(coding_entries: DataFrame, n: int = 50) -> list[str]:
     """The ``n`` smallest medication codes in text order (the column set of the medication table)."""
     codes = coding_entries.where(F.col("data_coding") == 906).select("coding").distinct().orderBy("coding").limit(n)

@@ -39,6 +39,7 @@ CASES = [
     (adhoc_jobs.exclude_withdrawn, adhoc_jobs.EXCLUDE_WITHDRAWN_SQL),
     (phenotype_jobs.case_control, phenotype_jobs.CASE_CONTROL_SQL),
     (phenotype_jobs.case_control_filtered, phenotype_jobs.CASE_CONTROL_FILTERED_SQL),
+    (phenotype_jobs.matched_controls, phenotype_jobs.MATCHED_CONTROLS_SQL),
     (phenotype_jobs.categorical_phenotype, phenotype_jobs.CATEGORICAL_PHENOTYPE_SQL),
     (phenotype_jobs.derived_phenotype, phenotype_jobs.DERIVED_PHENOTYPE_SQL),
     (phenotype_jobs.union_event_sources, phenotype_jobs.UNION_EVENT_SOURCES_SQL),
