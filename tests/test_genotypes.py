@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import variants as var
 from cohortkit.operators.joins import with_global_ordinal
 from cohortkit.sources import genotypes as geno
+from cohortkit.sources.tables import ROWS_AT_ONCE, read_table
 
 CALLS_SCHEMA = (
     "chromosome string, position bigint, rsid string, snpid string, allele1 string, allele2 string, "
@@ -141,3 +142,29 @@ def test_bgen_round_trip_and_gen_text(spark):
         fh.write("1 s1 rs1 10 A G 0.1 0.2\n")
     with pytest.raises(Exception, match="malformed GEN"):
         gf.read_gen_text(spark, bad).collect()
+
+
+def rows_at_once(df):
+    """How many rows each scan of ``df`` that reads lists or binary contents decodes at once."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = [leaves.apply(i) for i in range(leaves.size())]
+    wide = [leaf for leaf in leaves if any(kind in leaf.schema().simpleString() for kind in ("array<", "binary"))]
+    return [int(leaf.relation().sparkSession().conf().get("spark.sql.parquet.columnarReaderBatchSize")) for leaf in wide]
+
+
+@pytest.fixture(scope="module")
+def genotype_folder(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("genotypes"))
+    calls, samples, _ = make_inputs(spark)
+    calls.coalesce(1).write.parquet(f"{folder}/variant_calls.parquet")
+    samples.coalesce(1).write.parquet(f"{folder}/genotype_samples.parquet")
+    return folder
+
+
+def test_long_rows_are_read_a_few_at_once(spark, genotype_folder):
+    before = spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")
+    calls = read_table(spark, genotype_folder, "variant_calls")
+    assert rows_at_once(calls) == [ROWS_AT_ONCE]
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == before
+    made, _, _ = make_inputs(spark)
+    assert calls.schema == made.schema and sorted(calls.collect(), key=str) == sorted(made.collect(), key=str)
