@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import variants as var
 from cohortkit.operators.joins import with_global_ordinal
+from cohortkit.plans import genotype_jobs
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources.tables import ROWS_AT_ONCE, read_table
 
@@ -168,3 +169,7 @@ def test_long_rows_are_read_a_few_at_once(spark, genotype_folder):
     assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == before
     made, _, _ = make_inputs(spark)
     assert calls.schema == made.schema and sorted(calls.collect(), key=str) == sorted(made.collect(), key=str)
+
+
+def test_probabilities_read_a_few_variants_at_once(spark, genotype_folder):
+    assert rows_at_once(genotype_jobs.genotype_probabilities(spark, genotype_folder)) == [ROWS_AT_ONCE]
