@@ -177,3 +177,7 @@ def test_probabilities_read_a_few_variants_at_once(spark, genotype_folder):
 
 def test_index_reads_a_few_variants_at_once(spark, genotype_folder):
     assert rows_at_once(geno.load_genotype_index(genotype_jobs.calls_of(spark, genotype_folder))) == [ROWS_AT_ONCE]
+
+
+def test_allele_stats_read_a_few_variants_at_once(spark, genotype_folder):
+    assert rows_at_once(genotype_jobs.variant_allele_stats(spark, genotype_folder)) == [ROWS_AT_ONCE]
