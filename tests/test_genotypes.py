@@ -181,3 +181,7 @@ def test_index_reads_a_few_variants_at_once(spark, genotype_folder):
 
 def test_allele_stats_read_a_few_variants_at_once(spark, genotype_folder):
     assert rows_at_once(genotype_jobs.variant_allele_stats(spark, genotype_folder)) == [ROWS_AT_ONCE]
+
+
+def test_call_rates_read_a_few_variants_at_once(spark, genotype_folder):
+    assert rows_at_once(genotype_jobs.sample_call_rate(spark, genotype_folder)) == [ROWS_AT_ONCE]
