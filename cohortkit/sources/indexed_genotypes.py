@@ -25,6 +25,8 @@ DESCRIPTORS = ["chromosome", "position", "rsid", "snpid", "allele1", "allele2",
 DECODED = "file_id long, file_start_position long, sample_block int, chromosome string, position long, rsid string, snpid string, allele1 string, allele2 string, n_samples int, probs array<float>"
 # Probabilities in a batch of decoded variants; a batch holds one variant at least.
 BATCH_VALUES = 4_000_000
+# Stored bytes of variants that a task decodes; decoded, they can take a hundred times as much.
+TASK_BYTES = 1 << 19
 
 
 def _entries() -> Column:
@@ -114,7 +116,8 @@ def read_indexed(files: DataFrame, index: DataFrame) -> DataFrame:
         "file_id", F.col("e.start").alias("file_start_position"), "sample_block", "flags",
         F.substring("content", F.col("e.start").cast("int") + 1, F.col("e.size").cast("int")).alias("variant"),
     )
-    return variants.mapInArrow(decode_variants, DECODED)
+    tasks = 1 + (index.agg(F.sum("size_in_bytes")).first()[0] or 0) // TASK_BYTES
+    return variants.repartition(tasks, "file_id", "file_start_position").mapInArrow(decode_variants, DECODED)
 
 
 def shared_file(path: str) -> tuple[FileSystem, str]:

@@ -11,6 +11,7 @@ from cohortkit.operators import variants as var
 from cohortkit.operators.joins import with_global_ordinal
 from cohortkit.plans import genotype_jobs
 from cohortkit.sources import genotypes as geno
+from cohortkit.sources.store import Store
 from cohortkit.sources.tables import ROWS_AT_ONCE, read_table
 
 CALLS_SCHEMA = (
@@ -185,3 +186,9 @@ def test_allele_stats_read_a_few_variants_at_once(spark, genotype_folder):
 
 def test_call_rates_read_a_few_variants_at_once(spark, genotype_folder):
     assert rows_at_once(genotype_jobs.sample_call_rate(spark, genotype_folder)) == [ROWS_AT_ONCE]
+
+
+def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
+    calls, _, _ = make_inputs(spark)
+    stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
+    assert rows_at_once(stored) == [ROWS_AT_ONCE] and stored.count() == calls.count()
