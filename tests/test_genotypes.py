@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.operators import variants as var
 from cohortkit.operators.joins import with_global_ordinal
 from cohortkit.plans import genotype_jobs
+from cohortkit.sources import genotype_files as gf
 from cohortkit.sources import genotypes as geno
 from cohortkit.sources.store import Store
 from cohortkit.sources.tables import ROWS_AT_ONCE, read_table
@@ -112,8 +113,6 @@ def test_bgen_round_trip_and_gen_text(spark):
     import os
     import tempfile
 
-    from cohortkit.sources import genotype_files as gf
-
     calls, samples, expected = make_inputs(spark)
     out = tempfile.mkdtemp(prefix="cohortkit-test-")
     order = geno.sample_order(samples)
@@ -192,3 +191,7 @@ def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
     calls, _, _ = make_inputs(spark)
     stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
     assert rows_at_once(stored) == [ROWS_AT_ONCE] and stored.count() == calls.count()
+
+
+def test_text_lines_read_a_few_variants_at_once(spark, genotype_folder):
+    assert rows_at_once(gf.gen_lines(genotype_jobs.calls_of(spark, genotype_folder))) == [ROWS_AT_ONCE]
