@@ -23,7 +23,9 @@ from cohortkit.sources.genotypes import checked_calls
 # People whose outcome and covariates are broadcast together; larger studies take several broadcasts, by sample block.
 PEOPLE_AT_ONCE = 500_000
 # Genotype values that a task turns into a matrix at once.
-VALUES_AT_ONCE = 1 << 23
+VALUES_AT_ONCE = 1 << 22
+# People whose covariates are multiplied with each other at once; there are over a hundred products for each.
+PEOPLE_MULTIPLIED = 1 << 14
 # Below this share of its sum of squares, what is left of a column after projection is rounding error.
 TOLERANCE = 1e-12
 
@@ -31,10 +33,14 @@ TOLERANCE = 1e-12
 def _moments(dosages: np.ndarray, people: np.ndarray) -> np.ndarray:
     """Sums over the people with a dosage, for each variant (row): dosage times itself and every column of ``people``,
     then every two columns' product. ``people`` begins with ones and ends with the outcome."""
-    valid = ~np.isnan(dosages)
-    dosages = np.where(valid, dosages, 0.0)
     first, second = np.triu_indices(people.shape[1])
-    return np.column_stack([(dosages**2).sum(1), dosages @ people, valid @ (people[:, first] * people[:, second])])
+    sums = np.zeros((len(dosages), 1 + people.shape[1] + len(first)))
+    for at in range(0, len(people), PEOPLE_MULTIPLIED):
+        own, some = people[at : at + PEOPLE_MULTIPLIED], dosages[:, at : at + PEOPLE_MULTIPLIED]
+        valid = ~np.isnan(some)
+        some = np.where(valid, some, 0.0)
+        sums += np.column_stack([(some**2).sum(1), some @ own, valid @ (own[:, first] * own[:, second])])
+    return sums
 
 
 def fit_variants(moments: np.ndarray, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -77,3 +79,17 @@ def test_height_scan_covers_every_variant(spark, data_dir):
     assert scan.columns == ["file_ordinal", "n", "beta", "se", "p_value"]
     assert scan.count() == spark.read.parquet(f"{folder}/variant_calls.parquet").select("file_ordinal").distinct().count()
     assert scan.where("beta is not null").count() > 0
+
+
+def test_sums_of_many_people_take_little_memory():
+    # People and dosages are made up for the test.
+    rng = np.random.default_rng(3)
+    people, dosages = rng.normal(size=(100_000, 14)), rng.integers(0, 3, (2, 100_000)).astype(float)
+    dosages[0, ::7] = np.nan
+    tracemalloc.start()
+    sums = association._moments(dosages, people)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    known = ~np.isnan(dosages[0])
+    assert peak < 5 * people.nbytes
+    assert np.allclose(sums[0, :2], [(dosages[0, known] ** 2).sum(), dosages[0, known] @ people[known, 0]])
