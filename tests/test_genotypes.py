@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,11 @@ def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
 
 def test_text_lines_read_a_few_variants_at_once(spark, genotype_folder):
     assert rows_at_once(gf.gen_lines(genotype_jobs.calls_of(spark, genotype_folder))) == [ROWS_AT_ONCE]
+
+
+def test_decoded_probabilities_stay_compact():
+    # Probabilities are made up for the test.
+    probs = np.tile([[0.0, 1.0, 0.0], [np.nan] * 3], (5_000, 1))
+    block = gf.encode_variant("s", "r", "1", 5, "A", "G", probs)
+    found = gf.decode_variant(block)["probs"]
+    assert found.nbytes < 5 * probs.size and found.to_pylist()[:6] == [0, 1, 0, None, None, None]
