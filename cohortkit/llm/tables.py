@@ -17,8 +17,13 @@ SPACE = r"\x20\x09-\x0D"
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """A table of a corpus folder. The session's Arrow batches are limited to ``BATCH_BYTES`` from then on."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    return spark.read.parquet(f"{folder}/{table}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{table}.parquet"))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after limiting the Arrow batches of their session to ``BATCH_BYTES``."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from cohortkit.llm.language import drop_unreadable
 from cohortkit.llm.mixing import mixed_documents
 from cohortkit.llm.near_copies import drop_near_copies
 from cohortkit.llm.packing import packed_pieces
-from cohortkit.llm.tables import read_corpus, settle
+from cohortkit.llm.tables import in_small_batches, read_corpus, settle
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in some language; what has no letters or fits no language's statistics goes."""
-    return drop_unreadable(docs)
+    return drop_unreadable(in_small_batches(docs))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    return drop_near_copies(in_small_batches(docs))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids (16 bits each) of all documents, placed in sequences of 2048; the vocabulary is in the folder TOKENIZER_DIR."""
-    return packed_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048, id_bytes=2)
+    return packed_pieces(in_small_batches(docs), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048, id_bytes=2)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import corpus_pipeline
+from cohortkit.llm.tables import BATCH_BYTES
 
 
 def test_clean_documents_reach_the_sequences_once_per_use(spark, monkeypatch):
@@ -40,3 +41,10 @@ def test_clean_documents_reach_the_sequences_once_per_use(spark, monkeypatch):
             assert offset == at
             at += length
         assert at <= 2048
+
+
+def test_a_stage_on_its_own_works_in_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 1 << 26)
+    docs = spark.createDataFrame([(1, "made up")], "doc_id long, text string")
+    corpus_pipeline.packed_sequences(spark, docs, "")
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch").rstrip("b")) == BATCH_BYTES
