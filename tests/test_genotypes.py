@@ -188,6 +188,12 @@ def test_call_rates_read_a_few_variants_at_once(spark, genotype_folder):
     assert rows_at_once(genotype_jobs.sample_call_rate(spark, genotype_folder)) == [ROWS_AT_ONCE]
 
 
+def test_column_chunks_stay_inside_the_heap(spark, genotype_folder):
+    index = geno.load_genotype_index(genotype_jobs.calls_of(spark, genotype_folder))
+    options = index._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation().options()
+    assert options.get("parquet.hadoop.vectored.io.enabled").get() == "false"
+
+
 def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
     calls, _, _ = make_inputs(spark)
     stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
