@@ -88,19 +88,15 @@ def load_genotype_index(calls: DataFrame, store=None) -> DataFrame:
 
 
 def _triples(calls: DataFrame) -> DataFrame:
-    """One row per (file_ordinal, sample_block, j) with the raw aa, ab, bb."""
-    triple = F.transform(
-        F.sequence(F.lit(0), F.col("n_samples") - 1),
-        lambda j: F.struct(
-            j.alias("j"),
-            F.col("probs")[j * 3].cast("double").alias("aa"),
-            F.col("probs")[j * 3 + 1].cast("double").alias("ab"),
-            F.col("probs")[j * 3 + 2].cast("double").alias("bb"),
-        ),
-    )
-    return checked_calls(calls).where(F.col("n_samples") > 0).select(
-        "file_ordinal", "sample_block", F.inline(triple)
-    )
+    """One row per (file_ordinal, sample_block, j) with the raw aa, ab, bb; a block without samples gives one row without j.
+
+    Only the sample numbers are expanded, and each row picks its three values from the list as it was read, so no second copy of a
+    variant's values is ever built.
+    """
+    numbers = F.when(F.col("n_samples") > 0, F.sequence(F.lit(0), F.col("n_samples") - 1))
+    samples = checked_calls(calls).select("file_ordinal", "sample_block", "probs", F.explode_outer(numbers).alias("j"))
+    values = [F.col("probs")[F.col("j") * 3 + i].cast("double").alias(name) for i, name in enumerate(["aa", "ab", "bb"])]
+    return samples.select("file_ordinal", "sample_block", "j", *values)
 
 
 def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | None = 4, members: DataFrame | None = None) -> DataFrame:

@@ -194,6 +194,15 @@ def test_column_chunks_stay_inside_the_heap(spark, genotype_folder):
     assert options.get("parquet.hadoop.vectored.io.enabled").get() == "false"
 
 
+def builds_lists(df):
+    """Whether a list function goes over the probabilities, which would hold an object for every sample of a variant."""
+    return "lambdafunction" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_probabilities_are_taken_from_the_list_as_read(spark, genotype_folder):
+    assert not builds_lists(genotype_jobs.genotype_probabilities(spark, genotype_folder))
+
+
 def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
     calls, _, _ = make_inputs(spark)
     stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
