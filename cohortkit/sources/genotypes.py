@@ -99,6 +99,10 @@ def _triples(calls: DataFrame) -> DataFrame:
     return samples.select("file_ordinal", "sample_block", "j", *values)
 
 
+def _is_called() -> Column:
+    return F.col("aa").isNotNull() & F.col("ab").isNotNull() & F.col("bb").isNotNull()
+
+
 def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | None = 4, members: DataFrame | None = None) -> DataFrame:
     """One row per (file_ordinal, eid) with aa, ab, bb (rounded to ``digits`` places unless None).
 
@@ -121,33 +125,12 @@ def dosage(ab: Column, bb: Column) -> Column:
 def variant_allele_stats(calls: DataFrame) -> DataFrame:
     """Per variant over all blocks: samples, called samples, alternate allele frequency, call rate.
 
-    Computed with array functions on each (variant, block) row and summed per variant, so no row per
-    sample is ever materialised.
+    Samples are added up as they are read, so a task keeps three numbers per variant.
     """
-    idx = F.sequence(F.lit(0), F.col("n_samples") - 1)
-
-    def called(j):
-        p = F.col("probs")
-        return p[j * 3].isNotNull() & p[j * 3 + 1].isNotNull() & p[j * 3 + 2].isNotNull()
-
-    per_row = checked_calls(calls).select(
-        "file_ordinal",
-        "n_samples",
-        F.when(F.col("n_samples") > 0, F.size(F.filter(idx, called))).otherwise(0).alias("_called"),
-        F.when(
-            F.col("n_samples") > 0,
-            F.aggregate(
-                idx,
-                F.lit(0.0).cast("double"),
-                lambda acc, j: acc
-                + F.when(called(j), F.col("probs")[j * 3 + 1].cast("double") + 2 * F.col("probs")[j * 3 + 2].cast("double")).otherwise(0.0),
-            ),
-        ).otherwise(0.0).alias("_dose"),
-    )
-    per_variant = per_row.groupBy("file_ordinal").agg(
-        F.sum("n_samples").cast("bigint").alias("n_samples"),
-        F.sum("_called").cast("bigint").alias("n_called"),
-        F.sum("_dose").alias("_dose"),
+    per_variant = _triples(calls).groupBy("file_ordinal").agg(
+        F.count("j").alias("n_samples"),
+        F.count(F.when(_is_called(), F.lit(1))).alias("n_called"),
+        F.sum(F.when(_is_called(), dosage(F.col("ab"), F.col("bb")))).alias("_dose"),
     )
     return per_variant.select(
         "file_ordinal",

@@ -203,6 +203,14 @@ def test_probabilities_are_taken_from_the_list_as_read(spark, genotype_folder):
     assert not builds_lists(genotype_jobs.genotype_probabilities(spark, genotype_folder))
 
 
+def test_allele_stats_add_up_samples_as_read(spark, genotype_folder):
+    assert not builds_lists(genotype_jobs.variant_allele_stats(spark, genotype_folder))
+    # Calls are made up for the test: the first variant has an empty block beside a full one, the second has no samples at all.
+    rows = [("1", 5, "r", "s", "A", "G", 1, 1, 0, []), ("1", 5, "r", "s", "A", "G", 1, 2, 2, [0.0, 1.0, 0.0, None, None, None]), ("1", 6, "r", "s", "A", "G", 2, 1, 0, [])]
+    stats = geno.variant_allele_stats(spark.createDataFrame(rows, CALLS_SCHEMA)).orderBy("file_ordinal").collect()
+    assert [tuple(r) for r in stats] == [(1, 2, 1, 0.5, 0.5), (2, 0, 0, None, None)]
+
+
 def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
     calls, _, _ = make_inputs(spark)
     stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
