@@ -211,6 +211,10 @@ def test_allele_stats_add_up_samples_as_read(spark, genotype_folder):
     assert [tuple(r) for r in stats] == [(1, 2, 1, 0.5, 0.5), (2, 0, 0, None, None)]
 
 
+def test_call_rates_count_samples_as_read(spark, genotype_folder):
+    assert not builds_lists(genotype_jobs.sample_call_rate(spark, genotype_folder))
+
+
 def test_stored_calls_are_read_a_few_at_once(spark, tmp_path):
     calls, _, _ = make_inputs(spark)
     stored = Store(spark, str(tmp_path)).write(calls, "received_calls")
