genotype_probabilities: round by arithmetic instead of decimal text

Symptom: decoding genotypes spends more time on rounding than on reading, joining and expanding them together.
Evidence: in a profile, 38 % of CPU samples were in BigDecimal and number-to-text code, as Spark's round() turns every double into text first.
Fix: values are rounded by plain arithmetic; only those about halfway between two results, negative or very large ones still go through round(), so results stay the same.
Effect: at 1 GB of input CPU 2064 -> 1397 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 178 -> 120 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 12847 -> 8121 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 4.72 GB, longest task 345 -> 226 s, peak JVM execution memory of a task 226 -> 226 MB; with hot keys, at 1 GB of input CPU 2191 -> 1375 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 186 -> 117 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -103,6 +103,19 @@ def _is_called() -> Column:
     return F.col("aa").isNotNull() & F.col("ab").isNotNull() & F.col("bb").isNotNull()
 
 
+def rounded(value: Column, digits: int) -> Column:
+    """``round(value, digits)`` of a double, several times faster.
+
+    Spark rounds a double by way of its decimal text, which only matters about halfway between two results. Elsewhere the nearest
+    result follows from plain arithmetic, which is exact enough for numbers of up to a billion steps.
+    """
+    scale = 10.0**digits
+    steps = value * scale
+    nearest = F.floor(steps + 0.5)
+    is_clear = (value >= 0) & (steps < 1e9) & (F.abs(steps - nearest) < 0.499)
+    return F.when(is_clear, nearest / scale).otherwise(F.round(value, digits))
+
+
 def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | None = 4, members: DataFrame | None = None) -> DataFrame:
     """One row per (file_ordinal, eid) with aa, ab, bb (rounded to ``digits`` places unless None).
 
@@ -113,7 +126,7 @@ def genotype_probabilities(calls: DataFrame, samples: DataFrame, digits: int | N
     if members is not None:
         slots = slots.join(members.select("eid").distinct(), "eid", "left_semi")
     decoded = _triples(calls).join(broadcast_if_small(slots), ["sample_block", "j"])
-    r = (lambda c: F.round(c, digits)) if digits is not None else (lambda c: c)
+    r = (lambda c: rounded(c, digits)) if digits is not None else (lambda c: c)
     return decoded.select("file_ordinal", "eid", r(F.col("aa")).alias("aa"), r(F.col("ab")).alias("ab"), r(F.col("bb")).alias("bb"))
 
 

@@ -60,6 +60,25 @@ def test_probabilities_match_brute_force(spark):
             assert [row["aa"], row["ab"], row["bb"]] == pytest.approx([round(float(f"{x:.9g}"), 4) for x in trip], abs=1e-4)
 
 
+@pytest.mark.parametrize("digits", [0, 2, 4])
+def test_rounding_gives_what_spark_gives(spark, digits):
+    # Values are made up for the test: all places where the result changes, with the numbers next to them, and odd values.
+    halfway = (np.arange(10**digits) + 0.5) / 10**digits
+    single = halfway.astype(np.float32)
+    near = [halfway, np.nextafter(halfway, 0), np.nextafter(halfway, 1), single, np.nextafter(single, np.float32(0)), np.nextafter(single, np.float32(1))]
+    odd = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -0.00001, -0.5, -2.34565, 1.0, 5e-324, 123456.78905, 1e9, 1e15 / 7, 1e300]
+    values = [float(x) for part in near for x in part] + [k / 255 for k in range(256)] + odd
+    rows = spark.createDataFrame([(x,) for x in values], "x double")
+    both = rows.select("x", geno.rounded(F.col("x"), digits).cast("string").alias("now"), F.round("x", digits).cast("string").alias("spark"))
+    assert both.where("not (now <=> spark)").collect() == []
+
+
+def test_probabilities_are_rounded_as_text_only_halfway(spark):
+    calls, samples, _ = make_inputs(spark)
+    plan = geno.genotype_probabilities(calls, samples)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("round(") == plan.count("ELSE round(") == 3
+
+
 def test_allele_stats_and_call_rates(spark):
     calls, samples, expected = make_inputs(spark)
     stats = {r["file_ordinal"]: r for r in geno.variant_allele_stats(calls).collect()}
