@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import settle
@@ -157,6 +157,11 @@ def _verify(least: float):
     return verify
 
 
+def in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """``entries`` whose ``bucket`` holds others too, with the ``count`` of its entries. They are shuffled once, to be counted and kept."""
+    return entries.withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("count > 1")
+
+
 def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``group`` (the smallest id in it) of every document that has a near copy.
 
@@ -170,8 +175,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, id_col: st
     rows = signed.join(first.where("n > 1"), "content", "left").withColumn("first", F.coalesce("first", "id"))
     copies = rows.where("n > 1").select(F.col("id").alias("a"), F.col("first").alias("b"))
     entries = rows.where("id = first").select("id", F.explode("bands").alias("bucket"))
-    shared = settle(entries.groupBy("bucket").count().where("count > 1"))
-    entries = settle(entries.join(shared, "bucket"))
+    entries = settle(in_shared_buckets(entries))
     # The document in most and largest buckets is likeliest to be what the others were copied from.
     centre = settle(entries.groupBy("id").agg(F.sum("count").alias("weight")))
     leaders = entries.join(centre, "id").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("l")).select("bucket", (-F.col("l.id")).alias("leader"))

@@ -167,6 +167,23 @@ def test_near_copies_match_comparison_of_all_pairs(spark, prose):
     assert {r["doc_id"] for r in near_copies.drop_near_copies(docs).collect()} == set(group.values())
 
 
+def test_entries_of_shared_buckets_are_shuffled_once(spark):
+    entries = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (4, 9), (5, 9)], "id long, bucket long")
+    shared = near_copies.in_shared_buckets(entries)
+    assert shared._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, shared.select("id", "bucket", "count").collect())) == [(1, 7, 2), (2, 7, 2), (4, 9, 3), (4, 9, 3), (5, 9, 3)]
+
+
+def test_near_copies_with_odd_rows(spark):
+    # Texts are made up for the test: a repeated row, an id with two texts, a missing id, and texts without words.
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"term{i}" for i in range(60))
+    rows = [(1, text), (1, text), (2, f"{text} more"), (3, other), (3, f"{text} again"), (None, text), (4, None), (5, ""), (6, "alone here")]
+    found = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_near_copies_that_differ_in_how_often_a_line_repeats(spark):
     rng = random.Random(8)
     texts = []
